@@ -532,6 +532,9 @@ SELECT m.conv_id, m.turn, m.item_pos, y.year, y.nation, y.revenue
 FROM ({MATCH_VERIFIED_QUERIES}) m, ({YEARLY_REVENUE_PER_NATION}) y
 WHERE m.verified_name IS NOT NULL"""
 
+STREAM_DAILY_NATION_REVENUE = """
+SELECT orderdate, nation, sum(revenue) AS revenue FROM fact_nation_orders GROUP BY 1, 2"""
+
 REFERENCE_SQL: dict[str, str] = {
     "scan_info_tables": SCAN_INFO_TABLES,
     "scan_info_columns": SCAN_INFO_COLUMNS,
@@ -591,4 +594,8 @@ REFERENCE_SQL: dict[str, str] = {
     "question_frequency": QUESTION_FREQUENCY,
     "suggestion_frequency": SUGGESTION_FREQUENCY,
     "answer_verified_questions": ANSWER_VERIFIED_QUESTIONS,
+    "stream_daily_nation_revenue": STREAM_DAILY_NATION_REVENUE,
+    "stream_fact_upsert": DEDUPE_FACT_LOADS,
+    "stream_message_items": MESSAGE_ITEMS,
+    "stream_stage_column_publish": UPSERT_ASSETS,
 }
