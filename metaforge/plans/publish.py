@@ -19,7 +19,7 @@ from metaforge.operators import metadata as md
 from metaforge.schemas import ASSET_COLUMNS
 from metaforge.sources.sinks import overwrite_table, read_back
 from metaforge.sources.tables import REPORTING, SOURCE_SYSTEMS, Tables, scheme_id
-from metaforge.session import work_location
+from metaforge.session import ensure_checkpoint_dir, work_location
 
 
 @dataclass
@@ -80,7 +80,9 @@ def publish(catalog: DataFrame, incoming: IncomingAssets, out_dir: str) -> DataF
     ``out_dir`` overwrites both with the same rows. Returns the catalog as stored.
     """
     spark = catalog.sparkSession
-    everything = incoming.all()
+    ensure_checkpoint_dir(spark)
+    # Both the outcomes and the merge read the incoming assets: compute them once.
+    everything = incoming.all().checkpoint()
     overwrite_table(A.upsert_outcomes(catalog, everything), f"{out_dir}/outcomes")
     merged = A.upsert_assets(catalog, everything).select(ASSET_COLUMNS)
     overwrite_table(merged, f"{out_dir}/catalog")
