@@ -18,15 +18,24 @@ def _parsed(df: DataFrame, body: str) -> DataFrame:
     b = F.col(body)
     lenient = F.from_json(b, "array<string>")
     strict = F.try_parse_json(b)
-    strict_is_array = F.coalesce(F.schema_of_variant(strict).startswith("ARRAY"), F.lit(False))
-    # The lenient parser accepts trailing garbage after the closing bracket; the
-    # strict one rejects duplicate keys. A body is a JSON array when the strict
-    # parse says so, or (duplicate keys) the lenient parse succeeds and the text
-    # really ends with the closing bracket.
-    is_array = strict_is_array | (
-        lenient.isNotNull() & strict.isNull() & F.rtrim(b).endswith("]"))
+    # Both parsers stop after the first complete value and ignore what follows,
+    # so the text must also end with the array's closing bracket. The variant
+    # parse rejects duplicate keys; such bodies rely on the lenient parse alone.
+    closed = F.coalesce(F.rtrim(b).endswith("]"), F.lit(False))
+    strict_is_array = closed & F.coalesce(
+        F.schema_of_variant(strict).startswith("ARRAY"), F.lit(False))
+    is_array = strict_is_array | (lenient.isNotNull() & strict.isNull() & closed)
+    # A value followed by other text is invalid JSON, not merely another kind of value.
+    kind = F.schema_of_variant(strict)
+    last = F.substring(F.rtrim(b), -1, 1)
+    ends_right = (F.when(kind.startswith("OBJECT"), last == "}")
+                  .when(kind.startswith("ARRAY"), last == "]")
+                  .when(kind == "STRING", last == '"')
+                  .otherwise(F.lit(True)))
+    other_value = (strict.isNotNull() & ends_right) | (strict.isNull() & lenient.isNotNull())
     reason = (F.when(b.isNull(), F.lit("null body"))
-              .when(~is_array & (strict.isNotNull() | lenient.isNotNull()), F.lit("not an array"))
+              .when(~is_array & other_value & ~closed, F.lit("not an array"))
+              .when(~is_array & strict.isNotNull() & ends_right & closed, F.lit("not an array"))
               .when(~is_array, F.lit("invalid JSON")))
     return df.withColumn(_ARR, F.when(is_array, lenient)) \
              .withColumn(_VAR, F.when(strict_is_array,
