@@ -35,11 +35,14 @@ def _sql_string(c: Column) -> Column:
 
 def _ngrams(q: Column) -> Column:
     words = F.filter(F.split(F.upper(q), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    def gram_of(n: int):
+        return lambda i: F.array_join(F.slice(words, i, n), " ")
+
     grams = []
     for n in range(1, _MAX_NGRAM + 1):
-        grams.append(F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(words) - n + 1, F.lit(0))),
-            lambda i, n=n: F.array_join(F.slice(words, i, n), " ")))
+        starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - n + 1)) \
+                  .otherwise(F.array().cast("array<int>"))
+        grams.append(F.transform(starts, gram_of(n)))
     return F.filter(F.array_distinct(F.flatten(F.array(*grams))), lambda g: g != "")
 
 
