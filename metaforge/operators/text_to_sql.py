@@ -33,8 +33,17 @@ def _sql_string(c: Column) -> Column:
     return F.concat(F.lit("'"), F.replace(c, F.lit("'"), F.lit("''")), F.lit("'"))
 
 
-def _ngrams(q: Column) -> Column:
-    words = F.filter(F.split(F.upper(q), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def _words(q: Column) -> Column:
+    return F.filter(F.split(F.upper(q), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def _ngrams(words: Column) -> Column:
+    """Word n-grams of a word array column.
+
+    ``words`` must be a column reference: an expression inside the lambda
+    would be evaluated again for every gram.
+    """
+
     def gram_of(n: int):
         return lambda i: F.array_join(F.slice(words, i, n), " ")
 
@@ -78,8 +87,9 @@ def translate_questions(questions: DataFrame, nation_values: DataFrame,
     # Nation filter: the longest question n-gram that is a nation of the fact.
     names = (nation_values.select(F.upper(F.trim("nation")).alias("gram"))
              .filter(F.col("gram").isNotNull() & (F.col("gram") != "")).distinct())
-    grams = parsed.select("conv_id", "turn", "item_pos",
-                          F.explode(_ngrams(F.col("q"))).alias("gram"))
+    grams = (parsed.select("conv_id", "turn", "item_pos", _words(F.col("q")).alias("words"))
+             .select("conv_id", "turn", "item_pos",
+                     F.explode(_ngrams(F.col("words"))).alias("gram")))
     hits = grams.join(names, "gram")
     w = Window.partitionBy("conv_id", "turn", "item_pos").orderBy(
         F.length("gram").desc(), F.col("gram"))
