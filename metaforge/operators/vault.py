@@ -116,23 +116,30 @@ def hub_loads_from_relationships(g: CatalogGraph, rels: DataFrame,
     """Hub loads for the range object of each relationship.
 
     Every key attribute of the range object (any scheme) multiplies the
-    relationship's lineage rows; the window over (stage schema, stage table,
-    range label) decides aliasing and collects the column list.
+    relationship's lineage rows. Per (stage schema, stage table, range label)
+    the row count decides aliasing and all stage columns, repeats included,
+    form the list. The rows are first counted per stage column (combined in
+    each task before the shuffle), so the window only sees one row per
+    distinct column of a stage table, however hot the range object is.
     """
     keys = g.attribute.filter(F.col("identifying") == F.lit(True)).select(
         F.col("parent_id").alias("range_id"))
-    rows = (rels.join(keys, "range_id")
-            .join(lineage, F.col("association_id") == F.col("target_id")))
-    w = Window.partitionBy("stage_schema", "stage_table", "range_label")
+    part = ["stage_schema", "stage_table", "range_label"]
+    per_column = (rels.join(keys, "range_id")
+                  .join(lineage, F.col("association_id") == F.col("target_id"))
+                  .groupBy(*part, "stage_column").agg(F.count(F.lit(1)).alias("_c")))
+    w = Window.partitionBy(*part)
+    repeated = F.array_repeat(F.col("stage_column"), F.col("_c").cast("int"))
+    column_list = F.array_join(F.array_sort(F.flatten(F.collect_list(repeated).over(w))), ",")
     hub = F.concat(F.lit("H_"), _u("range_label"))
-    alias = F.when(F.count(F.lit(1)).over(w) > 1,
+    alias = F.when(F.sum("_c").over(w) > 1,
                    F.concat(hub, F.lit("_"), _u("stage_table"), F.lit("_"), _u("stage_column"))
                    ).otherwise(hub)
-    return rows.select(
+    return per_column.select(
         F.col("stage_schema").alias("STAGE_SCHEMA"), F.col("stage_table").alias("STAGE_TABLE"),
         F.lit(VAULT_SCHEMA).alias("HUB_SCHEMA"), hub.alias("HUB_NAME"), alias.alias("HUB_ALIAS"),
         _null().alias("H_COLUMN_NAME"), _null().alias("BK_COLUMN_NAME"),
-        ordered_list("stage_column").over(w).alias("BK_SOURCE_COLUMN_LIST"),
+        column_list.alias("BK_SOURCE_COLUMN_LIST"),
         _null().alias("SLICE_SRC_COLUMN_LIST")).distinct()
 
 
@@ -157,15 +164,20 @@ def link_loads(rels: DataFrame, lineage: DataFrame) -> DataFrame:
     """Link loads per relationship and stage table, naming the range and domain hubs.
 
     The range hub takes the alias form when relationships with different
-    names share the window (stage schema, stage table, range label).
+    names share (stage schema, stage table, range label). The input rows are
+    reduced to their distinct (domain, name, stage column) per stage table and
+    range before the window compares the largest and smallest name.
     """
+    part = ["stage_schema", "stage_table", "range_label"]
     rows = (rels.filter(F.col("domain_label").isNotNull())
-            .join(lineage, F.col("association_id") == F.col("target_id")))
-    w = Window.partitionBy("stage_schema", "stage_table", "range_label")
-    rng, dom = _u("range_label"), _u("domain_label")
+            .join(lineage, F.col("association_id") == F.col("target_id"))
+            .select(*part, "domain_label", "name", "stage_column").distinct())
+    w = Window.partitionBy(*part)
     differ = F.max("name").over(w) != F.min("name").over(w)
-    hub1 = F.when(differ, F.concat(F.lit("H_"), rng, F.lit("_"), _u("stage_table"), F.lit("_"),
-                                   _u("stage_column"))
+    rng, dom = _u("range_label"), _u("domain_label")
+    hub1 = F.when(differ,
+                  F.concat(F.lit("H_"), rng, F.lit("_"), _u("stage_table"), F.lit("_"),
+                           _u("stage_column"))
                   ).otherwise(F.concat(F.lit("H_"), rng))
     return rows.select(
         F.col("stage_schema").alias("STAGE_SCHEMA"), F.col("stage_table").alias("STAGE_TABLE"),

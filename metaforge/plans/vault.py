@@ -158,11 +158,14 @@ def write_vault_config(spark: SparkSession, base_dir: str, target: str,
     tagged with ``table_name``.
     """
     ensure_checkpoint_dir(spark)
-    d = derivation(spark, base_dir, assets)
+    plain = derivation(spark, base_dir, assets)
+    graph = plain.g.persisted()
+    d = V.VaultDerivation(graph, plain.model_id)
     d.with_lineage(d.lineage.checkpoint())
     derived = {"HUB_LOAD": d.hubs(), "SATELLITE_LOAD": d.satellites(),
                "LINK_LOAD": d.links()}
     ready = {name: df.select(CONFIG_TABLES[name]).checkpoint() for name, df in derived.items()}
+    graph.unpersist()
     out = None
     for name, df in ready.items():
         path = f"{target}/{name}"

@@ -82,6 +82,21 @@ class CatalogGraph:
     transforms_to: DataFrame
     transforms_from: DataFrame
 
+    def persisted(self) -> "CatalogGraph":
+        """The same graph with every view kept in executor memory and disk.
+
+        For jobs that read the views many times; blocks lost with an executor
+        are recomputed from the scans. Call ``unpersist()`` when done.
+        """
+        from pyspark import StorageLevel
+
+        return CatalogGraph(**{k: v.persist(StorageLevel.MEMORY_AND_DISK)
+                               for k, v in self.__dict__.items()})
+
+    def unpersist(self) -> None:
+        for v in self.__dict__.values():
+            v.unpersist()
+
     def views(self) -> dict[str, DataFrame]:
         return {"scheme": self.scheme, "collection": self.collection,
                 "classifier": self.classifier, "attribute": self.attribute,

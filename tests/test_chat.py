@@ -50,7 +50,10 @@ def test_statement_guard(spark, sf0001):
     fact = spark.read.parquet(os.path.join(sf0001, "fact_nation_orders.parquet"))
     fact.createOrReplaceTempView("fact_nation_orders")
     n = fact.count()
-    run = lambda s: C.run_statement(spark, s)
+
+    def run(statement):
+        return C.run_statement(spark, statement)
+
     assert run("DROP TABLE fact_nation_orders;").status == "rejected"
     assert run("SELECT 1; DROP TABLE fact_nation_orders").status == "rejected"
     assert run("WITH x AS (SELECT 1) INSERT INTO fact_nation_orders SELECT * FROM x").status \

@@ -47,7 +47,10 @@ def test_daily_revenue_survives_restart(spark, fact, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
     staged_source(spark, chunks, src, 2)
-    stream = lambda: J.read_stream(spark, src, "fact_nation_orders", 1)
+
+    def stream():
+        return J.read_stream(spark, src, "fact_nation_orders", 1)
+
     J.keep_daily_revenue(stream(), f"{scratch}/t", f"{scratch}/ck")
     staged_source(spark, chunks, src, 5)
     got = J.keep_daily_revenue(stream(), f"{scratch}/t", f"{scratch}/ck")
@@ -61,7 +64,10 @@ def test_fact_upsert_equals_dedupe(spark, fact, scratch):
     src = f"{scratch}/src"
     os.makedirs(src)
     staged_source(spark, chunks, src, 1)
-    stream = lambda: J.read_stream(spark, src, "fact_nation_orders", 1)
+
+    def stream():
+        return J.read_stream(spark, src, "fact_nation_orders", 1)
+
     J.upsert_fact_loads(stream(), f"{scratch}/t", f"{scratch}/ck")
     staged_source(spark, chunks, src, 4)
     got = J.upsert_fact_loads(stream(), f"{scratch}/t", f"{scratch}/ck")
