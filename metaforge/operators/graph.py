@@ -8,6 +8,8 @@ the plan does not grow with the number of iterations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,28 +27,31 @@ def transitive_closure(edges: DataFrame, max_hops: int | None = None) -> DataFra
     """``(from_id, to_id, hops)`` for every reachable pair with its shortest hop count.
 
     Breadth-first by levels: the frontier holds the pairs first reached at the
-    current distance; extending it by one edge and removing pairs already
-    reached yields the next level. A node reaches itself only through a cycle.
-    ``max_hops`` bounds the depth for callers that want it; by default the
-    expansion runs until no new pair appears.
+    current distance; extending it by one edge and removing pairs reached at
+    any earlier level yields the next level. Each level is checkpointed once
+    and never rewritten, so the work per level is proportional to that level
+    and the pairs already reached are only read. A node reaches itself only
+    through a cycle. ``max_hops`` bounds the depth for callers that want it; by
+    default the expansion runs until no new pair appears.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select("src", "dst").distinct().checkpoint()
-    reach = e.select(F.col("src").alias("from_id"), F.col("dst").alias("to_id"),
-                     F.lit(1).alias("hops"))
-    frontier = reach.select("from_id", "to_id")
+    first = e.select(F.col("src").alias("from_id"), F.col("dst").alias("to_id"))
+    levels = [(1, first)]
+    frontier = first
     hops = 1
     while max_hops is None or hops < max_hops:
         hops += 1
+        reached = reduce(lambda a, b: a.unionByName(b), [lv for _, lv in levels])
         step = (frontier.join(e, frontier["to_id"] == e["src"])
                 .select("from_id", F.col("dst").alias("to_id")).distinct())
-        new = step.join(reach.select("from_id", "to_id"), ["from_id", "to_id"],
-                        "left_anti").checkpoint()
+        new = step.join(reached, ["from_id", "to_id"], "left_anti").checkpoint()
         if new.isEmpty():
             break
-        reach = reach.unionByName(new.withColumn("hops", F.lit(hops))).checkpoint()
+        levels.append((hops, new))
         frontier = new
-    return reach.select("from_id", "to_id", F.col("hops").cast("int").alias("hops"))
+    return reduce(lambda a, b: a.unionByName(b),
+                  [lv.withColumn("hops", F.lit(h).cast("int")) for h, lv in levels])
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metaforge.functions.columns import trim_ws
+from metaforge.functions.columns import bounded_broadcast, trim_ws
 
 _TYPES: dict[str, T.DataType] = {
     "date": T.DateType(), "varchar": T.StringType(), "string": T.StringType(),
@@ -200,17 +200,20 @@ def profile_dimensions(view: DataFrame, table: LogicalTable = REVENUE_TABLE,
 
 # Fact analytics -------------------------------------------------------------
 
-def daily_nation_revenue(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+def daily_nation_revenue(orders: DataFrame, customer: DataFrame, nation: DataFrame,
+                         max_broadcast_rows: int = 100_000) -> DataFrame:
     """Order revenue per order day and customer nation, each price rounded to cents first.
 
-    The nation side is a reference table of a few dozen rows and is broadcast;
-    orders and customers meet in a shuffle join on the customer key.
+    The nation side is a reference table; it is broadcast when it is within
+    ``max_broadcast_rows`` (checked), and orders and customers meet in a
+    shuffle join on the customer key.
     """
     o = orders.select(F.col("o_custkey").alias("c_custkey"),
                       F.to_date("o_orderdate").alias("orderdate"),
                       F.round(F.col("o_totalprice"), 2).cast("decimal(18,2)").alias("price"))
     c = customer.select("c_custkey", F.col("c_nationkey").alias("n_nationkey"))
-    n = F.broadcast(nation.select("n_nationkey", F.col("n_name").alias("nation")))
+    n = bounded_broadcast(nation.select("n_nationkey", F.col("n_name").alias("nation")),
+                          max_broadcast_rows)
     return (o.join(c, "c_custkey").join(n, "n_nationkey")
             .groupBy("orderdate", "nation")
             .agg(F.sum("price").cast("decimal(28,2)").alias("revenue")))
