@@ -212,9 +212,10 @@ def run_sql(statements: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
     spark = statements.sparkSession
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    texts = [r[0] for r in statements.select("value").filter(F.col("value").isNotNull())
-             .distinct().collect()]
-    results = [run_statement(spark, t) for t in sorted(texts)]
+    texts = [r[0] for r in statements.select("value").distinct().collect()]
+    results = [run_statement(spark, t) if t is not None
+               else StatementResult(None, "rejected", None, None)
+               for t in sorted(texts, key=lambda t: (t is not None, t or ""))]
     return spark.createDataFrame([(r.statement, r.status, r.result_rows, r.result_columns)
                                   for r in results], RUN_SQL_SCHEMA)
 

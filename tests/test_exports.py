@@ -177,3 +177,15 @@ def test_empty_table_keeps_schema(spark, scratch):
     X.load_exports_into(spark, folder, f"{scratch}/out")
     link = spark.read.parquet(f"{scratch}/out/LINK_LOAD")
     assert link.count() == 0 and link.columns == CONFIG_TABLES["LINK_LOAD"]
+
+
+def test_vault_config_diff_matches_python(spark, sf001):
+    from metaforge.plans import vault as V
+
+    keys = ["STAGE_SCHEMA", "STAGE_TABLE", "HUB_ALIAS", "BK_SOURCE_COLUMN_LIST"]
+    derived = {tuple(r) for r in V.hub_loads(spark, sf001).select(keys).collect()}
+    exported = {tuple(r) for r in X.conform_records(spark, sf001).select(keys).collect()}
+    want = ({("added",) + t for t in derived - exported} |
+            {("removed",) + t for t in exported - derived})
+    got = [tuple(r) for r in V.vault_config_diff(spark, sf001).collect()]
+    assert len(got) == len(set(got)) and set(got) == want

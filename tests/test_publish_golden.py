@@ -104,3 +104,25 @@ def test_curated_description_and_unrelated_asset_survive(spark, folder, scratch)
     assert okey["description"] == "Curated: the order number"
     assert second.filter(F.col("id") == "other-1").count() == 1
     assert second.count() == 9
+
+
+def test_payload_keys_follow_the_level(spark, folder):
+    import json
+
+    from metaforge.operators.assets import asset_payloads
+
+    t = P.Tables(spark, folder)
+    incoming = P.source_system_assets(t, t.catalog_assets)
+    docs = {r["path"]: json.loads(r["payload"]) for r in asset_payloads(incoming.all()).collect()}
+    by_level = {}
+    for path, doc in docs.items():
+        by_level.setdefault(doc["_type"], []).append(list(doc))
+    assert ["_type", "label", "description", "status"] in by_level["Collection"]
+    assert all(k == ["_type", "label", "description", "status", "parentId", "inCollection",
+                     "modelId"] for k in by_level["UmlClass"])
+    assert all(k == ["_type", "label", "status", "parentId", "modelId", "order", "publicState",
+                     "tenantId"] for k in by_level["UmlAttribute"])
+    crm = [d for d in docs.values() if d["_type"] == "Collection" and d["label"] == "CRM"][0]
+    assert "description" not in crm
+    first = docs["schemes/src/collections/ERP/classifiers/ORDERS/attributes/O_KEY"]
+    assert first["order"] == 1 and first["publicState"] == "DRAFT"
