@@ -239,6 +239,21 @@ class VaultDerivation:
         return dangling_link_references(self.links(), self.hubs())
 
 
+def hub_name_collisions(g: CatalogGraph, model_id: str | None) -> DataFrame:
+    """Hub names produced by more than one business object of the model.
+
+    Hub names upper-case the object label, so sibling or distant objects whose
+    labels differ only in case share one hub and their key columns end up in
+    one load configuration.
+    """
+    objs = business_objects(g, model_id)
+    return (objs.groupBy(F.concat(F.lit("H_"), F.upper("object_label")).alias("HUB_NAME"))
+            .agg(F.count(F.lit(1)).alias("objects"),
+                 F.array_sort(F.collect_set("object_label")).alias("labels"),
+                 F.array_sort(F.collect_list("object_id")).alias("object_ids"))
+            .filter(F.col("objects") > 1))
+
+
 def business_lineage_report(lineage: DataFrame, attrs: DataFrame) -> DataFrame:
     """Which stage column feeds which business attribute of which object (repeats kept)."""
     return (lineage.join(attrs, F.col("target_id") == F.col("attribute_id"))

@@ -325,6 +325,14 @@ SELECT objs.id AS object_id, objs.label AS object_label,
 FROM objs
 WHERE NOT EXISTS (SELECT 1 FROM catalog_assets a WHERE a.asset_type = 'UmlAttribute'
                   AND a.parent_id = objs.id AND a.identifying = true)"""
+HUB_NAME_COLLISIONS = f"""
+WITH objs AS (
+  SELECT o.id, o.label FROM catalog_assets o
+  JOIN catalog_assets c ON c.id = o.in_collection AND c.asset_type = 'Collection'
+  WHERE o.asset_type = 'UmlClass' AND c.in_scheme = {_M})
+SELECT 'H_' || upper(label) AS HUB_NAME, count(*) AS objects,
+       list_sort(list(DISTINCT label)) AS labels, list_sort(list(id)) AS object_ids
+FROM objs GROUP BY 1 HAVING count(*) > 1"""
 UNMAPPED_BUSINESS_ATTRIBUTES = f"""
 SELECT attribute_id, object_id, object_label, attribute_label, is_key
 FROM ({_BUSINESS_ATTRS}) b
@@ -569,6 +577,7 @@ REFERENCE_SQL: dict[str, str] = {
     "dangling_link_references": DANGLING_LINK_REFERENCES,
     "objects_without_business_key": OBJECTS_WITHOUT_BUSINESS_KEY,
     "unmapped_business_attributes": UNMAPPED_BUSINESS_ATTRIBUTES,
+    "hub_name_collisions": HUB_NAME_COLLISIONS,
     "unmapped_stage_columns": UNMAPPED_STAGE_COLUMNS,
     "lineage_fanout": LINEAGE_FANOUT,
     "hub_load_summary": HUB_LOAD_SUMMARY,

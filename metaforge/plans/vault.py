@@ -122,6 +122,12 @@ def business_lineage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.business_lineage_report(d.lineage, d.attributes)
 
 
+def hub_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hub names that several business objects produce."""
+    d = derivation(spark, base_dir)
+    return V.hub_name_collisions(d.g, d.model_id)
+
+
 def lineage_closure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every asset reachable through one or more transformations, with the shortest hop count."""
     t = Tables(spark, base_dir)
