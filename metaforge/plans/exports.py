@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from metaforge.operators.conform import conform_records as _conform
 from metaforge.operators.conform import export_key_profile as _profile
 from metaforge.schemas import CONFIG_TABLES, HUB_LOAD_COLUMNS
-from metaforge.session import work_location
-from metaforge.sources.json_records import quarantined_bodies, split_json_records
+from metaforge.session import ensure_checkpoint_dir, work_location
+from metaforge.sources.json_records import (parse_bodies, quarantine_of, quarantined_bodies,
+                                            records_of, split_json_records)
 from metaforge.sources.sinks import overwrite_table, read_back
 from metaforge.sources.tables import Tables
 
@@ -52,29 +53,37 @@ LOAD_SUMMARY = T.StructType([
 def load_exports_into(spark: SparkSession, base_dir: str, target: str) -> DataFrame:
     """Conform every export into its config table at ``target/<TABLE>`` (overwrite).
 
-    Bad bodies are written to ``target/quarantine``. A table without records is
-    written empty with its required columns. Returns one summary row per table.
+    Bodies are parsed once (checkpointed); bad bodies are written to
+    ``target/quarantine``. A table without records is written empty with its
+    required columns. Returns one summary row per table.
     """
-    ex = Tables(spark, base_dir).config_exports
-    overwrite_table(quarantined_bodies(ex), f"{target}/quarantine")
-    elements = split_json_records(ex)
+    ensure_checkpoint_dir(spark)
+    parsed = parse_bodies(Tables(spark, base_dir).config_exports).checkpoint()
+    overwrite_table(quarantine_of(parsed), f"{target}/quarantine")
+    elements = records_of(parsed).checkpoint()
     stats = {r["target_table"]: (r["dropped"], r["bad"]) for r in (
         elements.groupBy("target_table")
         .agg(F.sum(F.when(~F.col("is_object"), 1).otherwise(0)).alias("dropped"),
              F.lit(0).alias("bad"))
-        .unionByName(read_back(spark, f"{target}/quarantine").groupBy("target_table")
+        .unionByName(parsed.filter(F.col("quarantine_reason").isNotNull())
+                     .groupBy("target_table")
                      .agg(F.lit(0).alias("dropped"), F.count(F.lit(1)).alias("bad")))
         .groupBy("target_table").agg(F.sum("dropped").alias("dropped"),
                                      F.sum("bad").alias("bad"))
         .collect())}
+    objects = elements.filter(F.col("is_object"))
+    keys = (objects.select("target_table",
+                           F.explode(F.map_keys(F.from_json("record", "map<string,string>")))
+                           .alias("k"))
+            .select("target_table", F.upper("k").alias("k")).distinct().collect())
     rows = []
     for table, required in CONFIG_TABLES.items():
-        recs = elements.filter((F.col("target_table") == table) & F.col("is_object"))
-        conformed = _conform(recs, required)
+        extras = sorted({r["k"] for r in keys if r["target_table"] == table} - set(required))
+        conformed = _conform(objects.filter(F.col("target_table") == table), required,
+                             extras=extras)
         path = f"{target}/{table}"
         overwrite_table(conformed, path)
         written = read_back(spark, path).count()
-        extras = [c for c in conformed.columns if c not in required]
         dropped, bad = stats.get(table, (0, 0))
         rows.append((table, written, extras, int(bad or 0), int(dropped or 0)))
     return spark.createDataFrame(rows, LOAD_SUMMARY)

@@ -54,15 +54,23 @@ def _element_json(raw: Column, var: Column) -> Column:
             .otherwise(scalar_guess))
 
 
-def split_json_records(df: DataFrame, body: str = "body",
-                       keep: tuple[str, ...] = ("batch_id", "target_table")) -> DataFrame:
-    """One row per element of each valid JSON-array body.
+def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
+    """``df`` with the parsed elements and the quarantine reason of each body.
+
+    Parse once and derive both the records (``records_of``) and the quarantine
+    (``quarantine_of``) from the result, checkpointed if both are needed.
+    """
+    return _parsed(df, body)
+
+
+def records_of(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id", "target_table")
+               ) -> DataFrame:
+    """One row per element of each valid JSON-array body of a ``parse_bodies`` frame.
 
     Columns: ``keep`` columns, ``record_pos`` (1-based), ``record`` (the element
     as JSON text) and ``is_object``.
     """
-    p = _parsed(df, body)
-    exploded = p.select(*keep, _VAR, F.posexplode(F.col(_ARR)).alias("__pos", "__raw"))
+    exploded = parsed.select(*keep, _VAR, F.posexplode(F.col(_ARR)).alias("__pos", "__raw"))
     var = F.element_at(F.col(_VAR), F.col("__pos") + 1)
     raw = F.col("__raw")
     return exploded.select(
@@ -73,11 +81,23 @@ def split_json_records(df: DataFrame, body: str = "body",
     )
 
 
+def quarantine_of(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id", "target_table")
+                  ) -> DataFrame:
+    """Rows of a ``parse_bodies`` frame whose body is NULL, invalid JSON or not an array."""
+    return parsed.filter(F.col("quarantine_reason").isNotNull()).select(*keep,
+                                                                      "quarantine_reason")
+
+
+def split_json_records(df: DataFrame, body: str = "body",
+                       keep: tuple[str, ...] = ("batch_id", "target_table")) -> DataFrame:
+    """One row per element of each valid JSON-array body (see ``records_of``)."""
+    return records_of(_parsed(df, body), keep)
+
+
 def quarantined_bodies(df: DataFrame, body: str = "body",
                        keep: tuple[str, ...] = ("batch_id", "target_table")) -> DataFrame:
     """Rows whose body is NULL, not valid JSON, or not a JSON array, with the reason."""
-    p = _parsed(df, body)
-    return p.filter(F.col("quarantine_reason").isNotNull()).select(*keep, "quarantine_reason")
+    return quarantine_of(_parsed(df, body), keep)
 
 
 def scan_json_records(df: DataFrame) -> DataFrame:
