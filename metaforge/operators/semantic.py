@@ -86,6 +86,41 @@ class SemanticModel:
         raise KeyError(name)
 
 
+def _field(d: dict) -> Field:
+    return Field(name=d["name"], expr=d.get("expr", d["name"]),
+                 data_type=str(d.get("data_type", "varchar")).lower(),
+                 description=d.get("description", "") or "", unique=bool(d.get("unique", False)),
+                 sample_values=tuple(str(v) for v in d.get("sample_values", []) or []),
+                 synonyms=tuple(d.get("synonyms", []) or []),
+                 default_aggregation=d.get("default_aggregation"))
+
+
+def load_semantic_model(text: str) -> SemanticModel:
+    """A semantic model from its YAML text (name, tables, verified_queries).
+
+    A table's ``base_table`` may be a mapping (database, schema, table); its
+    ``table`` part names the Spark table or view the model reads.
+    """
+    import yaml
+
+    doc = yaml.safe_load(text)
+    tables = []
+    for t in doc.get("tables", []):
+        base = t.get("base_table", t["name"])
+        if isinstance(base, dict):
+            base = str(base.get("table", t["name"])).lower()
+        tables.append(LogicalTable(
+            name=t["name"], base_table=base, description=t.get("description", "") or "",
+            time_dimensions=tuple(_field(f) for f in t.get("time_dimensions", []) or []),
+            dimensions=tuple(_field(f) for f in t.get("dimensions", []) or []),
+            measures=tuple(_field(f) for f in t.get("measures", []) or [])))
+    verified = tuple(VerifiedQuery(v["name"], v["question"], str(v["sql"]).strip(),
+                                   int(v.get("verified_at", 0) or 0),
+                                   str(v.get("verified_by", "") or ""))
+                     for v in doc.get("verified_queries", []) or [])
+    return SemanticModel(doc.get("name", ""), tuple(tables), verified)
+
+
 # The statement behind the model's one verified question: revenue by calendar
 # year and nation over the access-layer fact.
 YEARLY_REVENUE_SQL = ("SELECT year(orderdate) AS year, nation, SUM(revenue) AS revenue\n"

@@ -37,6 +37,44 @@ class Tables:
         return read_table(self.spark, self.base_dir, name)
 
 
+def scan_table(spark: SparkSession, source, schema=None) -> DataFrame:
+    """Read a warehouse table from wherever it lives.
+
+    ``source`` is a catalog table name (``db.table``), a path to a Parquet
+    dataset (contains '/'), or a dict of JDBC options (``url``, ``dbtable`` or
+    ``query``, credentials) for a warehouse reached over JDBC. ``schema``
+    applies a declared schema to Parquet reads.
+    """
+    if isinstance(source, dict):
+        return spark.read.format("jdbc").options(**source).load()
+    if "/" in source:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.parquet(source)
+    return spark.table(source)
+
+
+def catalog_listings(spark: SparkSession, databases: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(info_tables, info_columns)`` listings of tables in Spark's own catalog.
+
+    Spark has no information schema; the listing is catalog metadata read on
+    the driver (names and schemas only, never rows). Positions are the 1-based
+    field index of each table's schema.
+    """
+    from metaforge.schemas import INPUT_SCHEMAS
+
+    tables, columns = [], []
+    for db in databases:
+        for t in spark.catalog.listTables(db):
+            kind = "VIEW" if t.tableType in ("VIEW", "TEMPORARY") else "BASE TABLE"
+            tables.append((db, t.name, kind, None, None))
+            name = t.name if t.isTemporary else f"{db}.{t.name}"
+            for i, f in enumerate(spark.table(name).schema.fields, start=1):
+                columns.append((db, t.name, f.name, i, f.dataType.simpleString().upper(),
+                                "YES" if f.nullable else "NO", None))
+    return (spark.createDataFrame(tables, INPUT_SCHEMAS["info_tables"]),
+            spark.createDataFrame(columns, INPUT_SCHEMAS["info_columns"]))
+
+
 def scan_info_tables(info_tables: DataFrame) -> DataFrame:
     """The warehouse's table listing: ``(table_schema, table_name, table_type)``."""
     return info_tables.select("table_schema", "table_name", "table_type")
