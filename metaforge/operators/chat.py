@@ -203,19 +203,29 @@ RUN_SQL_SCHEMA = T.StructType([
     T.StructField("result_rows", T.LongType()), T.StructField("result_columns", T.IntegerType())])
 
 
-def run_sql(statements: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
+def run_sql(statements: DataFrame, views: dict[str, DataFrame], parallelism: int = 4
+            ) -> DataFrame:
     """Run each distinct statement against ``views`` (registered under their names).
 
     Statements are compiled by Spark's driver, so the distinct statement texts
-    are brought there; each statement then runs as its own distributed query.
+    are brought there; each statement then runs as its own distributed query,
+    up to ``parallelism`` of them at a time.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = statements.sparkSession
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    texts = [r[0] for r in statements.select("value").distinct().collect()]
-    results = [run_statement(spark, t) if t is not None
-               else StatementResult(None, "rejected", None, None)
-               for t in sorted(texts, key=lambda t: (t is not None, t or ""))]
+    texts = sorted((r[0] for r in statements.select("value").distinct().collect()),
+                   key=lambda t: (t is not None, t or ""))
+
+    def one(t: str | None) -> StatementResult:
+        if t is None:
+            return StatementResult(None, "rejected", None, None)
+        return run_statement(spark, t)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(one, texts))
     return spark.createDataFrame([(r.statement, r.status, r.result_rows, r.result_columns)
                                   for r in results], RUN_SQL_SCHEMA)
 

@@ -6,6 +6,7 @@ set, and stage columns that lineage already maps to business attributes.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,17 +60,12 @@ def predict_business_keys(attrs: DataFrame, num_features: int = 1 << 14,
                            maxIter=50)])
     model = pipe.fit(train)
     scored = model.transform(todo)
-    p = F.get(_vector_to_array("probability"), 1)
+    p = F.get(vector_to_array(F.col("probability")), 1)
     return scored.select("attribute_id", "attribute_label", "object_id", "object_label",
                          p.alias("key_probability"),
                          (p >= 0.5).alias("predicted_is_key"))
 
 
-def _vector_to_array(col: str) -> F.Column:
-    from pyspark.ml.functions import vector_to_array
-    return vector_to_array(F.col(col))
-
-
 def column_name_key(c: str) -> F.Column:
     """A stage column name reduced for matching: upper case, separators unified, numeric suffix off."""
     u = F.upper(F.trim(F.col(c)))
