@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metaforge.functions.columns import bounded_broadcast, squash_ws, trim_ws
+from metaforge.functions.columns import squash_ws, trim_ws
 from metaforge.operators.semantic import REVENUE_MODEL, SemanticModel, match_key
 
 ITEM_COLUMNS = ["conv_id", "turn", "role", "item_pos", "kind", "sub_pos", "value"]
@@ -136,18 +136,25 @@ def match_verified_queries(messages: DataFrame, model: SemanticModel = REVENUE_M
 
 
 def answer_verified_questions(matches: DataFrame, answers: DataFrame,
-                              max_broadcast_rows: int = 100_000) -> DataFrame:
+                              max_broadcast_rows: int = 100_000,
+                              salt_buckets: int = 64) -> DataFrame:
     """Every matched question with every row of its verified query's result.
 
     ``answers`` holds the results of the verified queries tagged with
-    ``verified_name``. It is broadcast when within ``max_broadcast_rows``; a
-    larger result goes through a shuffle join that adaptive execution splits
-    when one verified query draws most questions.
+    ``verified_name``. One verified query may draw most questions, so the join
+    is salted: each answer row is replicated over ``salt_buckets`` salt values
+    and each question takes one by hash, which spreads a popular query over
+    that many tasks and keeps the join an equi-join. The replicated answers are
+    broadcast when the result has at most ``max_broadcast_rows`` rows.
     """
-    hit = matches.filter(F.col("verified_name").isNotNull()).select(
-        "conv_id", "turn", "item_pos", "verified_name")
-    return hit.join(bounded_broadcast(answers, max_broadcast_rows), "verified_name").drop(
-        "verified_name")
+    salt = F.pmod(F.xxhash64("conv_id", "turn", "item_pos"), F.lit(salt_buckets))
+    hit = (matches.filter(F.col("verified_name").isNotNull())
+           .select("conv_id", "turn", "item_pos", "verified_name", salt.alias("_salt")))
+    small = answers.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    spread = answers.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")))
+    spread = F.broadcast(spread) if small else spread
+    return hit.join(spread, ["verified_name", "_salt"]).drop("verified_name", "_salt")
 
 
 # Statements ----------------------------------------------------------------

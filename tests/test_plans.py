@@ -42,3 +42,36 @@ def test_fact_scan_reads_only_needed_columns(spark, sf0001):
 def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
     p = plan(analytics.top_nations_by_revenue(spark, sf0001))
     assert "WindowGroupLimit" in p
+
+
+READ_ONLY_JOBS = [
+    "scan_info_tables", "scan_info_columns", "stage_schemas", "stage_tables", "stage_columns",
+    "rule_schemas", "access_layer_rules", "rule_columns", "view_name_mismatches",
+    "load_config_conflicts", "rules_without_tables", "schema_inventory",
+    "approx_distinct_columns_per_schema", "collection_assets", "classifier_assets",
+    "attribute_assets", "asset_payloads", "upsert_assets", "upsert_outcomes", "orphan_assets",
+    "duplicate_asset_labels", "stage_catalog_drift", "scan_catalog_graph", "column_lineage",
+    "business_attributes", "model_relationships", "hub_loads_from_keys",
+    "hub_loads_from_relationships", "hub_loads", "satellite_loads", "link_loads",
+    "dangling_link_references", "objects_without_business_key", "unmapped_business_attributes",
+    "unmapped_stage_columns", "lineage_fanout", "hub_load_summary", "hub_name_collisions",
+    "relationship_key_multiplicity", "stage_table_vault_coverage", "business_lineage_report",
+    "vault_config_diff", "scan_json_records", "conform_records", "export_key_profile",
+    "export_quarantine", "yearly_revenue_per_nation", "semantic_view", "semantic_aggregate",
+    "semantic_synonyms", "profile_dimensions", "top_nations_by_revenue",
+    "revenue_year_over_year", "revenue_share_per_nation_year", "revenue_rollup",
+    "approx_revenue_quantiles", "message_items", "conversation_item_counts",
+    "question_frequency", "suggestion_frequency", "match_verified_queries",
+    "answer_verified_questions", "chart_series", "natural_language_to_sql",
+    "suggest_column_mappings",
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+def test_no_single_task_or_pairwise_steps(spark, sf0001, name):
+    from tests.jobs import job
+
+    p = plan(job(name)(spark, sf0001))
+    for bad in ("SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin",
+                "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in p, f"{name} plans {bad}"
