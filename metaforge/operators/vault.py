@@ -244,13 +244,13 @@ def hub_name_collisions(g: CatalogGraph, model_id: str | None) -> DataFrame:
 
     Hub names upper-case the object label, so sibling or distant objects whose
     labels differ only in case share one hub and their key columns end up in
-    one load configuration.
+    one load configuration. The distinct spellings are listed (bounded by the
+    case variants of one name); the objects are counted, not collected.
     """
     objs = business_objects(g, model_id)
     return (objs.groupBy(F.concat(F.lit("H_"), F.upper("object_label")).alias("HUB_NAME"))
             .agg(F.count(F.lit(1)).alias("objects"),
-                 F.array_sort(F.collect_set("object_label")).alias("labels"),
-                 F.array_sort(F.collect_list("object_id")).alias("object_ids"))
+                 F.array_sort(F.collect_set("object_label")).alias("labels"))
             .filter(F.col("objects") > 1))
 
 

@@ -331,7 +331,7 @@ WITH objs AS (
   JOIN catalog_assets c ON c.id = o.in_collection AND c.asset_type = 'Collection'
   WHERE o.asset_type = 'UmlClass' AND c.in_scheme = {_M})
 SELECT 'H_' || upper(label) AS HUB_NAME, count(*) AS objects,
-       list_sort(list(DISTINCT label)) AS labels, list_sort(list(id)) AS object_ids
+       list_sort(list(DISTINCT label)) AS labels
 FROM objs GROUP BY 1 HAVING count(*) > 1"""
 UNMAPPED_BUSINESS_ATTRIBUTES = f"""
 SELECT attribute_id, object_id, object_label, attribute_label, is_key
