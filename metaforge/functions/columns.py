@@ -30,6 +30,17 @@ def ordered_list(column: str, sep: str = ",") -> Column:
     return F.expr(f"listagg(`{column}`, '{sep}') WITHIN GROUP (ORDER BY `{column}`)")
 
 
+def counted_list(column: str, count: str, sep: str = ",") -> Column:
+    """Aggregate of ``(value, count)`` rows: each value ``count`` times, joined in code-point order.
+
+    Gives the same text as ``ordered_list`` over the uncounted rows, but lets
+    the rows be counted per value first, which Spark combines in each task
+    before the shuffle.
+    """
+    repeated = F.array_repeat(F.col(column), F.col(count).cast("int"))
+    return F.array_join(F.array_sort(F.flatten(F.collect_list(repeated))), sep)
+
+
 def trim_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (Unicode white space, not only blanks)."""
     return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metaforge.functions.columns import ordered_list
+from metaforge.functions.columns import counted_list
 from metaforge.schemas import HUB_LOAD_COLUMNS, LINK_LOAD_COLUMNS, SATELLITE_LOAD_COLUMNS
 from metaforge.sources.tables import CatalogGraph
 
@@ -95,10 +95,18 @@ def model_relationships(g: CatalogGraph, model_id: str | None) -> DataFrame:
 
 
 def _key_attribute_loads(attrs: DataFrame, lineage: DataFrame, is_key: bool) -> DataFrame:
-    return (attrs.filter(F.col("is_key") == F.lit(is_key))
-            .join(lineage, F.col("attribute_id") == F.col("target_id"))
-            .groupBy("stage_schema", "stage_table", F.upper("object_label").alias("obj"))
-            .agg(ordered_list("stage_column").alias("columns")))
+    """Per stage table and upper-cased object: the feeding stage columns, repeats kept.
+
+    Rows are counted per stage column first, so a stage table that feeds one
+    object through very many lineage rows ships one row per distinct column.
+    """
+    keys = ["stage_schema", "stage_table", "obj"]
+    per_column = (attrs.filter(F.col("is_key") == F.lit(is_key))
+                  .join(lineage, F.col("attribute_id") == F.col("target_id"))
+                  .groupBy("stage_schema", "stage_table",
+                           F.upper("object_label").alias("obj"), "stage_column")
+                  .agg(F.count(F.lit(1)).alias("_c")))
+    return per_column.groupBy(keys).agg(counted_list("stage_column", "_c").alias("columns"))
 
 
 def hub_loads_from_keys(attrs: DataFrame, lineage: DataFrame) -> DataFrame:
