@@ -14,29 +14,32 @@ _ARR = "__elements"
 _VAR = "__variant"
 
 
+# Standard JSON only: Spark's parser otherwise also accepts single-quoted
+# strings and NaN/Infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SENTINEL = "end-of-body-7f3a"
+
+
 def _parsed(df: DataFrame, body: str) -> DataFrame:
     b = F.col(body)
-    lenient = F.from_json(b, "array<string>")
+    lenient = F.from_json(b, "array<string>", _STRICT)
+    # The parser stops after the first complete value and ignores what follows.
+    # Wrapped as [body, sentinel], a single valid value parses to exactly two
+    # elements ending in the sentinel; a second value or trailing text either
+    # breaks the wrapper or closes it early.
+    wrapped = F.from_json(F.concat(F.lit("["), b, F.lit(', "' + _SENTINEL + '"]')),
+                          "array<string>", _STRICT)
+    one_value = F.coalesce((F.size(wrapped) == 2) &
+                           (F.element_at(wrapped, 2) == F.lit(_SENTINEL)), F.lit(False))
+    is_array = one_value & lenient.isNotNull()
+    # The variant parse gives exact text for scalar elements; it rejects
+    # duplicate keys, and such bodies fall back to the raw element text.
     strict = F.try_parse_json(b)
-    # Both parsers stop after the first complete value and ignore what follows,
-    # so the text must also end with the array's closing bracket. The variant
-    # parse rejects duplicate keys; such bodies rely on the lenient parse alone.
-    closed = F.coalesce(F.rtrim(b).endswith("]"), F.lit(False))
-    strict_is_array = closed & F.coalesce(
+    strict_is_array = is_array & F.coalesce(
         F.schema_of_variant(strict).startswith("ARRAY"), F.lit(False))
-    is_array = strict_is_array | (lenient.isNotNull() & strict.isNull() & closed)
-    # A value followed by other text is invalid JSON, not merely another kind of value.
-    kind = F.schema_of_variant(strict)
-    last = F.substring(F.rtrim(b), -1, 1)
-    ends_right = (F.when(kind.startswith("OBJECT"), last == "}")
-                  .when(kind.startswith("ARRAY"), last == "]")
-                  .when(kind == "STRING", last == '"')
-                  .otherwise(F.lit(True)))
-    other_value = (strict.isNotNull() & ends_right) | (strict.isNull() & lenient.isNotNull())
     reason = (F.when(b.isNull(), F.lit("null body"))
-              .when(~is_array & other_value & ~closed, F.lit("not an array"))
-              .when(~is_array & strict.isNotNull() & ends_right & closed, F.lit("not an array"))
-              .when(~is_array, F.lit("invalid JSON")))
+              .when(~one_value, F.lit("invalid JSON"))
+              .when(~is_array, F.lit("not an array")))
     return df.withColumn(_ARR, F.when(is_array, lenient)) \
              .withColumn(_VAR, F.when(strict_is_array,
                                       F.try_variant_get(strict, "$", "array<variant>"))) \

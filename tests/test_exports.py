@@ -17,8 +17,12 @@ def pairs_hook(pairs):
     return ("obj", tuple(pairs))
 
 
+def no_constants(name):
+    raise ValueError(f"{name} is not standard JSON")
+
+
 def decode(text):
-    return json.loads(text, object_pairs_hook=pairs_hook)
+    return json.loads(text, object_pairs_hook=pairs_hook, parse_constant=no_constants)
 
 
 def brute_split(bodies):
@@ -47,6 +51,8 @@ MADE_UP = [
     (1, '[{"a": "1", "A": "2", "a": 3}, 5, "x", null, true, [1, 2], {"b": null, "n": 1.5}]'),
     (2, '{"a": 1}'), (3, '[{"a": 1}'), (4, None), (5, "[]"), (6, '  [ {"k": "v"} ]  '),
     (7, '"just text"'), (8, '[1, "a"] trailing'), (9, '[{"Stage_Schema": "S", "x": {"y": 1}}]'),
+    (10, "[1] [2]"), (11, "[1], [2]"), (12, "['a']"), (13, "[NaN]"), (14, "null"), (15, ""),
+    (16, '[{"a": "x]"}] ]'), (17, ' \n[ "tab\\t", -0.5e3 ]\n'),
 ]
 
 
