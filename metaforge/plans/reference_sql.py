@@ -174,6 +174,65 @@ SELECT path, asset_type,
        CASE WHEN label IS NOT NULL AND epath IS NOT NULL THEN changed ELSE 0 END
          AS changed_fields
 FROM j"""
+_MERGE_ALL = """
+SELECT coalesce(e.id, i.id) AS id, coalesce(i.asset_type, e.asset_type) AS asset_type,
+       coalesce(e.path, i.path) AS path, coalesce(i.label, e.label) AS label,
+       coalesce(i.description, e.description) AS description,
+       coalesce(i.status, e.status) AS status, coalesce(i.in_scheme, e.in_scheme) AS in_scheme,
+       coalesce(i.in_collection, e.in_collection) AS in_collection,
+       coalesce(i.parent_id, e.parent_id) AS parent_id, coalesce(i.model_id, e.model_id) AS model_id,
+       e.identifying, coalesce(i.sort_order, e.sort_order) AS sort_order,
+       coalesce(i.public_state, e.public_state) AS public_state,
+       coalesce(i.tenant_id, e.tenant_id) AS tenant_id
+FROM catalog_assets e FULL OUTER JOIN inc i ON e.path = i.path"""
+SYNC_SOURCE_SYSTEMS = f"""
+WITH {_PUBLISH_CTES},
+inc AS ({_INCOMING_ALL})
+{_MERGE_ALL}"""
+REPUBLISH_SOURCE_SYSTEMS = f"""
+WITH {_PUBLISH_CTES},
+inc AS ({_INCOMING_ALL})
+SELECT path, asset_type, 'unchanged' AS outcome, 0 AS changed_fields FROM inc"""
+_RULE_CTES = f"""
+ids AS (SELECT path, min(id) AS sid FROM catalog_assets GROUP BY path),
+sch AS (SELECT {_SCHEME.format(label='Reporting')} AS s),
+coll0 AS (
+  SELECT DISTINCT business_rule_schema AS schema,
+         'schemes/' || (SELECT s FROM sch) || '/collections/' || {_esc('business_rule_schema')}
+           AS path
+  FROM business_rules),
+coll AS (SELECT coll0.*, coalesce(ids.sid, sha256(coll0.path)) AS id
+         FROM coll0 LEFT JOIN ids USING (path)),
+cls0 AS (
+  SELECT DISTINCT r.business_rule_schema AS schema, r.business_rule_name AS tbl,
+         coll.id AS parent,
+         coll.path || '/classifiers/' || {_esc('r.business_rule_name')} AS path
+  FROM business_rules r JOIN coll ON coll.schema = r.business_rule_schema
+  WHERE r.access_layer_load = 1),
+cls AS (SELECT cls0.*, coalesce(ids.sid, sha256(cls0.path)) AS id
+        FROM cls0 LEFT JOIN ids USING (path)),
+att0 AS (
+  SELECT c.column_name AS label, c.ordinal_position AS sort_order, cls.id AS parent,
+         cls.path || '/attributes/' || {_esc('c.column_name')} AS path
+  FROM info_columns c JOIN cls ON cls.schema = c.table_schema AND cls.tbl = c.table_name),
+att AS (SELECT att0.*, coalesce(ids.sid, sha256(att0.path)) AS id
+        FROM att0 LEFT JOIN ids USING (path)),
+inc AS (
+  SELECT id, 'Collection' AS asset_type, path, schema AS label,
+         'Business Rules collection' AS description, 'WORKING' AS status,
+         (SELECT s FROM sch) AS in_scheme, CAST(NULL AS VARCHAR) AS in_collection,
+         CAST(NULL AS VARCHAR) AS parent_id, CAST(NULL AS VARCHAR) AS model_id,
+         CAST(NULL AS INTEGER) AS sort_order, CAST(NULL AS VARCHAR) AS public_state,
+         CAST(NULL AS VARCHAR) AS tenant_id FROM coll
+  UNION ALL
+  SELECT id, 'UmlClass', path, tbl, 'Business Rule', 'WORKING', NULL, parent, parent,
+         (SELECT s FROM sch), NULL, NULL, NULL FROM cls
+  UNION ALL
+  SELECT id, 'UmlAttribute', path, label, NULL, 'WORKING', NULL, NULL, parent,
+         (SELECT s FROM sch), sort_order, 'DRAFT', 'tenant-demo-01' FROM att)"""
+SYNC_BUSINESS_RULES = f"""
+WITH {_RULE_CTES}
+{_MERGE_ALL}"""
 ORPHAN_ASSETS = """
 SELECT id, asset_type, path, in_scheme AS missing_ref FROM catalog_assets a
 WHERE asset_type = 'Collection' AND (in_scheme IS NULL OR in_scheme NOT IN (SELECT id FROM catalog_schemes))
@@ -561,6 +620,9 @@ REFERENCE_SQL: dict[str, str] = {
     "attribute_assets": ATTRIBUTE_ASSETS,
     "upsert_assets": UPSERT_ASSETS,
     "upsert_outcomes": UPSERT_OUTCOMES,
+    "sync_source_systems": SYNC_SOURCE_SYSTEMS,
+    "republish_source_systems": REPUBLISH_SOURCE_SYSTEMS,
+    "sync_business_rules": SYNC_BUSINESS_RULES,
     "orphan_assets": ORPHAN_ASSETS,
     "duplicate_asset_labels": DUPLICATE_ASSET_LABELS,
     "stage_catalog_drift": STAGE_CATALOG_DRIFT,
