@@ -431,6 +431,25 @@ SELECT STAGE_SCHEMA, STAGE_TABLE, count(*) FILTER (WHERE kind = 'h') AS hub_load
        count(*) FILTER (WHERE kind = 's') AS satellite_loads,
        count(*) FILTER (WHERE kind = 'l') AS link_loads
 FROM k GROUP BY 1, 2"""
+SYNC_VAULT_CONFIG = f"""
+SELECT 'HUB_LOAD' AS table_name, STAGE_SCHEMA, STAGE_TABLE, HUB_SCHEMA, HUB_NAME, HUB_ALIAS,
+       H_COLUMN_NAME, BK_COLUMN_NAME, BK_SOURCE_COLUMN_LIST, SLICE_SRC_COLUMN_LIST,
+       NULL::VARCHAR AS SAT_SCHEMA, NULL::VARCHAR AS SAT_NAME,
+       NULL::VARCHAR AS REFERENCED_OBJECT_NAME, NULL::VARCHAR AS REFERENCED_HASH_COLUMN,
+       NULL::VARCHAR AS DELTA_HASH_SRC_COLUMN_LIST, NULL::VARCHAR AS LINK_SCHEMA,
+       NULL::VARCHAR AS LINK_NAME, NULL::VARCHAR AS L_COLUMN_NAME,
+       NULL::VARCHAR AS REFERENCED_HUB_NAME_1, NULL::VARCHAR AS REFERENCED_HUB_NAME_2
+FROM ({HUB_LOADS}) h
+UNION ALL
+SELECT 'SATELLITE_LOAD', STAGE_SCHEMA, STAGE_TABLE, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       SAT_SCHEMA, SAT_NAME, REFERENCED_OBJECT_NAME, REFERENCED_HASH_COLUMN,
+       DELTA_HASH_SRC_COLUMN_LIST, NULL, NULL, NULL, NULL, NULL
+FROM ({SATELLITE_LOADS}) s
+UNION ALL
+SELECT 'LINK_LOAD', STAGE_SCHEMA, STAGE_TABLE, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL, NULL, NULL, LINK_SCHEMA, LINK_NAME, L_COLUMN_NAME,
+       REFERENCED_HUB_NAME_1, REFERENCED_HUB_NAME_2
+FROM ({LINK_LOADS}) l"""
 SCAN_CATALOG_GRAPH = """
 SELECT 'scheme' AS view, count(*) AS rows FROM catalog_schemes
 UNION ALL SELECT 'collection', count(*) FROM catalog_assets WHERE asset_type = 'Collection'
@@ -634,6 +653,7 @@ REFERENCE_SQL: dict[str, str] = {
     "hub_loads_from_relationships": HUB_LOADS_FROM_RELATIONSHIPS,
     "hub_loads": HUB_LOADS,
     "overwrite_config_table": HUB_LOADS,
+    "sync_vault_config": SYNC_VAULT_CONFIG,
     "satellite_loads": SATELLITE_LOADS,
     "link_loads": LINK_LOADS,
     "dangling_link_references": DANGLING_LINK_REFERENCES,
