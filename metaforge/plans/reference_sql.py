@@ -233,6 +233,7 @@ inc AS (
 SYNC_BUSINESS_RULES = f"""
 WITH {_RULE_CTES}
 {_MERGE_ALL}"""
+
 ORPHAN_ASSETS = """
 SELECT id, asset_type, path, in_scheme AS missing_ref FROM catalog_assets a
 WHERE asset_type = 'Collection' AND (in_scheme IS NULL OR in_scheme NOT IN (SELECT id FROM catalog_schemes))
@@ -618,6 +619,36 @@ SELECT m.conv_id, m.turn, m.item_pos, y.year, y.nation, y.revenue
 FROM ({MATCH_VERIFIED_QUERIES}) m, ({YEARLY_REVENUE_PER_NATION}) y
 WHERE m.verified_name IS NOT NULL"""
 
+def _outcomes_of_inc(ctes: str) -> str:
+    """Outcome per incoming asset, ``inc`` and the stored catalog defined by ``ctes``."""
+    return f"""
+WITH {ctes},
+j AS (SELECT i.path, i.asset_type, i.label, e.path AS epath,
+             {' + '.join(_differs(f) for f in _OUTCOME_FIELDS)} AS changed
+      FROM inc i LEFT JOIN catalog_assets e ON e.path = i.path)
+SELECT path, asset_type,
+       CASE WHEN label IS NULL THEN 'rejected' WHEN epath IS NULL THEN 'created'
+            WHEN changed = 0 THEN 'unchanged' ELSE 'updated' END AS outcome
+FROM j"""
+
+
+def _on_catalog(sql: str, catalog: str) -> str:
+    """``sql`` reading the catalog ``catalog`` (a CTE name) instead of the stored one."""
+    return sql.replace("catalog_assets", catalog)
+
+
+REFRESH_METADATA = f"""
+WITH cat1 AS ({SYNC_SOURCE_SYSTEMS}),
+cat2 AS ({_on_catalog(SYNC_BUSINESS_RULES, "cat1")}),
+o1 AS ({_outcomes_of_inc(_PUBLISH_CTES + ", inc AS (" + _INCOMING_ALL + ")")}),
+o2 AS ({_on_catalog(_outcomes_of_inc(_RULE_CTES), "cat1")}),
+cfg AS ({_on_catalog(SYNC_VAULT_CONFIG, "cat2")})
+SELECT 'source_systems' AS step, outcome, count(*) AS items FROM o1 GROUP BY outcome
+UNION ALL
+SELECT 'business_rules', outcome, count(*) FROM o2 GROUP BY outcome
+UNION ALL
+SELECT 'vault_config', table_name, count(*) FROM cfg GROUP BY table_name"""
+
 STREAM_DAILY_NATION_REVENUE = """
 SELECT orderdate, nation, sum(revenue) AS revenue FROM fact_nation_orders GROUP BY 1, 2"""
 
@@ -642,6 +673,7 @@ REFERENCE_SQL: dict[str, str] = {
     "sync_source_systems": SYNC_SOURCE_SYSTEMS,
     "republish_source_systems": REPUBLISH_SOURCE_SYSTEMS,
     "sync_business_rules": SYNC_BUSINESS_RULES,
+    "refresh_metadata": REFRESH_METADATA,
     "orphan_assets": ORPHAN_ASSETS,
     "duplicate_asset_labels": DUPLICATE_ASSET_LABELS,
     "stage_catalog_drift": STAGE_CATALOG_DRIFT,
