@@ -7,6 +7,8 @@ oracle; they are not used to run the jobs.
 
 from __future__ import annotations
 
+from metaforge.operators.semantic import YEARLY_REVENUE_SQL
+
 # Shared fragments --------------------------------------------------------------
 
 _ESC = "replace(replace({x}, '%', '%25'), '/', '%2F')"
@@ -605,11 +607,12 @@ SUGGESTION_FREQUENCY = f"""
 SELECT lower(regexp_replace(value, '^\\s+|\\s+$', '', 'g')) AS suggestion, count(*) AS offered,
        count(DISTINCT conv_id) AS conversations
 FROM ({_ITEMS}) i WHERE kind = 'suggestion' AND value IS NOT NULL GROUP BY 1"""
-_VERIFIED = """
+_VERIFIED = f"""
 SELECT 'yearly revenue per nation' AS verified_name,
-       'yearly revenue per nation' AS verified_question"""
+       'yearly revenue per nation' AS verified_question,
+       '{YEARLY_REVENUE_SQL.replace("'", "''")}' AS verified_sql"""
 MATCH_VERIFIED_QUERIES = f"""
-SELECT i.conv_id, i.turn, i.item_pos, i.value AS question, v.verified_name
+SELECT i.conv_id, i.turn, i.item_pos, i.value AS question, v.verified_name, v.verified_sql
 FROM ({_ITEMS}) i
 LEFT JOIN ({_VERIFIED}) v
   ON lower(regexp_replace(i.value, '^\\s+|\\s+$', '', 'g')) = lower(v.verified_question)
@@ -716,6 +719,7 @@ REFERENCE_SQL: dict[str, str] = {
     "conversation_item_counts": CONVERSATION_ITEM_COUNTS,
     "question_frequency": QUESTION_FREQUENCY,
     "suggestion_frequency": SUGGESTION_FREQUENCY,
+    "match_verified_queries": MATCH_VERIFIED_QUERIES,
     "answer_verified_questions": ANSWER_VERIFIED_QUESTIONS,
     "stream_daily_nation_revenue": STREAM_DAILY_NATION_REVENUE,
     "stream_fact_upsert": DEDUPE_FACT_LOADS,
