@@ -81,10 +81,8 @@ def publish(catalog: DataFrame, incoming: IncomingAssets, out_dir: str) -> DataF
     """
     spark = catalog.sparkSession
     ensure_checkpoint_dir(spark)
-    # Both the outcomes and the merge read the incoming assets: compute them once.
-    everything = incoming.all().checkpoint()
-    overwrite_table(A.upsert_outcomes(catalog, everything), f"{out_dir}/outcomes")
-    merged = A.upsert_assets(catalog, everything).select(ASSET_COLUMNS)
+    merged, outcomes = A.merge_and_report(catalog, incoming.all())
+    overwrite_table(outcomes, f"{out_dir}/outcomes")
     overwrite_table(merged, f"{out_dir}/catalog")
     return read_back(spark, f"{out_dir}/catalog", merged.schema)
 

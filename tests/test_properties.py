@@ -4,7 +4,8 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from metaforge.operators.assets import as_assets, upsert_assets, upsert_outcomes
+from metaforge.operators.assets import (as_assets, merge_and_report, upsert_assets,
+                                        upsert_outcomes)
 from metaforge.operators.chat import message_items
 from metaforge.operators.semantic import dedupe_fact_loads, yearly_revenue_per_nation
 from metaforge.schemas import ASSET_COLUMNS
@@ -73,3 +74,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001, parts):
     assert rows(dedupe_fact_loads(fact)) == rows(dedupe_fact_loads(t.fact_nation_orders))
     msgs = t.chat_messages.repartition(parts, F.col("sent_at"))
     assert rows(message_items(msgs)) == rows(message_items(t.chat_messages))
+
+
+def test_single_join_publish_equals_separate_merge_and_outcomes(spark, sf001):
+    from metaforge.plans.publish import source_system_assets
+
+    t = Tables(spark, sf001)
+    incoming = source_system_assets(t, t.catalog_assets).all()
+    merged, outcomes = merge_and_report(t.catalog_assets, incoming)
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(merged) == rows(upsert_assets(t.catalog_assets, incoming).select(ASSET_COLUMNS))
+    assert rows(outcomes) == rows(upsert_outcomes(t.catalog_assets, incoming))
