@@ -1,7 +1,6 @@
 """Streaming jobs equal their batch counterparts, whatever the batches and restarts."""
 
 import os
-import random
 
 import pytest
 from pyspark.sql import functions as F
