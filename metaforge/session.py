@@ -7,6 +7,8 @@ executors, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,17 +44,18 @@ def build_session(master: str | None = None, app_name: str = "metaforge",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: writing job state to a folder that
-    only one machine can see would lose it with that machine.
+    A session that runs on one machine and names none gets a temporary folder.
+    On a cluster a folder that only one machine can see would lose job state with
+    that machine, so there a missing setting is an error.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        base = tempfile.mkdtemp(prefix="metaforge-")
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
