@@ -26,6 +26,10 @@ _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * n
 _powers: dict[str, np.ndarray] = {}
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    return _SPACE[data]
+
+
 def _power(name: str, base: int, length: int) -> np.ndarray:
     have = _powers.get(name)
     if have is None or len(have) < length:
