@@ -83,11 +83,10 @@ def with_text_statistics(docs: DataFrame, text_col: str = "text",
     schema = T.StructType(kept + [T.StructField(c, T.LongType()) for c in COUNTS])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_counts(b) for b in textscan.text_blocks(batch.column(text_col))]
-            columns = [batch.column(f.name) for f in kept] + [
-                pa.array(np.concatenate([f[c] for f in found] or [[]]).astype(np.int64))
-                for c in COUNTS]
-            yield pa.RecordBatch.from_arrays(columns, [f.name for f in schema.fields])
+        for block, rows in textscan.text_batches(batches, text_col):
+            found = _counts(block)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(f.name) for f in kept]
+                + [pa.array(found[c].astype(np.int64)) for c in COUNTS], schema.names)
 
     return docs.mapInArrow(count, schema)

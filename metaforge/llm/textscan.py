@@ -116,3 +116,11 @@ def windows(first_word: np.ndarray, length: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     shift = first_word[:-1] - (np.cumsum(counts) - counts)
     return np.arange(total) + np.repeat(shift, counts)
+
+
+def text_batches(batches: Iterator[pa.RecordBatch], column: str, block_bytes: int = BLOCK_BYTES
+                 ) -> Iterator[tuple[Block, pa.RecordBatch]]:
+    """Each block of texts with its rows, so that results leave a worker in small pieces."""
+    for batch in batches:
+        for block in text_blocks(batch.column(column), block_bytes):
+            yield block, batch.slice(block.first, block.rows)

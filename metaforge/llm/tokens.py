@@ -23,7 +23,8 @@ from metaforge.llm import textscan
 from metaforge.llm.hash_table import HashTable, by_shard, save_arrays, shard_bits, write_files
 from metaforge.llm.storage import new_location
 
-LOOKUP_BYTES = 1 << 23
+LOOKUP_BYTES = 1 << 22
+DECODED_ROWS = 1000
 
 
 def load_tokenizer(path: str) -> str:
@@ -104,13 +105,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = HashTable(files, bits)
-        for batch in batches:
-            packed: list[bytes] = []
-            for block in textscan.text_blocks(batch.column(text_col), LOOKUP_BYTES):
-                packed += _packed_ids(block, table)
+        for block, rows in textscan.text_batches(batches, text_col, LOOKUP_BYTES):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(f.name) for f in kept] + [pa.array(packed, pa.binary())],
-                schema.names)
+                [rows.column(f.name) for f in kept]
+                + [pa.array(_packed_ids(block, table), pa.binary())], schema.names)
 
     return docs.mapInArrow(run, schema)
 
@@ -147,11 +145,13 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         pieces = np.empty(max(vocabulary.values()) + 1, object)
         for piece, number in vocabulary.items():
             pieces[number] = piece
-        for batch in batches:
-            texts = [" ".join(pieces[np.frombuffer(ids or b"", "<u4")].tolist())
-                     for ids in batch.column(names.index("token_ids")).to_pylist()]
+        parts = (batch.slice(at, DECODED_ROWS) for batch in batches
+                 for at in range(0, batch.num_rows, DECODED_ROWS))
+        for part in parts:
+            texts = [" ".join(pieces[np.frombuffer(ids.as_py() or b"", "<u4")])
+                     for ids in part.column(names.index("token_ids"))]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.string())], schema.names)
+                [*part.columns, pa.array(texts, pa.string())], schema.names)
 
     return encoded.mapInArrow(run, schema)
 
