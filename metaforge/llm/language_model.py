@@ -25,7 +25,7 @@ from metaforge.llm.hash_table import (
     HashTable, by_shard, columns_of, find, save_arrays, shard_bits, write_files)
 from metaforge.llm.storage import new_location
 
-LOOKUP_BYTES = 1 << 22
+LOOKUP_BYTES = 1 << 20
 COUNTED_TOKENS = 1 << 21
 HELD_OUT_OF = 7
 HELD_OUT = 2

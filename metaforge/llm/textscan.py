@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C13
 _MASK = (1 << 64) - 1
 _SPACE = np.zeros(256, bool)

@@ -23,7 +23,7 @@ from metaforge.llm import textscan
 from metaforge.llm.hash_table import HashTable, by_shard, save_arrays, shard_bits, write_files
 from metaforge.llm.storage import new_location
 
-LOOKUP_BYTES = 1 << 22
+LOOKUP_BYTES = 1 << 20
 DECODED_ROWS = 1000
 
 
