@@ -101,6 +101,10 @@ class HashTable:
                     self.open[file] = mapped(file)
                 yield slice(begin, end), self.open[file]
 
+    def shards_of_all(self) -> Iterator[dict[str, np.ndarray]]:
+        """The arrays of every file."""
+        return map(mapped, sorted(set(self.files.values())))
+
     def values(self, keys: np.ndarray, names: list[str], key: str = "keys") -> list[np.ndarray]:
         """The named numbers for sorted keys; 0 where a key is missing."""
         out = [np.zeros(len(keys), np.int64) for _ in names]
