@@ -86,8 +86,7 @@ class _Runs:
         counts = np.maximum(np.diff(self.first_word) - RUN_WORDS + 1, 0)
         self.docs = np.repeat(ids, counts)
         if len(self.begins):
-            at = np.arange(len(self.words) - GRAM_WORDS + 1)
-            grams = textscan.run_hashes(self.words, at, at + GRAM_WORDS)
+            grams = textscan.gram_hashes(self.words, GRAM_WORDS)
             self.seeds = sliding_minimum(grams, RUN_WORDS - GRAM_WORDS + 1)[self.begins]
         else:
             self.seeds = np.zeros(0, np.uint64)

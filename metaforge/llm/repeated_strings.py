@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,7 +39,8 @@ ARRAY_BYTES = 1 << 21
 FREQUENT_SEED = 100_000
 _LAST = np.iinfo(np.int64).max
 _PLACE_BITS = 28
-_SNIPPET = "key long, row long, id long, start long, strings int, snippet binary"
+_SNIPPET = "key long, row long, id long, start long, strings int, content long, snippet binary"
+_ENDING = 4
 _GRAMS = STRING_BYTES - GRAM_BYTES + 1
 
 
@@ -49,18 +51,17 @@ class _Strings:
     """
 
     def __init__(self, block: textscan.Block):
-        self.block, size = block, len(block.data)
+        self.block = block
         self.begins = self.strings = self.texts = np.zeros(0, np.int64)
         self.seeds = np.zeros(0, np.uint64)
         counts = np.maximum(np.diff(block.offsets) - STRING_BYTES + 1, 0)
         if not counts.any():
             return
         self.values = textscan.byte_values(block.data)
-        at = np.arange(size - GRAM_BYTES + 1)
-        grams = textscan.run_hashes(self.values, at, at + GRAM_BYTES)
+        grams = textscan.gram_hashes(self.values, GRAM_BYTES)
         # The leading bits order the grams, the trailing ones say where a gram lies.
         low = np.uint64(_PLACE_BITS)
-        placed = (grams >> low << low) | at.astype(np.uint64)
+        placed = (grams >> low << low) | np.arange(len(grams), dtype=np.uint64)
         place = (sliding_minimum(placed, _GRAMS) & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
         begins = ragged(block.offsets[:-1], counts)
         text = np.repeat(np.arange(block.rows), counts)
@@ -112,6 +113,27 @@ def _row_keys(block: textscan.Block, ids: np.ndarray) -> np.ndarray:
     return textscan.mixed(content + textscan.mixed(ids.view(np.uint64)))
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+def _later(group: tuple[np.ndarray, ...], ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which rows have an earlier one in their group, by id and start.
+
+    Equal ids and starts belong to several rows with one id; none of them is later.
+    """
+    order = np.lexsort((start, ids, *group))
+    head = np.maximum.accumulate(np.where(
+        _changes(*(g[order] for g in group)), np.arange(len(order)), 0))
+    ids, start = ids[order], start[order]
+    later = np.zeros(len(order), bool)
+    later[order] = (ids != ids[head]) | (start != start[head])
+    return later
+
+
 def _snippet_rows(seed_files: list, bits: int):
     """Snippets around repeated seeds; equal ones of a block are sent once.
 
@@ -136,12 +158,7 @@ def _snippet_rows(seed_files: list, bits: int):
             ends = found.begins + found.strings + STRING_BYTES - 1
             content = textscan.run_hashes(found.values, found.begins, ends)
             start, owner = found.begins - block.offsets[found.texts], ids[found.texts]
-            order = np.lexsort((start, owner, content))
-            # A repeat of the same id and start is another row with that id, not a later string.
-            later = np.zeros(len(order), bool)
-            head = np.maximum.accumulate(np.where(np.concatenate(
-                [[True], content[order][1:] != content[order][:-1]]), np.arange(len(order)), 0))
-            later[order] = (owner[order] != owner[order][head]) | (start[order] != start[order][head])
+            later = _later((content,), owner, start)
             data = block.data.tobytes()
             snippets = [None if known else data[a:b]
                         for known, a, b in zip(later.tolist(), found.begins.tolist(), ends.tolist())]
@@ -149,35 +166,43 @@ def _snippet_rows(seed_files: list, bits: int):
                 [pa.array(found.seeds.view(np.int64)),
                  pa.array(_row_keys(block, ids)[found.texts].view(np.int64)), pa.array(owner),
                  pa.array(start), pa.array(found.strings.astype(np.int32)),
-                 pa.array(snippets, pa.binary())],
-                ["key", "row", "id", "start", "strings", "snippet"])
+                 pa.array(content.view(np.int64)), pa.array(snippets, pa.binary())],
+                ["key", "row", "id", "start", "strings", "content", "snippet"])
     return run
 
 
 def _repeated_in(snippets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Snippet and place of each string that begins earlier in the corpus, too."""
+    """Snippet and place of each string that begins earlier in the corpus, too.
+
+    The snippets are in the order of the corpus.
+    """
     column = snippets.column("snippet").combine_chunks()
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:][:len(column) + 1]
     lengths = np.diff(offsets)
-    # A byte that UTF-8 never has ends each snippet.
-    data = np.full(int(lengths.sum()) + len(lengths), 255, np.uint8)
-    begins = np.cumsum(lengths + 1) - lengths - 1
+    # A byte that UTF-8 never has ends each snippet; its number keeps all endings apart.
+    data = np.full(int(lengths.sum()) + _ENDING * len(lengths), 255, np.uint8)
+    begins = np.cumsum(lengths + _ENDING) - lengths - _ENDING
     data[ragged(begins, lengths)] = np.frombuffer(column.buffers()[2], np.uint8)[
         offsets[0]:offsets[-1]]
+    for place in range(1, _ENDING):
+        data[begins + lengths + place] = np.arange(len(lengths)) >> 8 * (place - 1) & 255
     suffixes = suffix_array(data)
-    shared = common_prefixes(data, suffixes, begins, int(lengths.max()) + 1)
-    owner = np.repeat(np.arange(len(lengths)), lengths + 1)[suffixes]
+    shared = common_prefixes(data, suffixes, begins, int(lengths.max()) + _ENDING)
+    owner = np.repeat(np.arange(len(lengths)), lengths + _ENDING)[suffixes]
     place = suffixes - begins[owner]
     whole = place < snippets.column("strings").to_numpy()[owner]
+    # Neighbours with a long common prefix begin with the same string.
     group = np.cumsum(shared < STRING_BYTES)[whole]
-    owner, place = owner[whole], place[whole]
-    ids = snippets.column("id").to_numpy()[owner]
-    start = snippets.column("start").to_numpy()[owner] + place
-    order = np.lexsort((start, ids, group))
-    group, ids, start = group[order], ids[order], start[order]
-    head = np.maximum.accumulate(np.where(
-        np.concatenate([[True], group[1:] != group[:-1]]), np.arange(len(group)), 0))
-    later = order[(ids != ids[head]) | (start != start[head])]
+    at, owner, place = suffixes[whole], owner[whole], place[whole]
+    new = np.flatnonzero(_changes(group))
+    sizes = np.diff(np.append(new, len(group)))
+    first = np.repeat(np.minimum.reduceat(at, new), sizes)
+    repeated = np.flatnonzero(first != at)
+    first, owner, place = first[repeated], owner[repeated], place[repeated]
+    source = np.searchsorted(begins, first, side="right") - 1
+    ids, start = (snippets.column(c).to_numpy() for c in ("id", "start"))
+    later = (ids[source] != ids[owner]) | (start[source] + first - begins[source]
+                                           != start[owner] + place)
     return owner[later], place[later]
 
 
@@ -186,27 +211,43 @@ def _ranges(row: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBat
         [pa.array(row), pa.array(start), pa.array(end)], ["row", "start", "end"])
 
 
+def _whole_ranges(snippets: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+    """The ranges of snippets all of whose strings are repeated."""
+    row, start, strings = (snippets.column(c).to_numpy() for c in ("row", "start", "strings"))
+    return _ranges(row, start, start + strings + STRING_BYTES - 1)
+
+
 def _repeated_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of each text that repeated strings cover, from the snippets of one shard."""
     waiting = []
     for batch in batches:
         sent = batch.column("snippet").is_valid()
-        known = batch.filter(pa.compute.invert(sent))
-        start = known.column("start").to_numpy()
-        yield _ranges(known.column("row").to_numpy(), start,
-                      start + known.column("strings").to_numpy() + STRING_BYTES - 1)
+        yield _whole_ranges(batch.filter(pc.invert(sent)))
         waiting.append(batch.filter(sent))
     if not waiting or not sum(b.num_rows for b in waiting):
         return
-    table = pa.Table.from_batches(waiting).sort_by("key").combine_chunks()
+    table = pa.Table.from_batches(waiting)
+    del waiting
+    # Equal snippets need no sorting, and a seed with one text around it has no others.
+    key, content, ids, start = (table.column(c).to_numpy() for c in ("key", "content", "id", "start"))
+    later = _later((content, key), ids, start)
+    yield _whole_ranges(table.filter(pa.array(later)))
+    first = np.flatnonzero(~later)
+    first = first[np.lexsort((content[first], key[first]))]
+    texts = np.cumsum(_changes(key[first], content[first]))
+    seed = np.flatnonzero(_changes(key[first]))
+    several = np.maximum.reduceat(texts, seed) > np.minimum.reduceat(texts, seed)
+    table = table.take(pa.array(first[np.repeat(several, np.diff(np.append(seed, len(first))))]))
+    if not table.num_rows:
+        return
     keys = table.column("key").to_numpy()
     total = np.cumsum(table.column("strings").to_numpy() + STRING_BYTES)
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    first = np.flatnonzero(_changes(keys))
     # All snippets of a seed stay together.
     piece = (np.concatenate([[0], total])[first]) // ARRAY_BYTES
-    cuts = np.append(first[np.concatenate([[True], piece[1:] != piece[:-1]])], len(keys))
+    cuts = np.append(first[_changes(piece)], len(keys))
     for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        part = table.slice(begin, end - begin)
+        part = table.slice(begin, end - begin).sort_by([("id", "ascending"), ("start", "ascending")])
         owner, place = _repeated_in(part)
         order = np.lexsort((place, owner))
         owner, place = owner[order], place[order]
@@ -231,14 +272,14 @@ def _write_ranges(folder: str, bits: int):
     return write
 
 
-def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
-                            ) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            whole_characters: bool = False) -> DataFrame:
     """``docs`` without the bytes of strings that begin earlier in the corpus, too.
 
     Texts are UTF-8 bytes, ordered by id. Each byte is removed that lies in a string of
     100 bytes which also begins in a text with a smaller id, or earlier in the same text;
     strings may overlap and are judged on the input. The text becomes ``kept``, a binary,
-    as a cut may split a character; ``n_bytes``, ``n_removed`` and ``n_spans`` (removed
+    as a cut may split a character (with ``whole_characters``, such a character goes too); ``n_bytes``, ``n_removed`` and ``n_spans`` (removed
     runs) are added. A NULL text is empty, a NULL id greater than all others. Rows with
     the same id count as one text when the order of strings is asked. Columns named like
     the new ones are replaced.
@@ -264,6 +305,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         for block, rows in textscan.text_batches(batches, text_col):
             ids = rows.column(id_col).cast(pa.int64()).fill_null(_LAST).to_numpy()
             removed = _removed_bytes(block, _row_keys(block, ids), table)
+            if whole_characters:
+                character = np.cumsum((block.data & 0xC0) != 0x80) - 1
+                removed = (np.bincount(character, removed) > 0)[character]
             total = np.concatenate([[0], np.cumsum(removed)])[block.offsets]
             begin = removed.copy()
             begin[1:] &= ~removed[:-1]

@@ -17,6 +17,19 @@ def smaller_suffixes(text: np.ndarray) -> np.ndarray:
     return np.repeat(after, np.diff(np.concatenate([[-1], change])))
 
 
+def _words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number (zeros follow the end)."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.lib.stride_tricks.as_strided(
+        padded[:8].view("<u8"), (len(data) + 1,), (1,), writeable=False)
+
+
+def _equal_bytes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many of eight bytes are equal before the first that differs."""
+    differ = a ^ b
+    return np.bitwise_count((differ & -differ) - np.uint64(1)) >> np.uint8(3)
+
+
 class _Buckets:
     """Suffixes waiting per first byte, in the order in which they came."""
 
@@ -89,25 +102,26 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     is_left = np.zeros(len(text), bool)
     is_left[left] = True
     order = order[is_left[order]]
-    ranks = _substring_ranks(text, left, order)
+    ranks = _substring_ranks(data, left, order)
     return _induced(text, smaller, left[_sorted_by_ranks(ranks)])[1:]
 
 
-def _substring_ranks(text: np.ndarray, left: np.ndarray, order: np.ndarray) -> np.ndarray:
+def _substring_ranks(data: np.ndarray, left: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each of ``left``, the rank of its substring; ``order`` sorts them by substring."""
-    number = np.zeros(len(text), np.int32)
+    number = np.zeros(len(data) + 1, np.int32)
     number[left] = np.arange(len(left))
     at = number[order]
-    length = np.diff(np.append(left, len(text) - 1)) + 1
+    length = np.diff(np.append(left, len(data))) + 1
+    length[-2:] = [-1, -2][-len(length):]  # these two reach the end, as no other does
     same = length[at[1:]] == length[at[:-1]]
-    pairs = np.flatnonzero(same)
-    step = 0
+    pairs, words, step = np.flatnonzero(same), _words(data), 0
     while len(pairs):
-        a, b = order[pairs] + step, order[pairs + 1] + step
-        equal = text[a] == text[b]
+        rest = np.minimum(length[at[pairs]] - step, 8)
+        equal = _equal_bytes(words[order[pairs] + step], words[order[pairs + 1] + step]) >= rest
         same[pairs[~equal]] = False
-        step += 1
-        pairs = pairs[equal & (step < length[at[pairs]])]
+        pairs = pairs[equal & (rest == 8)]
+        step += 8
+        pairs = pairs[length[at[pairs]] > step]
     ranks = np.empty(len(left), np.int64)
     ranks[at] = np.concatenate([[0], np.cumsum(~same)])
     return ranks
@@ -116,29 +130,23 @@ def _substring_ranks(text: np.ndarray, left: np.ndarray, order: np.ndarray) -> n
 def _sorted_by_ranks(ranks: np.ndarray) -> np.ndarray:
     """The order of all suffixes of a string of ranks."""
     size, reach = len(ranks), 1
-    order = np.argsort(ranks, kind="stable")
+    order = np.argsort(ranks)
+    places, key = np.arange(size), ranks[order]
+    ranks = np.empty(size, np.int64)
     while True:
-        sorted_ranks = ranks[order]
-        tied = np.zeros(size, bool)
-        equal = sorted_ranks[1:] == sorted_ranks[:-1]
-        tied[1:] |= equal
-        tied[:-1] |= equal
-        places = np.flatnonzero(tied)
+        new = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        # A rank is the place of the first suffix that is equal so far.
+        ranks[order[places]] = np.maximum.accumulate(np.where(new[:-1], places, 0))
+        # Only tied suffixes are sorted again; the others keep their places.
+        places = places[~(new[:-1] & new[1:])]
         if not len(places):
             return order
-        # Only tied suffixes are sorted again; the others keep their places.
-        open_ = order[places]
-        follow = np.where(open_ + reach < size, ranks[np.minimum(open_ + reach, size - 1)], -1)
-        again = np.lexsort((follow, ranks[open_]))
-        order[places] = open_ = open_[again]
-        follow = follow[again]
-        own = ranks[open_]
-        new = np.concatenate([[True], (own[1:] != own[:-1]) | (follow[1:] != follow[:-1])])
-        # A rank is the place of the first suffix that is equal so far.
-        fresh = np.arange(size)
-        fresh[places] = np.maximum.accumulate(np.where(new, places, 0))
-        ranks = np.empty(size, np.int64)
-        ranks[order] = fresh
+        tied = order[places]
+        after = tied + reach
+        follow = np.where(after < size, ranks[np.minimum(after, size - 1)] + 1, 0)
+        key = ranks[tied] * (size + 1) + follow
+        again = np.argsort(key)
+        order[places], key = tied[again], key[again]
         reach *= 2
 
 
@@ -160,18 +168,14 @@ def common_prefixes(data: np.ndarray, suffixes: np.ndarray, breaks: np.ndarray,
     compare[breaks] = True
     compare[suffixes[0]] = True
     at = np.flatnonzero(compare)
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    words = np.lib.stride_tricks.as_strided(
-        padded[:8].view("<u8"), (size + 1,), (1,), writeable=False)
+    words = _words(data)
     other, shared = before[at], np.zeros(len(at), np.int32)
     active = np.flatnonzero(other >= 0)
     while len(active):
         a, b = at[active] + shared[active], other[active] + shared[active]
         inside = np.maximum(a, b) < size
         active, a, b = active[inside], a[inside], b[inside]
-        differ = words[a] ^ words[b]
-        low = differ & (~differ + np.uint64(1))
-        bytes_equal = np.where(differ == 0, 8, np.log2(np.maximum(low, 1)).astype(np.int32) // 8)
+        bytes_equal = _equal_bytes(words[a], words[b])
         shared[active] += bytes_equal.astype(np.int32)
         active = active[(bytes_equal == 8) & (shared[active] < most)]
     shared = np.minimum(shared, size - np.maximum(at, other))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C13
-_MASK = (1 << 64) - 1
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -42,16 +42,34 @@ def _power(name: str, base: int, length: int) -> np.ndarray:
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits, one to one."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return x ^ (x >> np.uint64(32))
+    x = x ^ (x >> np.uint64(32))
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(29)
+    x *= np.uint64(0xC2B2AE3D27D4EB4F)
+    x ^= x >> np.uint64(32)
+    return x
 
 
-def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the runs ``values[start:end]``; equal runs have equal hashes."""
+def _sums(values: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power("up", _BASE, len(values)), out=sums[1:])
-    back = _power("down", pow(_BASE, -1, 1 << 64), len(values) + 1)
+    return sums
+
+
+def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` neighbouring values, to compare with each other."""
+    if len(values) < length:
+        return np.zeros(0, np.uint64)
+    sums = _sums(values)
+    grams = sums[length:] - sums[:-length]
+    grams *= _power("down", _INVERSE, len(grams))
+    return mixed(grams)
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the runs ``values[start:end]``; equal runs have equal hashes."""
+    sums = _sums(values)
+    back = _power("down", _INVERSE, len(values) + 1)
     return mixed((sums[ends] - sums[starts]) * back[starts]
                  + (ends - starts).astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
 
