@@ -34,7 +34,7 @@ from metaforge.llm.tokens import ragged
 STRING_BYTES = 100
 GRAM_BYTES = 32
 #: Bytes of snippets that go into one suffix array, unless one seed has more.
-ARRAY_BYTES = 1 << 21
+ARRAY_BYTES = 1 << 20
 #: Strings around seeds with more places than this are dealt by their whole content.
 FREQUENT_SEED = 100_000
 _LAST = np.iinfo(np.int64).max
