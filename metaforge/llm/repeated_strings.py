@@ -68,7 +68,9 @@ class _Strings:
         place = place[begins]
         new = np.flatnonzero(np.concatenate(
             [[True], (place[1:] != place[:-1]) | (text[1:] != text[:-1])]))
-        self.begins, self.texts, self.seeds = begins[new], text[new], grams[place[new]]
+        self.begins, self.texts = begins[new], text[new]
+        # Smallest hashes are small numbers; mixed again, they spread over all shards.
+        self.seeds = textscan.mixed(~grams[place[new]])
         self.strings = np.diff(np.append(new, len(begins)))
 
     def cut(self, chosen: np.ndarray, single: np.ndarray) -> None:
