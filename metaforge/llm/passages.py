@@ -87,7 +87,9 @@ class _Runs:
         self.docs = np.repeat(ids, counts)
         if len(self.begins):
             grams = textscan.gram_hashes(self.words, GRAM_WORDS)
-            self.seeds = sliding_minimum(grams, RUN_WORDS - GRAM_WORDS + 1)[self.begins]
+            # Smallest hashes are small numbers; mixed again, they spread over all shards.
+            self.seeds = textscan.mixed(~sliding_minimum(
+                grams, RUN_WORDS - GRAM_WORDS + 1)[self.begins])
         else:
             self.seeds = np.zeros(0, np.uint64)
 
