@@ -1,7 +1,7 @@
 """Benchmark decontamination that also finds questions with changed names and numbers.
 
-Texts become templates: numbers, units and capitalised words are replaced by typed
-placeholders, all other words stay. Windows of eight template words are hashed and
+Texts become templates: numbers, their units and names (capitalised words inside a
+sentence) are replaced by typed placeholders, all other words stay. Windows of eight template words are hashed and
 joined with those of the benchmark. Where half of an item's windows stand in a document
 in the item's own order, the words behind the placeholders are compared: a question with
 other values uses each new value wherever the item uses the old one. If one value of the
@@ -17,6 +17,7 @@ from metaforge.llm.expressions import with_value, words_of
 from metaforge.llm.storage import stored
 
 WINDOW_WORDS = 8
+NUMBER, UNIT, NAME = "0", "1", "2"
 #: Windows of an item with fewer words of its own say too little.
 LEAST_LITERALS = 4
 LEAST_SHARE = 0.5
@@ -30,14 +31,18 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "yards", "miles", "mg"
 
 def _words(text: Column) -> Column:
     """The words of a text; a number with points or commas is one."""
-    return words_of(F.regexp_replace(F.coalesce(text, F.lit("")), r"(\d)[.,:](?=\d)", "$1"))
+    return words_of(F.regexp_replace(text, r"(\d)[.,:/]+(?=\d)", "$1"))
 
 
-def template_of(words: Column) -> Column:
-    """The words with typed placeholders for numbers, units and names."""
-    return F.transform(words, lambda word: F.when(word < ":", F.lit("#number"))
-                       .when(F.lower(word) != word, F.lit("#name"))
-                       .when(word.isin(UNITS), F.lit("#unit")).otherwise(word))
+def _template(text: Column) -> Column:
+    """The same words in lower case, with typed placeholders.
+
+    As all numbers are replaced, digits are free to stand for placeholders.
+    """
+    numbers = F.regexp_replace(text, r"\d[\d.,:/]*", NUMBER)
+    units = F.regexp_replace(numbers, rf"\b{NUMBER} ({'|'.join(UNITS)})\b", f"{NUMBER} {UNIT}")
+    names = F.regexp_replace(units, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}+", NAME)
+    return words_of(F.lower(names))
 
 
 def _windows(template: Column) -> Column:
@@ -52,7 +57,7 @@ def _item_windows(items: DataFrame) -> DataFrame:
     """Windows of the benchmark with enough words of their own, and how many an item has."""
     def literals(at: Column) -> Column:
         return F.size(F.filter(F.slice("template", at + 1, WINDOW_WORDS),
-                               lambda word: ~word.startswith("#")))
+                               lambda word: word >= ":"))
 
     exploded = (items.select("item_id", "template", F.posexplode(_windows(F.col("template")))
                              .alias("item_at", "window"))
@@ -72,13 +77,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     Documents with the same id are judged as one.
     """
     items = stored(benchmark.filter("item_id is not null and text is not null")
-                   .select("item_id", _words(F.col("text")).alias("item_words"))
-                   .dropDuplicates(["item_id", "item_words"])
-                   .withColumn("template", template_of(F.col("item_words"))), "benchmark-items")
+                   .select("item_id", _words(F.col("text")).alias("item_words"),
+                           _template(F.col("text")).alias("template"))
+                   .dropDuplicates(), "benchmark-items")
     windows = stored(_item_windows(items), "benchmark-windows")
     small = windows.count() <= BROADCAST_WINDOWS
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = (texts.select("id", _windows(template_of(_words(F.col("text")))).alias("windows"))
+    found = (texts.select("id", _windows(_template(F.col("text"))).alias("windows"))
              .select("id", F.posexplode("windows").alias("at", "window"))
              .join(F.broadcast(windows) if small else windows, "window"))
     places = stored(
@@ -88,13 +93,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     # Only documents with such places are read again for the words behind placeholders.
     words = (texts.join(places.select("id").distinct(), "id", "left_semi")
-             .select("id", _words(F.col("text")).alias("words")))
+             .select("id", _words(F.col("text")).alias("words"), _template(F.col("text")).alias("kinds")))
     pairs = F.filter(
         F.transform(F.col("item_words"), lambda word, at: F.struct(
             word.alias("old"), F.get(F.col("template"), at).alias("kind"),
+            F.get(F.col("kinds"), at + F.col("shift")).alias("new_kind"),
             F.get(F.col("words"), at + F.col("shift")).alias("new"))),
-        lambda pair: pair["kind"].startswith("#") & pair["new"].isNotNull()
-        & (template_of(F.array(pair["new"]))[0] == pair["kind"]))
+        lambda pair: (pair["kind"] < ":") & (pair["kind"] == pair["new_kind"]))
     slots = F.array_distinct(F.transform(pairs, lambda pair: F.struct(pair["old"], pair["new"])))
     values = F.array_distinct(F.transform(pairs, lambda pair: pair["old"]))
     return (places.join(words, "id").join(items, "item_id")
