@@ -53,14 +53,3 @@ def squash_ws(c: str | Column) -> Column:
 
 def null_safe_differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    The count runs on a ``limit(max_rows + 1)`` so it stops early on a large
-    side; beyond the bound the join is left to the planner and adaptive
-    execution (sort-merge, with skew splitting).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

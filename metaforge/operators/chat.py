@@ -7,7 +7,9 @@ conversation and turn) count once.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,31 +137,23 @@ def match_verified_queries(messages: DataFrame, model: SemanticModel = REVENUE_M
                     "verified_name", "verified_sql"))
 
 
-def answer_verified_questions(matches: DataFrame, answers: DataFrame,
-                              max_broadcast_rows: int = 100_000,
-                              salt_buckets: int = 64) -> DataFrame:
+def answer_verified_questions(matches: DataFrame, answers: DataFrame) -> DataFrame:
     """Every matched question with every row of its verified query's result.
 
     ``answers`` holds the results of the verified queries tagged with
-    ``verified_name``. One verified query may draw most questions, so the join
-    is salted: each answer row is replicated over ``salt_buckets`` salt values
-    and each question takes one by hash, which spreads a popular query over
-    that many tasks and keeps the join an equi-join. The replicated answers are
-    broadcast when the result has at most ``max_broadcast_rows`` rows.
+    ``verified_name``. Adaptive execution broadcasts small answers and splits the
+    questions of a popular query over several tasks otherwise.
     """
-    salt = F.pmod(F.xxhash64("conv_id", "turn", "item_pos"), F.lit(salt_buckets))
     hit = (matches.filter(F.col("verified_name").isNotNull())
-           .select("conv_id", "turn", "item_pos", "verified_name", salt.alias("_salt")))
-    small = answers.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    spread = answers.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>")))
-    spread = F.broadcast(spread) if small else spread
-    return hit.join(spread, ["verified_name", "_salt"]).drop("verified_name", "_salt")
+           .select("conv_id", "turn", "item_pos", "verified_name"))
+    return hit.join(answers, "verified_name").drop("verified_name")
 
 
 # Statements ----------------------------------------------------------------
 
-_QUERY_START = ("SELECT", "WITH", "VALUES", "TABLE", "FROM", "(")
+#: Functions that call arbitrary Java methods; a statement naming one is refused.
+_JAVA_CALLS = re.compile(r"\b(try_)?(reflect|java_method)\b", re.IGNORECASE)
+STATEMENTS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -170,36 +164,37 @@ class StatementResult:
     result_columns: int | None
 
 
-def query_text(statement: str) -> str | None:
+def query_text(spark: SparkSession, statement: str) -> str | None:
     """The statement as a read-only query text, or None when it is not one.
 
-    One trailing ';' and outer white space are removed. The text must start
-    like a query; it is then only ever run wrapped as ``SELECT * FROM (...)``,
-    which no command (DROP, INSERT, CREATE, ...) or second statement parses in.
+    One trailing ';' and outer white space are removed. Spark's parser must accept
+    the rest twice: as it stands, and as a subquery. A command (DROP, INSERT,
+    CREATE, ...) or a second statement is no subquery, and a text that closes the
+    subquery's bracket does not stand alone. Nothing runs here.
     """
-    s = statement.strip()
-    if s.endswith(";"):
-        s = s[:-1].strip()
-    head = s.lstrip("(").split(None, 1)
-    if not s or (not s.startswith("(") and (not head or head[0].upper() not in _QUERY_START)):
+    from pyspark.errors import ParseException
+
+    text = statement.strip()
+    if text.endswith(";"):
+        text = text[:-1].strip()
+    if not text or _JAVA_CALLS.search(text):
         return None
-    return s
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    try:
+        parser.parsePlan(text)
+        parser.parsePlan("SELECT * FROM (\n" + text + "\n)")
+    except ParseException:
+        return None
+    return text
 
 
-def run_statement(spark: SparkSession, statement: str) -> StatementResult:
+def run_statement(spark: SparkSession, statement: str | None) -> StatementResult:
     """Run one statement query-only and report its result size."""
-    from pyspark.errors import ParseException
-
-    text = query_text(statement)
+    text = None if statement is None else query_text(spark, statement)
     if text is None:
         return StatementResult(statement, "rejected", None, None)
     try:
-        df = spark.sql("SELECT * FROM (\n" + text + "\n)")
-    except ParseException:
-        return StatementResult(statement, "rejected", None, None)
-    except Exception:
-        return StatementResult(statement, "failed", None, None)
-    try:
+        df = spark.sql(text)
         return StatementResult(statement, "ok", df.count(), len(df.columns))
     except Exception:
         return StatementResult(statement, "failed", None, None)
@@ -210,31 +205,26 @@ RUN_SQL_SCHEMA = T.StructType([
     T.StructField("result_rows", T.LongType()), T.StructField("result_columns", T.IntegerType())])
 
 
-def run_sql(statements: DataFrame, views: dict[str, DataFrame], parallelism: int = 4
+def run_sql(statements: DataFrame, session: SparkSession, location: str, parallelism: int = 4
             ) -> DataFrame:
-    """Run each distinct statement against ``views`` (registered under their names).
+    """Run each distinct statement in ``session``, which holds the tables it may read.
 
-    Statements are compiled by Spark's driver, so the distinct statement texts
-    are brought there; each statement then runs as its own distributed query,
-    up to ``parallelism`` of them at a time.
+    Spark's driver compiles the statements, so their texts pass through it, a bounded
+    portion at a time; up to ``parallelism`` of them run together. The reports are
+    written to ``location``, a new folder, portion by portion.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     spark = statements.sparkSession
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    texts = sorted((r[0] for r in statements.select("value").distinct().collect()),
-                   key=lambda t: (t is not None, t or ""))
-
-    def one(t: str | None) -> StatementResult:
-        if t is None:
-            return StatementResult(None, "rejected", None, None)
-        return run_statement(spark, t)
-
+    texts = (r[0] for r in statements.select("value").distinct().toLocalIterator())
+    spark.createDataFrame([], RUN_SQL_SCHEMA).write.parquet(location)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(one, texts))
-    return spark.createDataFrame([(r.statement, r.status, r.result_rows, r.result_columns)
-                                  for r in results], RUN_SQL_SCHEMA)
+        while portion := list(islice(texts, STATEMENTS_AT_ONCE)):
+            results = pool.map(lambda text: run_statement(session, text), portion)
+            spark.createDataFrame(
+                [(r.statement, r.status, r.result_rows, r.result_columns) for r in results],
+                RUN_SQL_SCHEMA).coalesce(1).write.mode("append").parquet(location)
+    return spark.read.schema(RUN_SQL_SCHEMA).parquet(location)
 
 
 def chart_series(result: DataFrame) -> DataFrame:

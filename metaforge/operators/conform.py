@@ -15,9 +15,13 @@ _ENTRIES = "__entries"
 
 
 def _entries(record: Column) -> Column:
-    # A map parse keeps keys in document order, duplicates included; values are
-    # the JSON text of numbers and booleans, the text of strings, NULL for null.
-    return F.map_entries(F.from_json(record, "map<string,string>"))
+    # A map parse keeps keys in document order, repeated ones included; as text, a value
+    # is the JSON text of numbers and booleans, the text of strings, NULL for null.
+    return F.transform(
+        F.map_entries(F.from_json(record, "map<string,variant>")),
+        lambda e: F.struct(e["key"].alias("key"), F.when(
+            F.schema_of_variant(e["value"]) != "VOID", F.coalesce(
+                e["value"].try_cast("string"), F.to_json(e["value"]))).alias("value")))
 
 
 def _last_value(key_upper: str) -> Column:

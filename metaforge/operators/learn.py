@@ -7,7 +7,7 @@ set, and stage columns that lineage already maps to business attributes.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaforge.sources.tables import CatalogGraph
@@ -81,26 +81,20 @@ def mapping_scores(mapped: DataFrame) -> DataFrame:
     """
     keyed = mapped.select(column_name_key("stage_column").alias("name_key"), "attribute_id")
     counts = keyed.groupBy("name_key", "attribute_id").agg(F.count(F.lit(1)).alias("support"))
-    total = F.sum("support").over(Window.partitionBy("name_key"))
-    return counts.select("name_key", "attribute_id", "support",
-                         (F.col("support") / total).alias("confidence"))
+    totals = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("total"))
+    return counts.join(totals, "name_key").select(
+        "name_key", "attribute_id", "support", (F.col("support") / F.col("total")).alias("confidence"))
 
 
-def suggest_column_mappings(unmapped: DataFrame, mapped: DataFrame, attrs: DataFrame,
-                            k: int = 3) -> DataFrame:
-    """Up to k business attributes for each unmapped stage column, most supported first.
+def suggest_column_mappings(unmapped: DataFrame, mapped: DataFrame, attrs: DataFrame) -> DataFrame:
+    """All business attributes that columns named like an unmapped stage column are mapped to.
 
-    Candidates are cut to the k best per name key before they meet the
-    unmapped columns, so a very common name (ID, CODE) adds at most k rows per
-    column; the top-k window is limited before its shuffle.
+    ``support`` and ``confidence`` tell good candidates from poor ones; readers take
+    as many as they want to look at.
     """
-    scores = mapping_scores(mapped)
-    w = Window.partitionBy("name_key").orderBy(F.col("support").desc(), F.col("attribute_id"))
-    best = (scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k))
     labels = attrs.select("attribute_id", "attribute_label", "object_label")
     return (unmapped.withColumn("name_key", column_name_key("stage_column"))
-            .join(best, "name_key")
-            .join(labels, "attribute_id")
-            .select(F.col("stage_attribute_id"), "stage_schema", "stage_table", "stage_column",
-                    "rank", F.col("attribute_id").alias("suggested_attribute_id"),
+            .join(mapping_scores(mapped).join(labels, "attribute_id"), "name_key")
+            .select("stage_attribute_id", "stage_schema", "stage_table", "stage_column",
+                    F.col("attribute_id").alias("suggested_attribute_id"),
                     "attribute_label", "object_label", "support", "confidence"))

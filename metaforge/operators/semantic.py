@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metaforge.functions.columns import bounded_broadcast, trim_ws
+from metaforge.functions.columns import trim_ws
 
 _TYPES: dict[str, T.DataType] = {
     "date": T.DateType(), "varchar": T.StringType(), "string": T.StringType(),
@@ -69,8 +69,6 @@ class VerifiedQuery:
     name: str
     question: str
     sql: str
-    verified_at: int = 0
-    verified_by: str = ""
 
 
 @dataclass(frozen=True)
@@ -114,9 +112,7 @@ def load_semantic_model(text: str) -> SemanticModel:
             time_dimensions=tuple(_field(f) for f in t.get("time_dimensions", []) or []),
             dimensions=tuple(_field(f) for f in t.get("dimensions", []) or []),
             measures=tuple(_field(f) for f in t.get("measures", []) or [])))
-    verified = tuple(VerifiedQuery(v["name"], v["question"], str(v["sql"]).strip(),
-                                   int(v.get("verified_at", 0) or 0),
-                                   str(v.get("verified_by", "") or ""))
+    verified = tuple(VerifiedQuery(v["name"], v["question"], str(v["sql"]).strip())
                      for v in doc.get("verified_queries", []) or [])
     return SemanticModel(doc.get("name", ""), tuple(tables), verified)
 
@@ -132,17 +128,16 @@ REVENUE_MODEL = SemanticModel(
     tables=(LogicalTable(
         name="daily_nation_revenue",
         base_table="fact_nation_orders",
-        description="Daily total orders revenue per nation.",
+        description="What customers of each nation ordered, one row per order.",
         time_dimensions=(Field("orderdate", "orderdate", "date",
-                               "date, when the order happened"),),
-        dimensions=(Field("nation", "nation", "varchar", "the single nations",
-                          sample_values=("ARGENTINA", "BRAZIL", "CANADA", "GERMANY")),),
+                               "Day on which the order was placed"),),
+        dimensions=(Field("nation", "nation", "varchar", "Nation of the customer"),),
         measures=(Field("revenue", "revenue", "number",
-                        "total revenue for the given day and nation",
+                        "Value of the orders, credit notes taken off",
                         synonyms=("sales", "income"), default_aggregation="sum"),),
     ),),
     verified_queries=(VerifiedQuery("yearly revenue per nation", "yearly revenue per nation",
-                                    YEARLY_REVENUE_SQL, 1714752498, "ado"),),
+                                    YEARLY_REVENUE_SQL),),
 )
 REVENUE_TABLE = REVENUE_MODEL.table("daily_nation_revenue")
 
@@ -235,30 +230,31 @@ def profile_dimensions(view: DataFrame, table: LogicalTable = REVENUE_TABLE,
 
 # Fact analytics -------------------------------------------------------------
 
-def daily_nation_revenue(orders: DataFrame, customer: DataFrame, nation: DataFrame,
-                         max_broadcast_rows: int = 100_000) -> DataFrame:
+def daily_nation_revenue(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
     """Order revenue per order day and customer nation, each price rounded to cents first.
 
-    The nation side is a reference table; it is broadcast when it is within
-    ``max_broadcast_rows`` (checked), and orders and customers meet in a
-    shuffle join on the customer key.
+    Orders and customers meet in a shuffle join on the customer key.
     """
     o = orders.select(F.col("o_custkey").alias("c_custkey"),
                       F.to_date("o_orderdate").alias("orderdate"),
                       F.round(F.col("o_totalprice"), 2).cast("decimal(18,2)").alias("price"))
     c = customer.select("c_custkey", F.col("c_nationkey").alias("n_nationkey"))
-    n = bounded_broadcast(nation.select("n_nationkey", F.col("n_name").alias("nation")),
-                          max_broadcast_rows)
+    n = nation.select("n_nationkey", F.col("n_name").alias("nation"))
     return (o.join(c, "c_custkey").join(n, "n_nationkey")
             .groupBy("orderdate", "nation")
             .agg(F.sum("price").cast("decimal(28,2)").alias("revenue")))
 
 
-def yearly_revenue_per_nation(fact: DataFrame) -> DataFrame:
-    """Revenue by calendar year and nation as stored, sorted by both (NULL nation first)."""
+def yearly_revenue(fact: DataFrame) -> DataFrame:
+    """Revenue by calendar year and nation as stored."""
     return (fact.groupBy(F.year("orderdate").cast("int").alias("year"), "nation")
-            .agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
-            .orderBy(F.col("year").asc_nulls_first(), F.col("nation").asc_nulls_first()))
+            .agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
+
+
+def yearly_revenue_per_nation(fact: DataFrame) -> DataFrame:
+    """``yearly_revenue`` sorted by year and nation (NULL nation first)."""
+    return yearly_revenue(fact).orderBy(F.col("year").asc_nulls_first(),
+                                        F.col("nation").asc_nulls_first())
 
 
 def revenue_rollup(fact: DataFrame) -> DataFrame:

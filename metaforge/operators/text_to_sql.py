@@ -1,139 +1,166 @@
 """Translate analyst questions into SQL over the semantic model's base table.
 
-The translation is rule-based and runs as column expressions: the measure is
-found by its name or a synonym declared in the model, the time grain and the
-ranking by keywords, the year by a four-digit number, and the nation by an
-equi-join of the question's word n-grams with the nations present in the fact.
-A question naming no measure of the model gets no statement.
+The translation is rule-based and runs as column expressions. Each rule takes the part
+of the question that it understands: the nations, by an equi-join of the question's
+word sequences with the nations of the fact; years, ranges of years and rankings by
+patterns; the measure by its name or a synonym declared in the model. A question of
+which anything but filler words is left, or that names no measure, gets no statement,
+as a statement for half of a question would answer another one.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaforge.functions.columns import squash_ws
 from metaforge.operators.semantic import REVENUE_TABLE, LogicalTable
 
-_MAX_NGRAM = 3
+_YEAR = r"((?:19|20)\d\d)"
+_RANGE = rf"\b(?:between {_YEAR} and|(?:from )?{_YEAR} (?:to|until|till)) {_YEAR}\b"
+_SINCE = rf"\b(?:since|from) {_YEAR}\b"
+_BEFORE = rf"\bbefore {_YEAR}\b"
+_TOP = r"\btop (\d{1,4}) nations?\b"
+_GRAINS = {"day": "daily|days?", "month": "monthly|months?", "quarter": "quarterly|quarters?",
+           "year": "yearly|annual|annually|years?"}
+_AVERAGE = r"\b(?:average|mean|avg)\b"
+_FILLERS = ("a all and as by did each every for from give had have how i in is list made make me much "
+            "nation of our overall per please show sum tell the to total us was we were what").split()
 
 
-def _vocabulary(table: LogicalTable) -> list[tuple[str, str]]:
-    """(word, measure name) pairs: each measure's name and synonyms, lower case."""
-    pairs = []
-    for m in table.measures:
-        for w in (m.name,) + m.synonyms:
-            pairs.append((w.lower(), m.name))
-    return pairs
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.upper(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _sql_string(c: Column) -> Column:
-    return F.concat(F.lit("'"), F.replace(c, F.lit("'"), F.lit("''")), F.lit("'"))
+def _named_nations(questions: DataFrame, nations: DataFrame) -> DataFrame:
+    """For each question its nations, the longest ones first.
 
-
-def _words(q: Column) -> Column:
-    return F.filter(F.split(F.upper(q), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-
-
-def _ngrams(words: Column) -> Column:
-    """Word n-grams of a word array column.
-
-    ``words`` must be a column reference: an expression inside the lambda
-    would be evaluated again for every gram.
+    Every sequence of words is looked up that is as long as some nation's name.
     """
-
-    def gram_of(n: int):
-        return lambda i: F.array_join(F.slice(words, i, n), " ")
-
-    grams = []
-    for n in range(1, _MAX_NGRAM + 1):
-        starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - n + 1)) \
-                  .otherwise(F.array().cast("array<int>"))
-        grams.append(F.transform(starts, gram_of(n)))
-    return F.filter(F.array_distinct(F.flatten(F.array(*grams))), lambda g: g != "")
+    names = (nations.select(F.upper(F.trim("nation")).alias("nation"))
+             .filter("nation is not null and nation != ''").distinct()
+             .withColumn("gram", F.array_join(_words(F.col("nation")), " ")))
+    lengths = sorted(r[0] for r in names.select(
+        F.size(F.split("gram", " "))).distinct().collect()) or [1]
+    words = questions.select("conv_id", "turn", "item_pos", _words(F.col("value")).alias("words"))
+    starts = words.select("*", F.explode(F.lit(lengths)).alias("length")).select(
+        "*", F.explode(F.when(F.size("words") >= F.col("length"), F.sequence(
+            F.lit(1), F.size("words") - F.col("length") + 1))).alias("at"))
+    grams = starts.select("conv_id", "turn", "item_pos", F.array_join(
+        F.slice("words", F.col("at"), F.col("length")), " ").alias("gram")).distinct()
+    return (grams.join(names, "gram").groupBy("conv_id", "turn", "item_pos").agg(F.sort_array(
+        F.collect_list(F.struct(F.length("gram").alias("size"), "gram", "nation")), False)
+        .alias("hits")))
+
+
+def _without_nations(text: Column, hits: Column) -> Column:
+    """Take the longest names out first; what a longer one covers is not there any more."""
+    start = F.struct(text.alias("text"), F.array().cast("array<string>").alias("found"))
+
+    def take(state: Column, hit: Column) -> Column:
+        gram = F.concat(F.lit(" "), F.lower(hit["gram"]), F.lit(" "))
+        there = F.contains(state["text"], gram)
+        return F.struct(
+            F.when(there, F.replace(state["text"], gram, F.lit("  "))).otherwise(state["text"])
+            .alias("text"),
+            F.when(there, F.array_append(state["found"], hit["nation"])).otherwise(state["found"])
+            .alias("found"))
+
+    return F.aggregate(F.coalesce(hits, F.array().cast("array<struct<size:int,gram:string,nation:string>>")),
+                       start, take)
+
+
+def _quoted(value: Column) -> Column:
+    return F.concat(F.lit("'"), F.replace(value, F.lit("'"), F.lit("''")), F.lit("'"))
 
 
 def translate_questions(questions: DataFrame, nation_values: DataFrame,
                         table: LogicalTable = REVENUE_TABLE) -> DataFrame:
-    """SQL for each question row (``conv_id, turn, item_pos, value``).
+    """``measure``, ``grain`` and ``sql`` for each question (``conv_id, turn, item_pos, value``).
 
-    ``nation_values`` is the nation column of the base table; its distinct
-    upper-cased, trimmed values are the names a question can filter on.
+    ``nation_values`` is the nation column of the base table; its distinct upper-cased,
+    trimmed values are the names a question can filter on.
     """
-    vocab = _vocabulary(table)
-    measure_re = r"\b(" + "|".join(re.escape(w) for w, _ in vocab) + r")\b"
-    q = F.lower(squash_ws("value"))
-    base = questions.select("conv_id", "turn", "item_pos", F.col("value").alias("question"),
-                            q.alias("q"))
-    word = F.regexp_extract("q", measure_re, 1)
-    measure = F.lit(None).cast("string")
-    for w, name in vocab:
-        measure = F.when(word == w, F.lit(name)).otherwise(measure)
-    year = F.regexp_extract("q", r"\b((?:19|20)\d{2})\b", 1)
-    top = F.regexp_extract("q", r"\btop\s+(\d+)\b", 1)
-    since = F.col("q").rlike(r"\b(since|from)\b")
-    grain = (F.when(F.col("q").rlike(r"\b(month|monthly|months)\b"), "month")
-             .when(F.col("q").rlike(r"\b(daily|day|days)\b"), "day")
-             .when(F.col("q").rlike(r"\b(year|yearly|years|annual)\b") | since, "year"))
-    per_nation = F.col("q").rlike(r"\b(per|by|each)\s+nation\b|\bnations\b")
-    parsed = base.select(
-        "conv_id", "turn", "item_pos", "question", "q", measure.alias("measure"),
-        F.when(year != "", year.cast("int")).alias("year"),
-        F.when(top != "", top.cast("int")).alias("top_n"),
-        since.alias("since"), grain.alias("grain"), per_nation.alias("per_nation"))
-
-    # Nation filter: the longest question n-gram that is a nation of the fact.
-    names = (nation_values.select(F.upper(F.trim("nation")).alias("gram"))
-             .filter(F.col("gram").isNotNull() & (F.col("gram") != "")).distinct())
-    grams = (parsed.select("conv_id", "turn", "item_pos", _words(F.col("q")).alias("words"))
-             .select("conv_id", "turn", "item_pos",
-                     F.explode(_ngrams(F.col("words"))).alias("gram")))
-    hits = grams.join(names, "gram")
-    w = Window.partitionBy("conv_id", "turn", "item_pos").orderBy(
-        F.length("gram").desc(), F.col("gram"))
-    best = (hits.select("conv_id", "turn", "item_pos", "gram",
-                        F.row_number().over(w).alias("rn"))
-            .filter(F.col("rn") == 1).select("conv_id", "turn", "item_pos",
-                                             F.col("gram").alias("nation_filter")))
-    p = parsed.join(best, ["conv_id", "turn", "item_pos"], "left")
-    return p.select("conv_id", "turn", "item_pos", "question", "measure", "grain", "year",
-                    "nation_filter", _statement(table).alias("sql"))
-
-
-def _statement(table: LogicalTable) -> Column:
-    m = F.col("measure")
-    agg = F.concat(F.lit("SUM("), m, F.lit(") AS "), m)
-    grain_expr = (F.when(F.col("grain") == "year", F.lit("year(orderdate) AS year"))
-                  .when(F.col("grain") == "month",
-                        F.lit("CAST(date_trunc('month', orderdate) AS DATE) AS month"))
-                  .when(F.col("grain") == "day", F.lit("orderdate AS day")))
-    by_nation = F.col("per_nation") & F.col("nation_filter").isNull()
-    keys = F.filter(F.array(grain_expr, F.when(by_nation, F.lit("nation"))),
-                    lambda x: x.isNotNull())
-    nation_cond = F.when(F.col("nation_filter").isNotNull(),
-                         F.concat(F.lit("upper(trim(nation)) = "),
-                                  _sql_string(F.col("nation_filter"))))
-    year_cond = F.when(F.col("year").isNotNull(),
-                       F.concat(F.lit("year(orderdate) "),
-                                F.when(F.col("since"), F.lit(">= ")).otherwise(F.lit("= ")),
-                                F.col("year").cast("string")))
-    conds = F.filter(F.array(nation_cond, year_cond), lambda x: x.isNotNull())
-    where = F.when(F.size(conds) > 0, F.concat(F.lit(" WHERE "), F.array_join(conds, " AND "))
+    measures = {word.lower(): m for m in table.measures for word in (m.name, *m.synonyms)}
+    measure_re = r"\b(" + "|".join(map(re.escape, sorted(measures, key=len, reverse=True))) + r")\b"
+    day, nation = table.time_dimensions[0].expr, table.dimensions[0].expr
+
+    plain = F.regexp_replace(F.lower(squash_ws("value")), r"(\d) ?[-–—] ?(\d)", "$1 to $2")
+    plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    p = (questions.join(_named_nations(questions, nation_values), ["conv_id", "turn", "item_pos"], "left")
+         .select("conv_id", "turn", "item_pos", F.col("value").alias("question"),
+                 _without_nations(plain, F.col("hits")).alias("state"))
+         .select("conv_id", "turn", "item_pos", "question", F.col("state.text").alias("rest"),
+                 F.col("state.found").alias("nations")))
+
+    def took(df: DataFrame, pattern: str, **found: Column) -> DataFrame:
+        return df.withColumns(found).withColumn("rest", F.regexp_replace("rest", pattern, " "))
+
+    def number(pattern: str, group: int) -> Column:
+        return F.nullif(F.regexp_extract("rest", pattern, group), F.lit(""))
+
+    p = took(p, _RANGE, low=F.coalesce(number(_RANGE, 1), number(_RANGE, 2)), high=number(_RANGE, 3))
+    p = took(p, _SINCE, since=number(_SINCE, 1))
+    p = took(p, _BEFORE, before=number(_BEFORE, 1))
+    p = took(p, _TOP, top=number(_TOP, 1))
+    p = took(p, rf"\b{_YEAR}\b", years=F.regexp_extract_all("rest", F.lit(rf"\b{_YEAR}\b"), F.lit(1)))
+    p = took(p, _AVERAGE, average=F.col("rest").rlike(_AVERAGE))
+    p = took(p, measure_re, word=number(measure_re, 1))
+    grains = F.filter(F.array(*(F.when(F.col("rest").rlike(rf"\b({words})\b"), F.lit(grain))
+                                for grain, words in _GRAINS.items())), lambda g: g.isNotNull())
+    p = took(p, rf"\b({'|'.join(_GRAINS.values())})\b", grains=grains)
+    p = took(p, r"\bnations\b", by_nation=F.col("rest").rlike(r"\b(per|by|each|every) nation\b|\bnations\b")
+             | (F.size("nations") > 1))
+    left = F.filter(F.split("rest", " "), lambda w: (w != "") & ~w.isin(_FILLERS))
+    rules = F.size(F.filter(F.array("low", "since", "before"), lambda x: x.isNotNull())) + F.when(
+        F.size("years") > 0, 1).otherwise(0)
+    clear = ((F.size(left) == 0) & F.col("word").isNotNull() & (F.size("grains") <= 1) & (rules <= 1)
+             & (F.col("top").isNull() | (F.size("nations") == 0)
+                & F.coalesce(F.get("grains", F.lit(0)) == "year", F.lit(True))))
+
+    names = F.create_map(*(F.lit(x) for word, m in measures.items() for x in (word, m.name)))
+    usual = F.create_map(*(F.lit(x) for word, m in measures.items()
+                           for x in (word, (m.default_aggregation or "sum").upper())))
+    p = p.withColumns({
+        "measure": names[F.col("word")], "grain": F.get("grains", F.lit(0)),
+        "value": F.concat(F.when(F.col("average"), F.lit("AVG")).otherwise(usual[F.col("word")]),
+                          F.lit("("), names[F.col("word")], F.lit(")"))})
+    return p.select("conv_id", "turn", "item_pos", "question", "measure", "grain", F.when(
+        clear, _statement(table.base_table, day, nation)).alias("sql"))
+
+
+def _statement(base_table: str, day: str, nation: str) -> Column:
+    year = f"year({day})"
+    conditions = F.filter(F.array(
+        F.when(F.size("nations") > 0, F.concat(F.lit(f"upper(trim({nation})) IN ("), F.array_join(
+            F.transform("nations", _quoted), ", "), F.lit(")"))),
+        F.concat(F.lit(f"{year} BETWEEN "), "low", F.lit(" AND "), "high"),
+        F.concat(F.lit(f"{year} >= "), "since"), F.concat(F.lit(f"{year} < "), "before"),
+        F.when(F.size("years") > 0, F.concat(F.lit(f"{year} IN ("), F.array_join("years", ", "),
+                                             F.lit(")")))), lambda c: c.isNotNull())
+    where = F.when(F.size(conditions) > 0, F.concat(F.lit(" WHERE "), F.array_join(conditions, " AND "))
                    ).otherwise(F.lit(""))
-    src = F.lit(f" FROM {table.base_table}")
-    n_keys = F.size(keys)
-    ordinals = F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(n_keys, F.lit(1))),
-                                        lambda i: i.cast("string")), ", ")
+    grain = (F.when(F.col("grain") == "year", F.lit(f"{year} AS year"))
+             .when(F.col("grain") == "day", F.lit(f"{day} AS day"))
+             .when(F.col("grain").isNotNull(), F.concat(
+                 F.lit("CAST(date_trunc('"), "grain", F.lit(f"', {day}) AS DATE) AS "), "grain")))
+    keys = F.filter(F.array(grain, F.when(F.col("by_nation"), F.lit(f"upper(trim({nation})) AS nation"))),
+                    lambda key: key.isNotNull())
+    places = F.when(F.size(keys) == 2, "1, 2").when(F.size(keys) == 1, "1")
+    value = F.concat("value", F.lit(" AS "), "measure")
     grouped = F.concat(
-        F.lit("SELECT "), F.array_join(F.concat(keys, F.array(agg)), ", "), src, where,
-        F.when(n_keys > 0, F.concat(F.lit(" GROUP BY "), ordinals, F.lit(" ORDER BY "),
-                                    ordinals)).otherwise(F.lit("")))
+        F.lit("SELECT "), F.array_join(F.array_append(keys, value), ", "), F.lit(f" FROM {base_table}"),
+        where, F.coalesce(F.concat(F.lit(" GROUP BY "), places, F.lit(" ORDER BY "), places), F.lit("")))
+    # A ranking per year numbers the nations of each year by themselves.
+    per_year = F.col("grain").isNotNull()
     ranked = F.concat(
-        F.lit("SELECT nation, "), agg, src, where,
-        F.lit(" GROUP BY nation ORDER BY "), m, F.lit(" DESC, nation LIMIT "),
-        F.col("top_n").cast("string"))
-    return (F.when(m.isNull(), F.lit(None).cast("string"))
-            .when(F.col("top_n").isNotNull(), ranked)
-            .otherwise(grouped))
+        F.lit("SELECT * EXCEPT (place) FROM (SELECT "), F.when(per_year, f"{year} AS year, ").otherwise(""),
+        F.lit(f"upper(trim({nation})) AS nation, "), value, F.lit(", row_number() OVER ("),
+        F.when(per_year, f"PARTITION BY {year} ").otherwise(""), F.lit("ORDER BY "), "value",
+        F.lit(f" DESC, upper(trim({nation}))) AS place FROM {base_table}"), where,
+        F.when(per_year, f" GROUP BY {year}, ").otherwise(" GROUP BY "),
+        F.lit(f"upper(trim({nation}))) WHERE place <= "), "top", F.lit(" ORDER BY "),
+        F.when(per_year, "year, ").otherwise(""), F.lit("place"))
+    return F.when(F.col("top").isNotNull(), ranked).otherwise(grouped)

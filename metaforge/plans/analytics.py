@@ -58,17 +58,17 @@ def profile_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_nations_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nations with the highest revenue in each year."""
-    return S.top_nations_by_revenue(S.yearly_revenue_per_nation(fact(spark, base_dir)))
+    return S.top_nations_by_revenue(S.yearly_revenue(fact(spark, base_dir)))
 
 
 def revenue_year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue growth of each nation against its previous year."""
-    return S.revenue_year_over_year(S.yearly_revenue_per_nation(fact(spark, base_dir)))
+    return S.revenue_year_over_year(S.yearly_revenue(fact(spark, base_dir)))
 
 
 def revenue_share_per_nation_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each nation's share of its year's revenue."""
-    return S.revenue_share_per_nation_year(S.yearly_revenue_per_nation(fact(spark, base_dir)))
+    return S.revenue_share_per_nation_year(S.yearly_revenue(fact(spark, base_dir)))
 
 
 def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metaforge.operators import chat as C
 from metaforge.operators import semantic as S
 from metaforge.operators.text_to_sql import translate_questions
+from metaforge.session import work_location
 from metaforge.sources.tables import Tables
 
 
@@ -43,11 +44,10 @@ def match_verified_queries(spark: SparkSession, base_dir: str) -> DataFrame:
 def verified_answers(spark: SparkSession, fact: DataFrame,
                      model: S.SemanticModel = S.REVENUE_MODEL) -> DataFrame:
     """The result of every verified query of ``model`` over ``fact``, tagged with its name."""
-    fact.createOrReplaceTempView(model.tables[0].base_table)
     out = None
     for v in model.verified_queries:
-        text = C.query_text(v.sql)
-        res = spark.sql("SELECT * FROM (\n" + text + "\n)").select(
+        text = C.query_text(spark, v.sql)
+        res = spark.sql(text.replace(model.tables[0].base_table, "{fact}"), fact=fact).select(
             F.lit(v.name).alias("verified_name"), "*")
         out = res if out is None else out.unionByName(res)
     return out
@@ -64,7 +64,10 @@ def run_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every distinct analyst SQL statement query-only and report its result size."""
     t = Tables(spark, base_dir)
     stmts = C.message_items(t.chat_messages).filter(F.col("kind") == "sql")
-    return C.run_sql(stmts, {"fact_nation_orders": t.fact_nation_orders})
+    # A session of its own keeps the caller's views out of reach, and as they are.
+    session = spark.newSession()
+    Tables(session, base_dir).fact_nation_orders.createOrReplaceTempView("fact_nation_orders")
+    return C.run_sql(stmts, session, work_location(spark, "run_sql"))
 
 
 def chart_series(spark: SparkSession, base_dir: str) -> DataFrame:

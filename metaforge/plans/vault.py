@@ -192,8 +192,7 @@ def sync_vault_config(spark: SparkSession, base_dir: str) -> DataFrame:
 def overwrite_config_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """HUB_LOAD first holds the exported records, then the derived hub loads overwrite it."""
     path = work_location(spark, "overwrite_config_table") + "/HUB_LOAD"
-    previous = _conform(exported_records(spark, base_dir, "HUB_LOAD"), HUB_LOAD_COLUMNS,
-                        keep=("batch_id", "record_pos"))
+    previous = _conform(exported_records(spark, base_dir, "HUB_LOAD"), HUB_LOAD_COLUMNS)
     overwrite_table(previous, path)
     overwrite_table(derivation(spark, base_dir).hubs().select(HUB_LOAD_COLUMNS), path)
     return read_back(spark, path, all_string_schema(HUB_LOAD_COLUMNS))

@@ -1,60 +1,63 @@
 """Split JSON array exports into one row per element, quarantining bad bodies.
 
-Objects keep their raw text, so duplicate keys and key order survive for the
-record conformance step. Scalar elements get their exact JSON text from the
-strict variant parse when it is available.
+The variant parse tells each element's type and keeps exact numbers, but sorts keys. An
+object with keys that repeat, or differ in case only, keeps its text, as their order counts
+in the conformance step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-_ARR = "__elements"
-_VAR = "__variant"
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+_TEXTS = "__texts"
+_VALUES = "__values"
+_EXACT = "__exact"
 
 # Standard JSON only: Spark's parser otherwise also accepts single-quoted
 # strings and NaN/Infinity.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SENTINEL = "end-of-body-7f3a"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def _repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Variant parses that are added to a frame in here accept repeated keys."""
+    before = spark.conf.get(_REPEATED_KEYS)
+    spark.conf.set(_REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_REPEATED_KEYS, before)
+
+
+def _elements(body: Column) -> Column:
+    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
 
 
 def _parsed(df: DataFrame, body: str) -> DataFrame:
     b = F.col(body)
-    lenient = F.from_json(b, "array<string>", _STRICT)
+    texts = F.from_json(b, "array<string>", _STRICT)
     # The parser stops after the first complete value and ignores what follows.
-    # Wrapped as [body, sentinel], a single valid value parses to exactly two
-    # elements ending in the sentinel; a second value or trailing text either
-    # breaks the wrapper or closes it early.
-    wrapped = F.from_json(F.concat(F.lit("["), b, F.lit(', "' + _SENTINEL + '"]')),
+    # Wrapped as [body, ending], a single valid value parses to exactly two
+    # elements; a second value or trailing text either breaks the wrapper or closes
+    # it early. The ending is the body's own hash, which no body can contain.
+    ending = F.xxhash64(b).cast("string")
+    wrapped = F.from_json(F.concat(F.lit("["), b, F.lit(', "'), ending, F.lit('"]')),
                           "array<string>", _STRICT)
-    one_value = F.coalesce((F.size(wrapped) == 2) &
-                           (F.element_at(wrapped, 2) == F.lit(_SENTINEL)), F.lit(False))
-    is_array = one_value & lenient.isNotNull()
-    # The variant parse gives exact text for scalar elements; it rejects
-    # duplicate keys, and such bodies fall back to the raw element text.
-    strict = F.try_parse_json(b)
-    strict_is_array = is_array & F.coalesce(
-        F.schema_of_variant(strict).startswith("ARRAY"), F.lit(False))
+    one_value = F.coalesce((F.size(wrapped) == 2) & (F.element_at(wrapped, 2) == ending),
+                           F.lit(False))
+    is_array = one_value & texts.isNotNull()
     reason = (F.when(b.isNull(), F.lit("null body"))
               .when(~one_value, F.lit("invalid JSON"))
               .when(~is_array, F.lit("not an array")))
-    return df.withColumn(_ARR, F.when(is_array, lenient)) \
-             .withColumn(_VAR, F.when(strict_is_array,
-                                      F.try_variant_get(strict, "$", "array<variant>"))) \
-             .withColumn("quarantine_reason", reason)
-
-
-def _element_json(raw: Column, var: Column) -> Column:
-    """JSON text of one element: raw text for objects and arrays, exact text otherwise."""
-    starts = F.substring(F.ltrim(raw), 1, 1)
-    scalar_guess = F.when(F.try_parse_json(raw).isNotNull(), raw) \
-                    .otherwise(F.regexp_extract(F.to_json(F.array(raw)), r"^\[(.*)\]$", 1))
-    return (F.when(raw.isNull(), F.lit("null"))
-            .when(starts.isin("{", "["), raw)
-            .when(var.isNotNull(), F.to_json(var))
-            .otherwise(scalar_guess))
+    df = df.withColumns({_TEXTS: F.when(is_array, texts), _EXACT: _elements(b),
+                         "quarantine_reason": reason})
+    with _repeated_keys_allowed(df.sparkSession):
+        return df.withColumn(_VALUES, _elements(b))
 
 
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
@@ -73,14 +76,18 @@ def records_of(parsed: DataFrame, keep: tuple[str, ...] = ("batch_id", "target_t
     Columns: ``keep`` columns, ``record_pos`` (1-based), ``record`` (the element
     as JSON text) and ``is_object``.
     """
-    exploded = parsed.select(*keep, _VAR, F.posexplode(F.col(_ARR)).alias("__pos", "__raw"))
-    var = F.element_at(F.col(_VAR), F.col("__pos") + 1)
-    raw = F.col("__raw")
+    exploded = parsed.select(*keep, _VALUES, _EXACT, F.posexplode(_TEXTS).alias("__at", "__text"))
+    value, exact = F.get(_VALUES, F.col("__at")), F.get(_EXACT, F.col("__at"))
+    kind = F.schema_of_variant(value)
+    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    keys = F.transform(F.json_object_keys("__text"), F.upper)
+    plain = F.coalesce(F.size(F.array_distinct(keys)) == F.size(keys), F.lit(True))
     return exploded.select(
         *keep,
-        (F.col("__pos") + 1).cast("int").alias("record_pos"),
-        _element_json(raw, var).alias("record"),
-        F.coalesce(F.substring(F.ltrim(raw), 1, 1) == "{", F.lit(False)).alias("is_object"),
+        (F.col("__at") + 1).cast("int").alias("record_pos"),
+        F.when(nested, F.coalesce(F.when(plain, F.to_json(exact)), "__text"))
+        .otherwise(F.coalesce(F.to_json(value), F.lit("null"))).alias("record"),
+        F.coalesce(kind.startswith("OBJECT"), F.lit(False)).alias("is_object"),
     )
 
 

@@ -12,6 +12,7 @@ from metaforge.operators.semantic import latest_load_order
 from metaforge.plans.publish import source_system_assets
 from metaforge.schemas import ASSET_COLUMNS, INPUT_SCHEMAS
 from metaforge.session import work_location
+from metaforge.sources.sinks import write_and_read_back
 from metaforge.sources.tables import Tables
 from metaforge.streaming.versioned import VersionedTable
 
@@ -82,16 +83,31 @@ def _latest_per_order(df: DataFrame) -> DataFrame:
 
 
 def upsert_fact_loads(fact_stream: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Merge each micro-batch into the target keyed by order_key; the latest load wins."""
-    spark = fact_stream.sparkSession
-    table = VersionedTable(spark, target, FACT_SCHEMA)
+    """Merge micro-batches into a table with one row per order; the latest load wins.
+
+    A batch writes only its own latest loads, to a folder that a replay of the batch
+    writes again. Reading takes the latest of these. ``compact_fact_loads`` merges
+    what has gathered, whenever reading becomes slow.
+    """
+    columns = [f.name for f in FACT_SCHEMA.fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.current(before=batch_id)
-        table.commit(_latest_per_order(prev.unionByName(_latest_per_order(batch))), batch_id)
+        _latest_per_order(batch).select(columns).write.mode("overwrite").parquet(
+            f"{target}/batch={batch_id}")
 
     _run(fact_stream.writeStream.foreachBatch(merge), checkpoint)
-    return table.current()
+    return current_fact_loads(fact_stream.sparkSession, target)
+
+
+def current_fact_loads(spark: SparkSession, target: str) -> DataFrame:
+    """The latest load of each order in a table of ``upsert_fact_loads``."""
+    return _latest_per_order(spark.read.schema(FACT_SCHEMA).parquet(target))
+
+
+def compact_fact_loads(spark: SparkSession, target: str, compacted: str) -> DataFrame:
+    """Write the present latest loads to ``compacted``, a new folder of the same layout."""
+    current_fact_loads(spark, target).write.parquet(f"{compacted}/batch=-1")
+    return current_fact_loads(spark, compacted)
 
 
 def stream_fact_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,4 +176,5 @@ def stream_stage_column_publish(spark: SparkSession, base_dir: str) -> DataFrame
     out = work_location(spark, "stream_stage_column_publish")
     t = Tables(spark, base_dir)
     cols = read_stream(spark, stream_source(base_dir, "info_columns"), "info_columns")
-    return publish_column_stream(t, cols, f"{out}/incoming", f"{out}/checkpoint")
+    merged = publish_column_stream(t, cols, f"{out}/incoming", f"{out}/checkpoint")
+    return write_and_read_back(merged, f"{out}/catalog")

@@ -77,27 +77,63 @@ def test_run_sql_reports_every_distinct_statement(spark, sf001):
             assert r["status"] == "ok"
 
 
-def test_translated_questions_run_and_answer(spark, sf001):
+def test_translated_questions_run(spark, sf001, scratch):
     out = P.natural_language_to_sql(spark, sf001)
     stmts = out.filter(F.col("sql").isNotNull()).select(F.col("sql").alias("value"))
     fact = spark.read.parquet(os.path.join(sf001, "fact_nation_orders.parquet"))
-    results = C.run_sql(stmts, {"fact_nation_orders": fact}).collect()
+    fact.createOrReplaceTempView("fact_nation_orders")
+    results = C.run_sql(stmts, spark, os.path.join(scratch, "reports")).collect()
     assert results and all(r["status"] == "ok" for r in results)
-    # Questions made up for the test, answered by hand-written queries.
-    qs = spark.createDataFrame([(1, 1, 1, "What was the revenue for Meridor in 2022?"),
-                                (1, 2, 1, "yearly revenue per nation"),
-                                (1, 3, 1, "top 3 nations by sales in 2021"),
-                                (1, 4, 1, "how are you")],
-                               "conv_id long, turn long, item_pos int, value string")
-    t = {r["turn"]: r["sql"] for r in translate_questions(qs, fact.select("nation")).collect()}
-    assert t[4] is None
-    one = spark.sql(t[1]).collect()
-    want = fact.filter((F.upper(F.trim("nation")) == "MERIDOR") &
-                       (F.year("orderdate") == 2022)).agg(F.sum("revenue")).first()[0]
-    assert len(one) == 1 and one[0][0] == want
-    yearly = spark.sql(t[2]).count()
-    assert yearly == fact.select(F.year("orderdate"), "nation").distinct().count()
-    assert spark.sql(t[3]).count() == 3
+
+
+def test_translations_answer_the_question(spark, sf001):
+    """Questions made up for the test, next to statements written by hand."""
+    fact = spark.read.parquet(os.path.join(sf001, "fact_nation_orders.parquet"))
+    fact.createOrReplaceTempView("fact_nation_orders")
+    named = "upper(trim(nation))"
+    cases = {
+        "What was the revenue for Meridor in 2022?":
+            f"SUM(revenue) FROM fact_nation_orders WHERE {named} = 'MERIDOR' AND year(orderdate) = 2022",
+        "sales by quarter for Meridor, Fenwick Isles":
+            f"date_trunc('quarter', orderdate)::date, {named}, SUM(revenue) FROM fact_nation_orders "
+            f"WHERE {named} IN ('MERIDOR', 'FENWICK ISLES') GROUP BY 1, 2",
+        "average revenue per year between 2019 and 2021":
+            "year(orderdate), AVG(revenue) FROM fact_nation_orders "
+            "WHERE year(orderdate) >= 2019 AND year(orderdate) <= 2021 GROUP BY 1",
+        "income 2019-2021": "SUM(revenue) FROM fact_nation_orders "
+                            "WHERE year(orderdate) IN (2019, 2020, 2021)",
+        "Revenue since 2023": "SUM(revenue) FROM fact_nation_orders WHERE year(orderdate) > 2022",
+        "top 2 nations by sales in 2021":
+            f"{named}, SUM(revenue) r FROM fact_nation_orders WHERE year(orderdate) = 2021 "
+            "GROUP BY 1 ORDER BY r DESC LIMIT 2",
+        "top 1 nations by revenue per year":
+            f"year(orderdate) y, max_by({named}, r), max(r) FROM (SELECT orderdate, nation, SUM(revenue) "
+            f"OVER (PARTITION BY year(orderdate), {named}) r FROM fact_nation_orders) GROUP BY 1",
+        "yearly revenue per nation": f"year(orderdate), {named}, SUM(revenue) "
+                                     "FROM fact_nation_orders GROUP BY 1, 2",
+        "how are you": None, "revenue for Atlantis": None, "revenue without Meridor": None,
+        "umsatz pro jahr": None, "revenue by month and year": None, "top 3 nations": None,
+    }
+    questions = spark.createDataFrame([(1, i, 1, q) for i, q in enumerate(cases)],
+                                      "conv_id long, turn long, item_pos int, value string")
+    sql = {r["question"]: r["sql"] for r in translate_questions(
+        questions, fact.select("nation")).collect()}
+    for question, want in cases.items():
+        if want is None:
+            assert sql[question] is None, question
+        else:
+            def rows(statement):
+                return sorted(map(str, map(tuple, spark.sql(statement).collect())))
+            assert rows(sql[question]) == rows("SELECT " + want), question
+
+
+def test_only_single_queries_are_accepted(spark):
+    accepted = ["-- c\nSELECT 1", "/* c */ SELECT 1", "SELECT* FROM range(3)", "(select(1))", "VALUES (1);"]
+    refused = ["SELECT 1 AS a) x, (SELECT 2 AS b", "DROP TABLE t", "SELECT 1; SELECT 2", "",
+               "FROM range(1) INSERT INTO t SELECT *", "SET a = 1", "CACHE TABLE t",
+               "SELECT reflect('java.lang.System', 'getProperty', 'a')", "SELECT `try_reflect`('a', 'b')"]
+    assert [C.query_text(spark, s) is not None for s in accepted + refused] == \
+        [True] * len(accepted) + [False] * len(refused)
 
 
 def test_verified_matching_is_exact_after_trim_and_case(spark):

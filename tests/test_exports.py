@@ -17,6 +17,13 @@ def pairs_hook(pairs):
     return ("obj", tuple(pairs))
 
 
+def by_key(value):
+    """The value with the keys of its object in order; repeated keys keep theirs."""
+    if isinstance(value, tuple):
+        return value[0], tuple(sorted(value[1], key=lambda pair: pair[0]))
+    return value
+
+
 def no_constants(name):
     raise ValueError(f"{name} is not standard JSON")
 
@@ -52,6 +59,8 @@ MADE_UP = [
     (2, '{"a": 1}'), (3, '[{"a": 1}'), (4, None), (5, "[]"), (6, '  [ {"k": "v"} ]  '),
     (7, '"just text"'), (8, '[1, "a"] trailing'), (9, '[{"Stage_Schema": "S", "x": {"y": 1}}]'),
     (10, "[1] [2]"), (11, "[1], [2]"), (12, "['a']"), (13, "[NaN]"), (14, "null"), (15, ""),
+    (18, '["{note}", "[draft]", "5", "null", {"a": 1}]'),
+    (19, '["{note}", "[draft]", "5", "null", {"a": 1, "a": 2}]'),
     (16, '[{"a": "x]"}] ]'), (17, ' \n[ "tab\\t", -0.5e3 ]\n'),
 ]
 
@@ -63,10 +72,10 @@ def frame(spark, rows):
 
 def check_split(spark, ex_rows):
     df = frame(spark, ex_rows)
-    got = {(r["batch_id"], r["record_pos"]): decode(r["record"])
+    got = {(r["batch_id"], r["record_pos"]): by_key(decode(r["record"]))
            for r in split_json_records(df).collect()}
     want, bad = brute_split(ex_rows)
-    assert got == want
+    assert got == {place: by_key(value) for place, value in want.items()}
     q = {r["batch_id"]: r["quarantine_reason"] for r in quarantined_bodies(df).collect()}
     assert q == bad
 
@@ -115,6 +124,14 @@ def test_conform_records_matches_python(spark, sf001):
     assert got == want
 
 
+def test_conforming_keeps_types_and_numbers(spark):
+    """Strings that look like objects are none, and long numbers keep their digits."""
+    body = '["{note}", "{\\"a\\": 1}", {"big": 12345678901234567890.5, "text": "007", "no": null}]'
+    records = split_json_records(frame(spark, [(1, body)]))
+    rows = conform_records(records.filter("is_object"), ["BIG", "TEXT", "NO"]).collect()
+    assert [tuple(r) for r in rows] == [("12345678901234567890.5", "007", None)]
+
+
 def test_conform_golden(spark):
     # Records made up for the test.
     rows = [(1, '[{"a": "1"}]'), (2, '[{"a": "1", "A": "2"}]'), (3, '[{"b": "1", "x": "9"}]'),

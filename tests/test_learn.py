@@ -41,9 +41,8 @@ def test_suggestions_match_brute_force(spark):
         "stage_attribute_id string, stage_schema string, stage_table string, "
         "stage_column string")
     got = defaultdict(list)
-    for r in L.suggest_column_mappings(unmapped, mapped, attrs, k=3).collect():
-        got[r["stage_attribute_id"]].append((r["rank"], r["suggested_attribute_id"],
-                                             r["support"]))
+    for r in L.suggest_column_mappings(unmapped, mapped, attrs).collect():
+        got[r["stage_attribute_id"]].append((r["suggested_attribute_id"], r["support"]))
 
     def key(name):
         import re
@@ -55,6 +54,5 @@ def test_suggestions_match_brute_force(spark):
     for col, att in mapped.collect():
         counts[key(col)][att] += 1
     for sid, col in [("s1", "Customer_Id"), ("s2", "ORDER_NO_7"), ("s3", "ID")]:
-        ranked = sorted(counts[key(col)].items(), key=lambda kv: (-kv[1], kv[0]))[:3]
-        assert sorted(got[sid]) == [(i + 1, a, n) for i, (a, n) in enumerate(ranked)]
+        assert sorted(got[sid]) == sorted(counts[key(col)].items())
     assert "s4" not in got

@@ -22,8 +22,6 @@ tables:
 verified_queries:
   - name: "yearly revenue per nation"
     question: "yearly revenue per nation"
-    verified_at: 1714752498
-    verified_by: someone
     sql: "SELECT year(orderdate) AS year FROM fact_nation_orders GROUP BY 1;"
 """
 

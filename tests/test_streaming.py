@@ -71,6 +71,10 @@ def test_fact_upsert_equals_dedupe(spark, fact, scratch):
     staged_source(spark, chunks, src, 4)
     got = J.upsert_fact_loads(stream(), f"{scratch}/t", f"{scratch}/ck")
     assert rows(got) == rows(S.dedupe_fact_loads(fact))
+    # Each batch stored its own loads only.
+    stored = spark.read.parquet(f"{scratch}/t").count()
+    assert stored <= fact.count()
+    assert rows(J.compact_fact_loads(spark, f"{scratch}/t", f"{scratch}/compact")) == rows(got)
 
 
 def test_message_stream_drops_copies_across_batches(spark, sf001, scratch):
