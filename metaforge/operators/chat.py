@@ -227,6 +227,32 @@ def run_sql(statements: DataFrame, session: SparkSession, location: str, paralle
     return spark.read.schema(RUN_SQL_SCHEMA).parquet(location)
 
 
+def statement_rows(statements: DataFrame, session: SparkSession, location: str,
+                   parallelism: int = 4) -> DataFrame:
+    """``(statement, answer)``: each result row of each distinct statement, as JSON.
+
+    The rows go from the tables to ``location``, a new folder, without passing the driver.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    schema = "statement string, answer string"
+    texts = (r[0] for r in statements.filter("value is not null").select("value").distinct()
+             .toLocalIterator())
+    statements.sparkSession.createDataFrame([], schema).write.parquet(f"{location}/part=-1")
+
+    def store(numbered: tuple[int, str]) -> None:
+        number, text = numbered
+        rows = session.sql(text)
+        rows.select(F.lit(text).alias("statement"), F.to_json(F.struct(*rows.columns)).alias("answer")
+                    ).write.parquet(f"{location}/part={number}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        numbered = enumerate(texts)
+        while portion := list(islice(numbered, STATEMENTS_AT_ONCE)):
+            list(pool.map(store, portion))
+    return statements.sparkSession.read.schema(schema).parquet(location)
+
+
 def chart_series(result: DataFrame) -> DataFrame:
     """``(x, series, value)``: the first column as axis, every numeric column as a series."""
     if not result.columns:

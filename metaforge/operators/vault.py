@@ -127,8 +127,8 @@ def hub_loads_from_relationships(g: CatalogGraph, rels: DataFrame,
     relationship's lineage rows. Per (stage schema, stage table, range label)
     the row count decides aliasing and all stage columns, repeats included,
     form the list. The rows are first counted per stage column (combined in
-    each task before the shuffle), so the window only sees one row per
-    distinct column of a stage table, however hot the range object is.
+    each task before the shuffle); count and list are then built once per group and
+    joined to its columns.
     """
     keys = g.attribute.filter(F.col("identifying") == F.lit(True)).select(
         F.col("parent_id").alias("range_id"))
@@ -136,18 +136,19 @@ def hub_loads_from_relationships(g: CatalogGraph, rels: DataFrame,
     per_column = (rels.join(keys, "range_id")
                   .join(lineage, F.col("association_id") == F.col("target_id"))
                   .groupBy(*part, "stage_column").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*part)
     repeated = F.array_repeat(F.col("stage_column"), F.col("_c").cast("int"))
-    column_list = F.array_join(F.array_sort(F.flatten(F.collect_list(repeated).over(w))), ",")
+    lists = per_column.groupBy(*part).agg(
+        F.sum("_c").alias("_total"),
+        F.array_join(F.array_sort(F.flatten(F.collect_list(repeated))), ",").alias("_columns"))
     hub = F.concat(F.lit("H_"), _u("range_label"))
-    alias = F.when(F.sum("_c").over(w) > 1,
+    alias = F.when(F.col("_total") > 1,
                    F.concat(hub, F.lit("_"), _u("stage_table"), F.lit("_"), _u("stage_column"))
                    ).otherwise(hub)
-    return per_column.select(
+    return per_column.join(lists, part).select(
         F.col("stage_schema").alias("STAGE_SCHEMA"), F.col("stage_table").alias("STAGE_TABLE"),
         F.lit(VAULT_SCHEMA).alias("HUB_SCHEMA"), hub.alias("HUB_NAME"), alias.alias("HUB_ALIAS"),
         _null().alias("H_COLUMN_NAME"), _null().alias("BK_COLUMN_NAME"),
-        column_list.alias("BK_SOURCE_COLUMN_LIST"),
+        F.col("_columns").alias("BK_SOURCE_COLUMN_LIST"),
         _null().alias("SLICE_SRC_COLUMN_LIST")).distinct()
 
 

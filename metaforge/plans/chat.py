@@ -9,6 +9,7 @@ from metaforge.operators import chat as C
 from metaforge.operators import semantic as S
 from metaforge.operators.text_to_sql import translate_questions
 from metaforge.session import work_location
+from metaforge.sources.sinks import write_and_read_back
 from metaforge.sources.tables import Tables
 
 
@@ -83,3 +84,20 @@ def natural_language_to_sql(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("role") == "user") & (F.col("kind") == "text"))
     nations = S.semantic_view(t.fact_nation_orders).select("nation")
     return translate_questions(questions, nations)
+
+
+def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user question with the rows that answer it, or that it was not understood.
+
+    Each distinct statement runs once, in a session of its own. ``answer`` is one row of
+    the result as JSON; a result without rows leaves it NULL.
+    """
+    session = spark.newSession()
+    Tables(session, base_dir).fact_nation_orders.createOrReplaceTempView("fact_nation_orders")
+    location = work_location(spark, "answer_questions")
+    questions = write_and_read_back(natural_language_to_sql(spark, base_dir), f"{location}/questions")
+    answers = C.statement_rows(questions.select(F.col("sql").alias("value")), session,
+                               f"{location}/answers")
+    status = F.when(F.col("sql").isNull(), "not understood").otherwise("answered")
+    return questions.join(answers, questions["sql"] == answers["statement"], "left").select(
+        "conv_id", "turn", "item_pos", "question", status.alias("status"), "sql", "answer")

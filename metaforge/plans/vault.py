@@ -24,6 +24,13 @@ def derivation(spark: SparkSession, base_dir: str,
     return V.VaultDerivation(g, model)
 
 
+def resolved_derivation(spark: SparkSession, base_dir: str) -> V.VaultDerivation:
+    """The derivation with its lineage computed once, for jobs that use it several times."""
+    ensure_checkpoint_dir(spark)
+    d = derivation(spark, base_dir)
+    return d.with_lineage(d.lineage.checkpoint())
+
+
 def scan_catalog_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count of each of the seven catalog graph views."""
     return graph_view_counts(_scan_graph(spark, base_dir))
@@ -58,7 +65,7 @@ def hub_loads_from_relationships(spark: SparkSession, base_dir: str) -> DataFram
 
 def hub_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """All hub loads as one de-duplicated set."""
-    return derivation(spark, base_dir).hubs()
+    return resolved_derivation(spark, base_dir).hubs()
 
 
 def satellite_loads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +80,7 @@ def link_loads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dangling_link_references(spark: SparkSession, base_dir: str) -> DataFrame:
     """Link ends that no hub load of the same stage table provides."""
-    return derivation(spark, base_dir).dangling()
+    return resolved_derivation(spark, base_dir).dangling()
 
 
 def objects_without_business_key(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +119,7 @@ def relationship_key_multiplicity(spark: SparkSession, base_dir: str) -> DataFra
 
 def stage_table_vault_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stage table: hub, satellite and link load counts."""
-    d = derivation(spark, base_dir)
+    d = resolved_derivation(spark, base_dir)
     return V.stage_table_vault_coverage(d.hubs(), d.satellites(), d.links())
 
 

@@ -36,6 +36,10 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
                                     ("has_domain", S), ("has_range", S)),
     "transforms_to": _struct(("resource_id", S), ("transforms_to", S)),
     "transforms_from": _struct(("resource_id", S), ("transforms_from", S)),
+    "published_columns": _struct(("attribute_id", S), ("published_at", TS), ("data_type", S),
+                                 ("is_nullable", S)),
+    "column_tags": _struct(("attribute_id", S), ("table_schema", S), ("table_name", S),
+                           ("column_name", S)),
     "fact_nation_orders": _struct(("order_key", L), ("orderdate", T.DateType()), ("nation", S),
                                   ("revenue", T.DecimalType(18, 2)), ("loaded_at", TS)),
     "chat_messages": _struct(("conv_id", L), ("turn", L), ("role", S), ("request_id", S),

@@ -145,3 +145,16 @@ def test_verified_matching_is_exact_after_trim_and_case(spark):
     got = {r["turn"]: r["verified_name"] for r in C.match_verified_queries(df).collect()}
     assert got == {1: "yearly revenue per nation", 2: None, 3: None,
                    4: "yearly revenue per nation"}
+
+
+def test_questions_are_answered(spark, sf0001):
+    answers = P.answer_questions(spark, sf0001)
+    questions = P.natural_language_to_sql(spark, sf0001)
+    keys = ["conv_id", "turn", "item_pos"]
+    assert answers.select(keys).distinct().count() == questions.count()
+    assert {r["status"] for r in answers.select("status").distinct().collect()} == {
+        "answered", "not understood"}
+    yearly = answers.filter("lower(question) = 'yearly revenue per nation'")
+    fact = spark.read.parquet(os.path.join(sf0001, "fact_nation_orders.parquet"))
+    assert yearly.select("answer").distinct().count() == fact.select(
+        F.year("orderdate"), F.upper(F.trim("nation"))).distinct().count()
