@@ -9,6 +9,8 @@ then compared with the names of the family: the words of one of them must be the
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -110,8 +112,12 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = texts.orderBy(F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS)
     model = LicenceModel(spark, sample.select(F.explode(F.split("text", "\n")).alias("text")))
+    # A confirmed paragraph has most words of a name, so one without any is none.
+    own = sorted({word for family, names in NAMES.items() if family != UNKNOWN for name in names
+                  for word in re.split(r"[^a-z0-9]+", name.lower()) if word})
     lines = (texts.select("id", F.explode(F.split("text", "\n")).alias("line"))
-             .select("id", _words(F.col("line")).alias("words")).filter(F.size("words") > 0)
+             .select("id", _words(F.col("line")).alias("words"))
+             .filter(F.arrays_overlap("words", F.lit(own)))
              .select("id", "words", _terms(F.col("words")).alias("terms")))
     found = model.predicted(lines).filter(F.col("notice") > model.least)
     names = F.create_map(*(x for family, own in NAMES.items() for x in (
