@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
@@ -142,3 +142,4 @@ def text_batches(batches: Iterator[pa.RecordBatch], column: str, block_bytes: in
     for batch in batches:
         for block in text_blocks(batch.column(column), block_bytes):
             yield block, batch.slice(block.first, block.rows)
+        pa.default_memory_pool().release_unused()  # workers stay, their buffers need not
