@@ -58,7 +58,9 @@ def answer_verified_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every matched user question with the full result of its verified query."""
     t = Tables(spark, base_dir)
     matches = C.match_verified_queries(t.chat_messages)
-    return C.answer_verified_questions(matches, verified_answers(spark, t.fact_nation_orders))
+    answers = write_and_read_back(verified_answers(spark, t.fact_nation_orders),
+                                  work_location(spark, "verified_answers") + "/rows")
+    return C.answer_verified_questions(matches, answers)
 
 
 def run_sql(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from metaforge.operators.conform import conform_records as _conform
 from metaforge.plans.exports import exported_records
 from metaforge.schemas import CONFIG_TABLES, HUB_LOAD_COLUMNS, all_string_schema
 from metaforge.session import ensure_checkpoint_dir, work_location
-from metaforge.sources.sinks import overwrite_table, read_back
+from metaforge.sources.sinks import overwrite_table, read_back, write_and_read_back
 from metaforge.sources.tables import (BUSINESS_MODEL, SOURCE_SYSTEMS, Tables, graph_view_counts,
                                       scan_catalog_graph as _scan_graph, scheme_id)
 
@@ -25,10 +25,13 @@ def derivation(spark: SparkSession, base_dir: str,
 
 
 def resolved_derivation(spark: SparkSession, base_dir: str) -> V.VaultDerivation:
-    """The derivation with its lineage computed once, for jobs that use it several times."""
-    ensure_checkpoint_dir(spark)
+    """The derivation with its lineage computed once, for jobs that use it several times.
+
+    It is written as a table, whose size is known when the joins with it are planned.
+    """
     d = derivation(spark, base_dir)
-    return d.with_lineage(d.lineage.checkpoint())
+    return d.with_lineage(write_and_read_back(
+        d.lineage, work_location(spark, "column_lineage") + "/rows"))
 
 
 def scan_catalog_graph(spark: SparkSession, base_dir: str) -> DataFrame:
