@@ -37,12 +37,13 @@ def _words(text: Column) -> Column:
 def _template(text: Column) -> Column:
     """The same words in lower case, with typed placeholders.
 
-    As all numbers are replaced, digits are free to stand for placeholders.
+    As all numbers are replaced, digits are free to stand for placeholders. Only letters and
+    digits are replaced, and case changes last, so each word has the place it has in ``_words``.
     """
-    numbers = F.regexp_replace(text, r"\d[\d.,:/]*", NUMBER)
+    numbers = F.regexp_replace(text, r"\d+(?:[.,:/]+\d+)*", NUMBER)
     units = F.regexp_replace(numbers, rf"\b{NUMBER} ({'|'.join(UNITS)})\b", f"{NUMBER} {UNIT}")
     names = F.regexp_replace(units, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}+", NAME)
-    return words_of(F.lower(names))
+    return F.transform(words_of(names), F.lower)
 
 
 def _windows(template: Column) -> Column:
