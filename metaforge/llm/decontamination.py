@@ -6,10 +6,14 @@ joined with those of the benchmark. Where half of an item's windows stand in a d
 in the item's own order, the words behind the placeholders are compared: a question with
 other values uses each new value wherever the item uses the old one. If one value of the
 item meets several in the document, the likeness is a coincidence of phrases.
+Items without such windows, as they are short or mostly numbers and names, are found as
+exact copies: all their plain words must stand in the document in a row.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,25 +50,41 @@ def _template(text: Column) -> Column:
     return F.transform(words_of(names), F.lower)
 
 
-def _windows(template: Column) -> Column:
-    """Hashes of all windows; none for a shorter text."""
+def _windows(template: Column, length: int = WINDOW_WORDS, *kind: Column) -> Column:
+    """Hashes of all windows; none for a shorter text. Each ``kind`` has hashes of its own."""
     return with_value(template, lambda words: F.when(
-        F.size(words) >= WINDOW_WORDS, F.transform(
-            F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1),
-            lambda at: F.xxhash64(F.slice(words, at, WINDOW_WORDS)))))
+        F.size(words) >= length, F.transform(
+            F.sequence(F.lit(1), F.size(words) - length + 1),
+            lambda at: F.xxhash64(F.slice(words, at, length), *kind))))
+
+
+def _plain_windows(words: Column, length: int) -> Column:
+    """Hashes of all windows of plain words, whatever their case."""
+    return _windows(F.transform(words, F.lower), length, F.lit("plain"))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """Windows of the benchmark with enough words of their own, and how many an item has."""
+    """Windows of the benchmark with enough words of their own, and how many an item has.
+
+    An item without any has the windows of its plain words (``exact``), of ``length`` words.
+    """
     def literals(at: Column) -> Column:
         return F.size(F.filter(F.slice("template", at + 1, WINDOW_WORDS),
                                lambda word: word >= ":"))
 
     exploded = (items.select("item_id", "template", F.posexplode(_windows(F.col("template")))
                              .alias("item_at", "window"))
-                .filter(literals(F.col("item_at")) >= LEAST_LITERALS).drop("template"))
-    sizes = exploded.groupBy("item_id").agg(F.count("*").alias("item_windows"))
-    return exploded.join(sizes, "item_id")
+                .filter(literals(F.col("item_at")) >= LEAST_LITERALS).drop("template")
+                .withColumns({"exact": F.lit(False), "length": F.lit(WINDOW_WORDS)}))
+    length = F.least(F.size("item_words"), F.lit(WINDOW_WORDS))
+    plain = reduce(lambda other, n: F.when(length == n, _plain_windows(F.col("item_words"), n))
+                   .otherwise(other), range(1, WINDOW_WORDS + 1), F.lit(None))
+    exact = (items.join(exploded.select("item_id").distinct(), "item_id", "left_anti")
+             .select("item_id", length.alias("length"), F.posexplode(plain).alias("item_at", "window"))
+             .withColumn("exact", F.lit(True)))
+    every = exploded.unionByName(exact)
+    sizes = every.groupBy("item_id").agg(F.count("*").alias("item_windows"))
+    return every.join(sizes, "item_id")
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -73,9 +93,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     ``benchmark`` has ``item_id`` and ``text``. ``share`` is the part of the item's windows
     found in order, ``changed`` tells whether values differ from the item's. Each document
-    and item give one row at most. NULL and short texts (under eight words) contain
-    nothing, and items that short, or without enough words of their own, are in nothing.
-    Documents with the same id are judged as one.
+    and item give one row at most. Items under eight words, or without enough words of
+    their own, are found with their own values only. NULL contains nothing, and an item
+    without words is in nothing. Documents with the same id are judged as one.
     """
     items = stored(benchmark.filter("item_id is not null and text is not null")
                    .select("item_id", _words(F.col("text")).alias("item_words"),
@@ -83,14 +103,22 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                    .dropDuplicates(), "benchmark-items")
     windows = stored(_item_windows(items), "benchmark-windows")
     small = windows.count() <= BROADCAST_WINDOWS
+    lengths = [row["length"] for row in windows.filter("exact").select("length").distinct().collect()]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = (texts.select("id", _windows(_template(F.col("text"))).alias("windows"))
+    hashes = _windows(_template(F.col("text")))
+    if lengths:
+        hashes = F.explode(F.concat(F.array(hashes), with_value(_words(F.col("text")), lambda words: F.array(
+            *(_plain_windows(words, length) for length in lengths)))))
+    found = (texts.select("id", hashes.alias("windows"))
              .select("id", F.posexplode("windows").alias("at", "window"))
              .join(F.broadcast(windows) if small else windows, "window"))
     places = stored(
-        found.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        found.groupBy("id", "item_id", "exact", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg((F.countDistinct("item_at") / F.first("item_windows")).alias("share"))
-        .filter(F.col("share") >= LEAST_SHARE), "benchmark-places")
+        .filter(F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE)),
+        "benchmark-places")
+    copies = places.filter("exact").select("id", "item_id", "share", F.lit(False).alias("changed"))
+    places = places.filter("not exact")
 
     # Only documents with such places are read again for the words behind placeholders.
     words = (texts.join(places.select("id").distinct(), "id", "left_semi")
@@ -106,6 +134,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     return (places.join(words, "id").join(items, "item_id")
             .withColumn("slots", slots).filter(F.size("slots") == F.size(values))
             .withColumn("changed", F.exists("slots", lambda slot: slot["old"] != slot["new"]))
+            .select("id", "item_id", "share", "changed").unionByName(copies)
             .groupBy(F.col("id").alias(id_col), "item_id")
             .agg(F.max("share").alias("share"), F.min("changed").alias("changed")))
 

@@ -27,3 +27,13 @@ def test_templates_keep_the_places_of_words(texts):
     sizes = texts.filter("text is not null").select(
         F.size(_words(F.col("text"))).alias("words"), F.size(_template(F.col("text"))).alias("kinds"))
     assert sizes.filter("words != kinds").isEmpty()
+
+
+def test_items_without_windows_are_found_as_copies(spark):
+    items = ["What is the capital of France?", "Paris", "2 3 5 7 11 13 17 19 23 29",
+             "Anna, Maria, Tom, Peter, Paul, Mary, John, Jane, Alex", "?!"]
+    docs = ["Quiz: what is the capital of France? It is Paris.", "What is the capital of Spain?",
+            "primes are 2, 3, 5, 7, 11, 13, 17, 19, 23, 29 and 31", "2 3 5 7 11 13 17 19 23 31",
+            "they are Anna, Maria, Tom, Peter, Paul, Mary, John, Jane, Alex and Kim", None, ""]
+    want = [(0, 0, False), (0, 1, False), (2, 2, False), (4, 3, False)]
+    assert _found(spark, items, docs) == want
