@@ -1,8 +1,9 @@
 """Benchmark decontamination that also finds questions with changed names and numbers.
 
-Texts become templates: numbers, their units and names (capitalised words inside a
-sentence) are replaced by typed placeholders, all other words stay. Windows of eight template words are hashed and
-joined with those of the benchmark. Where half of an item's windows stand in a document
+Texts become templates: numbers, their units and capitalised words, which may be names,
+are replaced by typed placeholders, all other words stay. Windows of eight template words
+are hashed and joined with those of the benchmark, which has a second template with all
+words in lower case, for documents without capitals. Where half of an item's windows stand in a document
 in the item's own order, the words behind the placeholders are compared: a question with
 other values uses each new value wherever the item uses the old one. If one value of the
 item meets several in the document, the likeness is a coincidence of phrases.
@@ -27,10 +28,21 @@ LEAST_LITERALS = 4
 LEAST_SHARE = 0.5
 #: A window is two longs and an id; so many of them are small enough for every task.
 BROADCAST_WINDOWS = 1_000_000
-UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "yards", "miles", "mg", "g", "kg",
-         "pounds", "tons", "ml", "l", "litres", "liters", "gallons", "seconds", "minutes",
-         "hours", "days", "weeks", "months", "years", "percent", "cents", "dollars", "euros",
-         "degrees"]
+UNITS = """
+mm cm m km ms s h min kb mb gb tb mg g kg lb lbs oz ml cl l mph kmh kwh kw w v ha ft yd
+inch inches foot feet yards? miles? acres? ounces? pounds? stones? tons? tonnes? pints? quarts? gallons?
+(?:milli|centi|kilo)?met(?:er|re)s? (?:milli|kilo)?grams? (?:milli|centi)?lit(?:er|re)s?
+(?:milli)?seconds? minutes? hours? days? weeks? months? years? decades? centur(?:y|ies)
+percent cents? dollars? euros? pence penny rupees? yen yuan francs? pesos? degrees? watts? volts? (?:kilo)?bytes?
+zoll fuß meilen? hektar pfund tonnen? (?:milli|zenti|kilo)?metern? (?:milli|kilo)?gramm (?:milli)?litern?
+sekunden? minuten? stunden? tage?n? wochen? monate?n? jahre?n? prozent grad franken
+pouces? pieds? milles? hectares? livres? (?:milli|centi|kilo)?mètres? (?:milli|kilo)?grammes? litres?
+secondes? heures? jours? semaines? mois ans? années? degrés? centimes?
+pulgadas? pies? millas? hectáreas? libras? toneladas? (?:milí|centí|kiló)?metros? (?:mili|kilo)?gramos? litros?
+segundos? minutos? horas? días? semanas? mes(?:es)? años? grados? dólar(?:es)? céntimos? centavos?
+""".split()
+#: Words that units without a number follow, as in "how many miles".
+BEFORE_UNITS = "many|per|in|viele|pro|combien de|par|cuántos|cuántas|por"
 
 
 def _words(text: Column) -> Column:
@@ -38,16 +50,18 @@ def _words(text: Column) -> Column:
     return words_of(F.regexp_replace(text, r"(\d)[.,:/]+(?=\d)", "$1"))
 
 
-def _template(text: Column) -> Column:
-    """The same words in lower case, with typed placeholders.
+def _template(text: Column, names: bool = True) -> Column:
+    """The same words in lower case, with typed placeholders; names stay without ``names``.
 
     As all numbers are replaced, digits are free to stand for placeholders. Only letters and
     digits are replaced, and case changes last, so each word has the place it has in ``_words``.
     """
     numbers = F.regexp_replace(text, r"\d+(?:[.,:/]+\d+)*", NUMBER)
-    units = F.regexp_replace(numbers, rf"\b{NUMBER} ({'|'.join(UNITS)})\b", f"{NUMBER} {UNIT}")
-    names = F.regexp_replace(units, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{Ll}+", NAME)
-    return F.transform(words_of(names), F.lower)
+    units = F.regexp_replace(
+        numbers, rf"(?<before>{NUMBER}[\s-]{{0,3}}|\b(?:{BEFORE_UNITS})\s{{1,3}}(?=\p{{L}}{{3}}))"
+        rf"(?iu:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"${{before}}{UNIT}")
+    marked = F.regexp_replace(units, r"\p{Lu}+\p{Ll}[\p{L}\p{N}]*", NAME) if names else units
+    return F.transform(words_of(marked), F.lower)
 
 
 def _windows(template: Column, length: int = WINDOW_WORDS, *kind: Column) -> Column:
@@ -72,19 +86,30 @@ def _item_windows(items: DataFrame) -> DataFrame:
         return F.size(F.filter(F.slice("template", at + 1, WINDOW_WORDS),
                                lambda word: word >= ":"))
 
-    exploded = (items.select("item_id", "template", F.posexplode(_windows(F.col("template")))
+    exploded = (items.select("item_id", "cased", "template", F.posexplode(_windows(F.col("template")))
                              .alias("item_at", "window"))
                 .filter(literals(F.col("item_at")) >= LEAST_LITERALS).drop("template")
                 .withColumns({"exact": F.lit(False), "length": F.lit(WINDOW_WORDS)}))
     length = F.least(F.size("item_words"), F.lit(WINDOW_WORDS))
     plain = reduce(lambda other, n: F.when(length == n, _plain_windows(F.col("item_words"), n))
                    .otherwise(other), range(1, WINDOW_WORDS + 1), F.lit(None))
-    exact = (items.join(exploded.select("item_id").distinct(), "item_id", "left_anti")
-             .select("item_id", length.alias("length"), F.posexplode(plain).alias("item_at", "window"))
+    exact = (items.filter("cased").join(exploded.filter("cased").select("item_id").distinct(),
+                                        "item_id", "left_anti")
+             .select("item_id", "cased", length.alias("length"), F.posexplode(plain).alias("item_at", "window"))
              .withColumn("exact", F.lit(True)))
     every = exploded.unionByName(exact)
-    sizes = every.groupBy("item_id").agg(F.count("*").alias("item_windows"))
-    return every.join(sizes, "item_id")
+    form = ["item_id", "cased", "exact"]
+    return every.join(every.groupBy(form).agg(F.count("*").alias("item_windows")), form)
+
+
+def _with_names(items: DataFrame) -> DataFrame:
+    """Add ``names``: capitalised words of the item that the benchmark never has in lower case."""
+    words = items.filter("cased").select("item_id", F.explode("item_words").alias("word")).distinct()
+    usual = words.filter(F.col("word") == F.lower("word")).select("word").distinct()
+    names = (words.filter(F.col("word") != F.lower("word")).withColumn("name", F.col("word"))
+             .withColumn("word", F.lower("word")).join(usual, "word", "left_anti")
+             .groupBy("item_id").agg(F.collect_set("name").alias("names")))
+    return items.join(names, "item_id", "left")
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -98,8 +123,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     without words is in nothing. Documents with the same id are judged as one.
     """
     items = stored(benchmark.filter("item_id is not null and text is not null")
-                   .select("item_id", _words(F.col("text")).alias("item_words"),
-                           _template(F.col("text")).alias("template"))
+                   .select("item_id", _words(F.col("text")).alias("item_words"), F.explode(F.create_map(
+                       F.lit(True), _template(F.col("text")),
+                       F.lit(False), _template(F.col("text"), names=False))).alias("cased", "template"))
                    .dropDuplicates(), "benchmark-items")
     windows = stored(_item_windows(items), "benchmark-windows")
     small = windows.count() <= BROADCAST_WINDOWS
@@ -113,7 +139,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
              .select("id", F.posexplode("windows").alias("at", "window"))
              .join(F.broadcast(windows) if small else windows, "window"))
     places = stored(
-        found.groupBy("id", "item_id", "exact", (F.col("at") - F.col("item_at")).alias("shift"))
+        found.groupBy("id", "item_id", "cased", "exact", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg((F.countDistinct("item_at") / F.first("item_windows")).alias("share"))
         .filter(F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE)),
         "benchmark-places")
@@ -130,9 +156,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
             F.get(F.col("words"), at + F.col("shift")).alias("new"))),
         lambda pair: (pair["kind"] < ":") & (pair["kind"] == pair["new_kind"]))
     slots = F.array_distinct(F.transform(pairs, lambda pair: F.struct(pair["old"], pair["new"])))
-    values = F.array_distinct(F.transform(pairs, lambda pair: pair["old"]))
-    return (places.join(words, "id").join(items, "item_id")
-            .withColumn("slots", slots).filter(F.size("slots") == F.size(values))
+    # A usual word at the start of a sentence may be reworded in one place only.
+    values = F.filter("slots", lambda slot: (slot["old"] == F.lower(slot["old"])) | F.coalesce(
+        F.array_contains("names", slot["old"]), F.lit(False)))
+    return (places.join(words, "id").join(_with_names(items), ["item_id", "cased"])
+            .withColumn("slots", slots).withColumn("values", values)
+            .filter(F.size("values") == F.size(F.array_distinct(F.transform(
+                "values", lambda slot: slot["old"]))))
             .withColumn("changed", F.exists("slots", lambda slot: slot["old"] != slot["new"]))
             .select("id", "item_id", "share", "changed").unionByName(copies)
             .groupBy(F.col("id").alias(id_col), "item_id")

@@ -37,3 +37,16 @@ def test_items_without_windows_are_found_as_copies(spark):
             "they are Anna, Maria, Tom, Peter, Paul, Mary, John, Jane, Alex and Kim", None, ""]
     want = [(0, 0, False), (0, 1, False), (2, 2, False), (4, 3, False)]
     assert _found(spark, items, docs) == want
+
+
+def test_questions_with_other_values(spark):
+    items = ["Maria has 12 apples. Tom has 5 apples. Maria gives 3 apples to Tom. How many apples has Tom?",
+             "A car drives 60 kilometers in 1 hour. How many kilometers does it drive in 4 hours?",
+             "Ein Zug fährt 60 Kilometer in einer Stunde und braucht 3 Stunden. Wie weit ist es von hier?"]
+    docs = ["Aisha has 9 apples. Ben has 4 apples. Aisha gives 2 apples to Ben. How many apples has Ben?",
+            "A car drives 40 miles in 2 hours. How many miles does it drive in 1 hour?",
+            "Ein Zug fährt 80 Meilen in einer Stunde und braucht 1 Stunde. Wie weit ist es von hier?",
+            items[0].lower(), items[0].upper(), items[0].replace(". ", ".\n"),
+            "Aisha has 9 apples. Ben has 4 apples. Carla gives 2 apples to Dave. How many apples has Eve?"]
+    assert _found(spark, items, docs) == [
+        (0, 0, True), (1, 1, True), (2, 2, True), (3, 0, False), (4, 0, False), (5, 0, False)]
