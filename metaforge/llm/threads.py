@@ -3,9 +3,11 @@
 Mails and forum posts carry what they answer as quoted lines, marked by ``>`` once per
 level. A message's lines are parsed into levels; level 0 is its own text. Quoted text is
 cut into sentences, which are normalised and hashed, so that neither wrapped lines nor
-shortened quotes matter, and joined with the sentences that messages wrote themselves.
-The message most of whose sentences are quoted on the lowest level is the one that is
-answered. Messages linked by answers form a conversation, in which every answer comes
+shortened quotes matter, and matched with the latest and the first earlier message that
+wrote them itself. The message most of whose sentences are quoted on the lowest level is
+the one that is answered. A message quoted as a whole comes before those that share
+sentences with it, and of several with the same text, the one that itself quotes what is
+quoted a level deeper. Messages linked by answers form a conversation, in which every answer comes
 after what it answers and nothing is said twice.
 """
 
@@ -13,13 +15,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaforge.llm.ranking import with_position
 from metaforge.llm.storage import stored
 
-LEAST_CHARACTERS = 8
+#: Votes of a quote for a message with the same whole text, and the same text and quote.
+WHOLE, WHOLE_WITH_QUOTE = 2 ** 20, 2 ** 40
 MESSAGES_PER_BLOCK = 10_000
 #: Lines with which mail programs introduce a quote.
 INTRODUCTION = (r"^\s*(On .{5,200} wrote|Am .{5,200} schrieb.{0,100}|Le .{5,200} a écrit ?"
@@ -39,32 +42,64 @@ def own_text(lines: Column) -> Column:
     return F.trim(F.array_join(F.transform(own, lambda line: line["content"]), "\n"))
 
 
-def _sentences(lines: Column) -> Column:
-    """Hashes of the normalised sentences of each level."""
+def _plain(text: Column) -> Column:
+    """Letters and digits in lower case, or all signs of a text that has none."""
+    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "")
+    return F.when(plain != "", plain).otherwise(F.regexp_replace(text, r"\s+", ""))
+
+
+def _passages(lines: Column) -> Column:
+    """Hashes of what each level says, with their votes: sentences, the whole, and with its quote."""
+    said = F.filter(lines, lambda line: ~line["content"].rlike(INTRODUCTION))
+
+    def content(level: Column) -> Column:
+        return F.array_join(F.transform(F.filter(said, lambda line: line["level"] == level),
+                                        lambda line: line["content"]), " ")
+
+    def passage(hashed: Column, votes: int) -> Column:
+        return F.struct(hashed.alias("passage"), F.lit(votes).cast("long").alias("votes"))
+
     def of(level: Column) -> Column:
-        content = F.array_join(F.transform(F.filter(lines, lambda line: line["level"] == level),
-                                           lambda line: line["content"]), " ")
-        plain = F.transform(F.split(content, r"(?<=[.!?])\s+"), lambda sentence: F.regexp_replace(
-            F.lower(sentence), r"[^\p{L}\p{N}]+", ""))
-        return F.transform(F.array_distinct(F.filter(
-            plain, lambda sentence: F.length(sentence) >= LEAST_CHARACTERS)),
-            lambda sentence: F.xxhash64(sentence))
+        sentences = F.array_distinct(F.filter(F.transform(
+            F.split(content(level), r"(?<=[.!?])\s+"), _plain), lambda sentence: sentence != ""))
+        whole, quote = _plain(content(level)), _plain(content(level + 1))
+        return F.when(whole != "", F.concat(
+            F.transform(sentences, lambda sentence: passage(F.xxhash64(sentence), 1)),
+            F.array(passage(F.xxhash64(whole, F.lit("whole")), WHOLE),
+                    passage(F.xxhash64(whole, quote), WHOLE_WITH_QUOTE))))
 
     levels = F.array_distinct(F.transform(lines, lambda line: line["level"]))
     return F.transform(levels, lambda level: F.struct(level.alias("level"),
-                                                      of(level).alias("sentences")))
+                                                      of(level).alias("passages")))
 
 
 def _answers(messages: DataFrame) -> DataFrame:
     """For each message that quotes an earlier one: the message it answers."""
-    said = (messages.select("box", "at", F.inline(_sentences(F.col("lines"))))
-            .select("box", "at", "level", F.explode("sentences").alias("sentence")))
-    # Who wrote a sentence first, so that a common one is a single row.
-    first = (said.filter("level = 0").groupBy("box", "sentence").agg(F.min("at").alias("origin")))
-    votes = (said.filter("level > 0").distinct().join(first, ["box", "sentence"])
-             .filter("origin < at").groupBy("box", "at", "level", "origin").count())
+    said = (messages.filter("box is not null and at is not null")
+            .select("box", "at", F.inline(_passages(F.col("lines"))))
+            .select("box", "at", "level", F.inline("passages"))
+            .withColumn("part", F.floor(F.col("at") / MESSAGES_PER_BLOCK))
+            .withColumn("wrote", F.when(F.col("level") == 0, F.col("at"))))
+    # The writers before each quote: those of its own part of the box, then those of earlier
+    # parts, so that no task holds all messages with a common sentence.
+    inside = (Window.partitionBy("box", "passage", "part").orderBy("at", F.col("level") == 0)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    before = (Window.partitionBy("box", "passage").orderBy("part")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    parts = (said.groupBy("box", "passage", "part")
+             .agg(F.min("wrote").alias("first"), F.max("wrote").alias("last"))
+             .select("box", "passage", "part", F.min("first").over(before).alias("first_before"),
+                     F.max("last").over(before).alias("last_before"))
+             .filter("last_before is not null"))
+    quotes = (said.withColumn("first", F.min("wrote").over(inside))
+              .withColumn("last", F.max("wrote").over(inside)).filter("level > 0")
+              .join(parts, ["box", "passage", "part"], "left"))
+    votes = (quotes.select("box", "at", "level", "votes", F.explode(F.array_distinct(F.array(
+        F.coalesce("first_before", "first"), F.coalesce("last", "last_before")))).alias("origin"))
+        .filter("origin is not null")
+        .groupBy("box", "at", "level", "origin").agg(F.sum("votes").alias("votes")))
     return votes.groupBy("box", "at").agg(
-        F.max_by("origin", F.struct(-F.col("level"), "count", "origin")).alias("answered"))
+        F.max_by("origin", F.struct(-F.col("level"), "votes", "origin")).alias("answered"))
 
 
 def _threads(answers: DataFrame) -> DataFrame:
