@@ -15,26 +15,33 @@ from metaforge.llm.storage import stored
 from metaforge.llm.tokens import decode_ids, encode_texts
 
 
-def _with_id_in(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Documents whose id is in ``ids``, or is not (``left_anti``). NULL is an id as well."""
-    ids = ids.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), how)
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``row_id``, unique and in the order of ``doc_id``, which may repeat or be NULL."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return stored(ordered.withColumn("row_id", F.monotonically_increasing_id()), "documents")
+
+
+def _with_row_in(docs: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Documents whose ``row_id`` is in ``rows``, or is not (``left_anti``)."""
+    return docs.join(rows.select("row_id").distinct(), "row_id", how)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _with_id_in(docs, judge_documents(docs).filter("kept"))
+    """Documents that pass the quality rules, with the ``row_id`` by which later stages know them."""
+    docs = _with_row_ids(docs)
+    judged = judge_documents(docs.withColumn("doc_id", F.col("row_id")))
+    return _with_row_in(docs, judged.filter("kept").select(F.col("doc_id").alias("row_id")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    groups = link_similar_texts(docs)
-    return _with_id_in(docs, groups.filter("doc_id <=> component_id"))
+    groups = link_similar_texts(docs, "row_id")
+    return _with_row_in(docs, groups.filter("row_id = component_id"))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without strings that an earlier text has; a document goes if nothing is left of it."""
-    cut = remove_repeated_strings(docs, whole_characters=True)
+    cut = remove_repeated_strings(docs, "row_id", whole_characters=True)
     text = F.col("kept").cast("string")
     return (cut.filter("n_removed = 0 or octet_length(kept) > 0")
             .withColumn("text", text).withColumn("n_chars", F.length(text).cast("long"))
@@ -44,13 +51,13 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _with_id_in(docs, find_benchmark_items(docs, benchmark), "left_anti")
+    return _with_row_in(docs, find_benchmark_items(docs, benchmark, "row_id"), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (32-bit little-endian integers), and their decoding."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return decode_ids(encode_texts(docs, path), path).withColumn(
+    return decode_ids(encode_texts(docs.drop("row_id"), path), path).withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
