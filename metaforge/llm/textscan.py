@@ -86,12 +86,13 @@ class Block:
         self.first, self.data, self.offsets = first, data, offsets
         self.rows = len(offsets) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def words(self, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words, and each text's first word (one more at the end).
 
-        A word is a longest run of bytes other than ASCII white space in one text.
+        A word is a longest run of bytes in one text without any that ``between`` marks; if
+        not given, these are ASCII white space.
         """
-        solid = ~_SPACE[self.data]
+        solid = ~between[self.data]
         begin, end = solid.copy(), solid.copy()
         begin[1:] &= ~solid[:-1]
         end[:-1] &= ~solid[1:]
@@ -136,7 +137,7 @@ def windows(first_word: np.ndarray, length: int) -> np.ndarray:
     return np.arange(total) + np.repeat(shift, counts)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], column: str, block_bytes: int = BLOCK_BYTES
+def text_batches(batches: Iterator[pa.RecordBatch], column: str | int, block_bytes: int = BLOCK_BYTES
                  ) -> Iterator[tuple[Block, pa.RecordBatch]]:
     """Each block of texts with its rows, so that results leave a worker in small pieces."""
     for batch in batches:
