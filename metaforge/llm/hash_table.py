@@ -21,6 +21,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metaforge.llm.textscan import release_memory
+
 #: What a worker reports of a file that it wrote.
 FILE_SCHEMA = "first_shard long, last_shard long, file string"
 
@@ -131,5 +133,6 @@ def write_files(rows: DataFrame, write: Callable[[Iterator[pa.RecordBatch]], Ite
         for first, last, file in write(batches):
             yield pa.RecordBatch.from_pydict(
                 {"first_shard": [first], "last_shard": [last], "file": [file]})
+        release_memory()
 
     return rows.mapInArrow(run, FILE_SCHEMA).collect()

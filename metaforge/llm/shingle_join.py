@@ -270,6 +270,8 @@ def _links(set_files: list, bits: int):
             a, b = np.array(found).T
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names[a].view(np.int64)), pa.array(names[b].view(np.int64))], ["a", "b"])
+        del columns, order, shingle, compare, positions, members
+        textscan.release_memory()
     return run
 
 

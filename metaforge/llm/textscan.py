@@ -8,7 +8,9 @@ product, whatever its length.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -137,10 +139,17 @@ def windows(first_word: np.ndarray, length: int) -> np.ndarray:
     return np.arange(total) + np.repeat(shift, counts)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers stay, their buffers need not."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError):  # only the GNU C library has this function
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], column: str | int, block_bytes: int = BLOCK_BYTES
                  ) -> Iterator[tuple[Block, pa.RecordBatch]]:
     """Each block of texts with its rows, so that results leave a worker in small pieces."""
     for batch in batches:
         for block in text_blocks(batch.column(column), block_bytes):
             yield block, batch.slice(block.first, block.rows)
-        pa.default_memory_pool().release_unused()  # workers stay, their buffers need not
+        release_memory()

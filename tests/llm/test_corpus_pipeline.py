@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from metaforge.llm.decontamination import find_benchmark_items
+from metaforge.llm.row_filter import rows_in
 from metaforge.llm.storage import stored
 
 
@@ -19,3 +20,12 @@ def test_rows_without_ids_and_repeated_rows(spark, sf0001):
     benchmark = spark.read.parquet(f"{sf0001}/benchmark.parquet")
     numbered = docs.withColumn("doc_id", F.monotonically_increasing_id())
     assert find_benchmark_items(numbered, benchmark).isEmpty()
+
+
+def test_rows_in_a_list(spark):
+    rows = spark.createDataFrame([(i % 7 or None, str(i)) for i in range(50)], "id long, text string")
+    some = spark.createDataFrame([(3,), (5,), (3,), (None,), (-4,)], "id long")
+    kept = rows_in(rows, some, "id").collect()
+    assert sorted(r["text"] for r in kept) == sorted(str(i) for i in range(50) if i % 7 in (3, 5))
+    assert rows_in(rows, some, "id", listed=False).count() == 50 - len(kept)
+    assert rows_in(rows, some.limit(0), "id").isEmpty()
