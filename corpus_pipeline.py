@@ -10,38 +10,40 @@ from pyspark.sql import functions as F
 from metaforge.llm.decontamination import find_benchmark_items
 from metaforge.llm.outliers import judge_documents
 from metaforge.llm.repeated_strings import remove_repeated_strings
+from metaforge.llm.row_filter import rows_in
 from metaforge.llm.shingle_join import link_similar_texts
 from metaforge.llm.storage import stored
 from metaforge.llm.tokens import decode_ids, encode_texts
 
 
-def _with_row_ids(docs: DataFrame) -> DataFrame:
-    """Add ``row_id``, unique and in the order of ``doc_id``, which may repeat or be NULL."""
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return stored(ordered.withColumn("row_id", F.monotonically_increasing_id()), "documents")
-
-
-def _with_row_in(docs: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Documents whose ``row_id`` is in ``rows``, or is not (``left_anti``)."""
-    return docs.join(rows.select("row_id").distinct(), "row_id", how)
+#: A unique number of each row, by which all stages but the last know it; ``doc_id`` may repeat
+#: or be NULL. A column of this name in the documents is replaced.
+ROW = "pipeline_row"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, with the ``row_id`` by which later stages know them."""
-    docs = _with_row_ids(docs)
-    judged = judge_documents(docs.withColumn("doc_id", F.col("row_id")))
-    return _with_row_in(docs, judged.filter("kept").select(F.col("doc_id").alias("row_id")))
+    """Documents that pass the quality rules, with a number for each row.
+
+    NULL and empty texts do not pass.
+    """
+    docs = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+    judged = judge_documents(docs.withColumn("doc_id", F.col(ROW)))
+    return rows_in(docs, judged.filter("kept").select(F.col("doc_id").alias(ROW)), ROW)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = link_similar_texts(docs, "row_id")
-    return _with_row_in(docs, groups.filter("row_id = component_id"))
+    """The document with the smallest ``doc_id`` of each group of near duplicates.
+
+    One row stays where that id is repeated; NULL ids come last.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
+    groups = link_similar_texts(docs.select(key.alias("key"), "text"), "key")
+    return rows_in(docs, groups.filter("key = component_id").select(f"key.{ROW}"), ROW)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without strings that an earlier text has; a document goes if nothing is left of it."""
-    cut = remove_repeated_strings(docs, "row_id", whole_characters=True)
+    cut = remove_repeated_strings(docs, ROW, whole_characters=True)
     text = F.col("kept").cast("string")
     return (cut.filter("n_removed = 0 or octet_length(kept) > 0")
             .withColumn("text", text).withColumn("n_chars", F.length(text).cast("long"))
@@ -51,13 +53,13 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _with_row_in(docs, find_benchmark_items(docs, benchmark, "row_id"), "left_anti")
+    return rows_in(docs, find_benchmark_items(docs, benchmark, ROW), ROW, listed=False)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (32-bit little-endian integers), and their decoding."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return decode_ids(encode_texts(docs.drop("row_id"), path), path).withColumn(
+    return decode_ids(encode_texts(docs.drop(ROW), path), path).withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
