@@ -143,7 +143,9 @@ class Quality:
     def __init__(self, stats: DataFrame):
         usable = (stats.filter(~base_failed())
                   .select("*", _source_key().alias("_source"), _lang_key().alias("_lang")))
-        groups = usable.groupBy("_source", "_lang").count()
+        # Tables of one row per group are stored before a join: Spark then knows that they are
+        # small, and does not gather the rows of a large group in one task.
+        groups = stored(usable.groupBy("_source", "_lang").count(), "groups")
         # Small groups of a language are estimated together.
         kinds = groups.select(
             "_source", "_lang", F.concat_ws("\t", "_lang", F.when(
@@ -170,7 +172,7 @@ class Quality:
         far = rows.join(fits, "kind").select("kind", *FEATURES, F.round(
             F.log(_distance() + 1e-6), 2).alias("far"))
         # Rounded distances have few different values, so an exact quantile stays small.
-        bulk = far.groupBy("kind").agg(F.percentile("far", F.lit(BULK)).alias("reach"))
+        bulk = stored(far.groupBy("kind").agg(F.percentile("far", F.lit(BULK)).alias("reach")), "bulk")
         sums = [F.sum(name).alias(f"s{i}") for i, name in enumerate(FEATURES)]
         products = [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"s{i}_{j}")
                     for i, j in _PAIRS]
