@@ -26,6 +26,9 @@ LOWER[65:91] += 32
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) \
     + np.uint64(1)
 _powers: dict[str, np.ndarray] = {}
+#: Parameter of the C library's ``mallopt``: larger allocations are returned when freed.
+_MMAP_THRESHOLD = -3
+_LARGE_BYTES = 1 << 20
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -140,15 +143,21 @@ def windows(first_word: np.ndarray, length: int) -> np.ndarray:
 
 
 def release_memory() -> None:
-    """Give freed memory back to the system: Python workers stay, their buffers need not."""
+    """Give freed memory back to the system: Python workers stay, their buffers need not.
+
+    From now on, the worker also returns each large array as soon as it is freed.
+    """
     pa.default_memory_pool().release_unused()
-    with suppress(AttributeError, OSError):  # only the GNU C library has this function
-        ctypes.CDLL(None).malloc_trim(0)
+    with suppress(AttributeError, OSError):  # only the GNU C library has these functions
+        library = ctypes.CDLL(None)
+        library.mallopt(_MMAP_THRESHOLD, _LARGE_BYTES)
+        library.malloc_trim(0)
 
 
 def text_batches(batches: Iterator[pa.RecordBatch], column: str | int, block_bytes: int = BLOCK_BYTES
                  ) -> Iterator[tuple[Block, pa.RecordBatch]]:
     """Each block of texts with its rows, so that results leave a worker in small pieces."""
+    release_memory()
     for batch in batches:
         for block in text_blocks(batch.column(column), block_bytes):
             yield block, batch.slice(block.first, block.rows)

@@ -12,10 +12,13 @@ from metaforge.llm.storage import stored
 
 def test_rows_without_ids_and_repeated_rows(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    docs = docs.withColumn("n_words", F.lit("stays")).withColumn("kept", F.lit(0))
+    columns = docs.columns
     docs = docs.unionByName(docs).withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id")))
     stages = dict(STAGES)
     for name in ("quality rules", "near duplicates", "benchmark decontamination"):
         docs = stored(stages[name](spark, docs, sf0001), "stage")
+    assert docs.columns[:-1] == columns and docs.filter("n_words != 'stays'").isEmpty()
     assert 0 < docs.count() == docs.select("text").distinct().count()
     benchmark = spark.read.parquet(f"{sf0001}/benchmark.parquet")
     numbered = docs.withColumn("doc_id", F.monotonically_increasing_id())
