@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaforge.llm.decontamination import find_benchmark_items
-from metaforge.llm.outliers import judge_documents
+from metaforge.llm.outliers import Quality
 from metaforge.llm.repeated_strings import remove_repeated_strings
 from metaforge.llm.row_filter import rows_in
 from metaforge.llm.shingle_join import link_similar_texts
 from metaforge.llm.storage import stored
+from metaforge.llm.text_statistics import with_text_statistics
 from metaforge.llm.tokens import decode_ids, encode_texts
 
-
 #: A unique number of each row, by which all stages but the last know it; ``doc_id`` may repeat
 #: or be NULL. A column of this name in the documents is replaced.
 ROW = "pipeline_row"
@@ -24,11 +24,16 @@ ROW = "pipeline_row"
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with a number for each row.
 
-    NULL and empty texts do not pass.
+    NULL and empty texts do not pass. Texts are read twice, for the estimates and for the
+    verdict, so that no copy of them is written and no row is moved.
     """
-    docs = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
-    judged = judge_documents(docs.withColumn("doc_id", F.col(ROW)))
-    return rows_in(docs, judged.filter("kept").select(F.col("doc_id").alias(ROW)), ROW)
+    columns = [c for c in docs.columns if c != ROW]
+    own = F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("own")
+    texts = docs.select(own, "doc_id", "lang", "source", "text")
+    quality = Quality(stored(with_text_statistics(texts.drop("own"), keep_text=False), "text-statistics"))
+    return quality.judged(with_text_statistics(texts)).filter("kept").select(
+        *[F.col("text") if c == "text" else F.col(f"own.`{c}`") for c in columns],
+        F.monotonically_increasing_id().alias(ROW))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +64,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (32-bit little-endian integers), and their decoding."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return decode_ids(encode_texts(docs.drop(ROW), path), path).withColumn(
+    # Stored in between, so that no task needs Python workers for both at a time.
+    encoded = stored(encode_texts(docs.drop(ROW), path), "token-ids")
+    return decode_ids(encoded, path).withColumn(
         "n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
