@@ -7,7 +7,6 @@ conversation and turn) count once.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import islice
 
@@ -151,8 +150,8 @@ def answer_verified_questions(matches: DataFrame, answers: DataFrame) -> DataFra
 
 # Statements ----------------------------------------------------------------
 
-#: Functions that call arbitrary Java methods; a statement naming one is refused.
-_JAVA_CALLS = re.compile(r"\b(try_)?(reflect|java_method)\b", re.IGNORECASE)
+#: Functions that call arbitrary Java methods; a statement that calls one is refused.
+_JAVA_CALLS = ("reflect", "try_reflect", "java_method")
 STATEMENTS_AT_ONCE = 256
 
 
@@ -164,40 +163,58 @@ class StatementResult:
     result_columns: int | None
 
 
+def query_session(spark: SparkSession) -> SparkSession:
+    """A new session for statements of unknown origin.
+
+    It sees none of the caller's views and settings, and has no functions that call Java.
+    """
+    session = spark.newSession()
+    registry = session._jsparkSession.sessionState().functionRegistry()
+    for name in _JAVA_CALLS:
+        registry.dropFunction(spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))
+    return session
+
+
 def query_text(spark: SparkSession, statement: str) -> str | None:
     """The statement as a read-only query text, or None when it is not one.
 
-    One trailing ';' and outer white space are removed. Spark's parser must accept
-    the rest twice: as it stands, and as a subquery. A command (DROP, INSERT,
-    CREATE, ...) or a second statement is no subquery, and a text that closes the
-    subquery's bracket does not stand alone. Nothing runs here.
+    One trailing ';' and outer white space are removed. Spark's parser must accept the rest
+    twice: as it stands, and as the query of a common table expression, where its grammar
+    allows no commands. A text that closes the expression's bracket does not stand alone.
+    Nothing runs here.
     """
     from pyspark.errors import ParseException
 
     text = statement.strip()
     if text.endswith(";"):
         text = text[:-1].strip()
-    if not text or _JAVA_CALLS.search(text):
-        return None
     parser = spark._jsparkSession.sessionState().sqlParser()
     try:
         parser.parsePlan(text)
-        parser.parsePlan("SELECT * FROM (\n" + text + "\n)")
+        parser.parsePlan("WITH statement AS (\n" + text + "\n) SELECT 1")
     except ParseException:
         return None
     return text
 
 
 def run_statement(spark: SparkSession, statement: str | None) -> StatementResult:
-    """Run one statement query-only and report its result size."""
+    """Run one statement query-only and report its result size.
+
+    In a ``query_session``, a statement that calls Java is rejected like a command.
+    """
+    from pyspark.errors import PySparkException
+
     text = None if statement is None else query_text(spark, statement)
     if text is None:
         return StatementResult(statement, "rejected", None, None)
     try:
         df = spark.sql(text)
         return StatementResult(statement, "ok", df.count(), len(df.columns))
-    except Exception:
-        return StatementResult(statement, "failed", None, None)
+    except Exception as error:
+        about = error.getMessageParameters() if isinstance(error, PySparkException) else None
+        routine = (about or {}).get("routineName", "").replace("`", "").lower()
+        status = "rejected" if routine.split(".")[-1] in _JAVA_CALLS else "failed"
+        return StatementResult(statement, status, None, None)
 
 
 RUN_SQL_SCHEMA = T.StructType([
@@ -209,6 +226,8 @@ def run_sql(statements: DataFrame, session: SparkSession, location: str, paralle
             ) -> DataFrame:
     """Run each distinct statement in ``session``, which holds the tables it may read.
 
+    Use a ``query_session`` for statements that are not known to be harmless.
+
     Spark's driver compiles the statements, so their texts pass through it, a bounded
     portion at a time; up to ``parallelism`` of them run together. The reports are
     written to ``location``, a new folder, portion by portion.

@@ -26,6 +26,8 @@ _TOP = r"\btop (\d{1,4}) nations?\b"
 _GRAINS = {"day": "daily|days?", "month": "monthly|months?", "quarter": "quarterly|quarters?",
            "year": "yearly|annual|annually|years?"}
 _AVERAGE = r"\b(?:average|mean|avg)\b"
+#: With an average, these ask for the mean of the periods' totals: "average daily revenue".
+_TOTALS = r"\b(?:daily|monthly|quarterly|yearly|annual|annually)\b"
 _FILLERS = ("a all and as by did each every for from give had have how i in is list made make me much "
             "nation of our overall per please show sum tell the to total us was we were what").split()
 
@@ -101,12 +103,14 @@ def translate_questions(questions: DataFrame, nation_values: DataFrame,
     def number(pattern: str, group: int) -> Column:
         return F.nullif(F.regexp_extract("rest", pattern, group), F.lit(""))
 
-    p = took(p, _RANGE, low=F.coalesce(number(_RANGE, 1), number(_RANGE, 2)), high=number(_RANGE, 3))
+    p = took(p, _RANGE, one=F.coalesce(number(_RANGE, 1), number(_RANGE, 2)), two=number(_RANGE, 3))
+    p = p.withColumns({"low": F.least("one", "two"), "high": F.greatest("one", "two")})
     p = took(p, _SINCE, since=number(_SINCE, 1))
     p = took(p, _BEFORE, before=number(_BEFORE, 1))
     p = took(p, _TOP, top=number(_TOP, 1))
     p = took(p, rf"\b{_YEAR}\b", years=F.regexp_extract_all("rest", F.lit(rf"\b{_YEAR}\b"), F.lit(1)))
     p = took(p, _AVERAGE, average=F.col("rest").rlike(_AVERAGE))
+    p = p.withColumn("of_totals", F.col("average") & F.col("rest").rlike(_TOTALS))
     p = took(p, measure_re, word=number(measure_re, 1))
     grains = F.filter(F.array(*(F.when(F.col("rest").rlike(rf"\b({words})\b"), F.lit(grain))
                                 for grain, words in _GRAINS.items())), lambda g: g.isNotNull())
@@ -117,7 +121,7 @@ def translate_questions(questions: DataFrame, nation_values: DataFrame,
     rules = F.size(F.filter(F.array("low", "since", "before"), lambda x: x.isNotNull())) + F.when(
         F.size("years") > 0, 1).otherwise(0)
     clear = ((F.size(left) == 0) & F.col("word").isNotNull() & (F.size("grains") <= 1) & (rules <= 1)
-             & (F.col("top").isNull() | (F.size("nations") == 0)
+             & (F.col("top").isNull() | (F.size("nations") == 0) & ~F.col("of_totals")
                 & F.coalesce(F.get("grains", F.lit(0)) == "year", F.lit(True))))
 
     names = F.create_map(*(F.lit(x) for word, m in measures.items() for x in (word, m.name)))
@@ -125,7 +129,8 @@ def translate_questions(questions: DataFrame, nation_values: DataFrame,
                            for x in (word, (m.default_aggregation or "sum").upper())))
     p = p.withColumns({
         "measure": names[F.col("word")], "grain": F.get("grains", F.lit(0)),
-        "value": F.concat(F.when(F.col("average"), F.lit("AVG")).otherwise(usual[F.col("word")]),
+        "value": F.concat(F.when(
+            F.col("average") & ~F.col("of_totals"), F.lit("AVG")).otherwise(usual[F.col("word")]),
                           F.lit("("), names[F.col("word")], F.lit(")"))})
     return p.select("conv_id", "turn", "item_pos", "question", "measure", "grain", F.when(
         clear, _statement(table.base_table, day, nation)).alias("sql"))
@@ -153,6 +158,10 @@ def _statement(base_table: str, day: str, nation: str) -> Column:
     grouped = F.concat(
         F.lit("SELECT "), F.array_join(F.array_append(keys, value), ", "), F.lit(f" FROM {base_table}"),
         where, F.coalesce(F.concat(F.lit(" GROUP BY "), places, F.lit(" ORDER BY "), places), F.lit("")))
+    mean = F.concat(F.lit("AVG("), "measure", F.lit(") AS "), "measure", F.lit(" FROM ("), grouped, F.lit(")"))
+    grouped = F.when(~F.col("of_totals"), grouped).when(F.col("by_nation"), F.concat(
+        F.lit("SELECT nation, "), mean, F.lit(" GROUP BY nation ORDER BY nation"))
+                                                        ).otherwise(F.concat(F.lit("SELECT "), mean))
     # A ranking per year numbers the nations of each year by themselves.
     per_year = F.col("grain").isNotNull()
     ranked = F.concat(

@@ -67,8 +67,7 @@ def run_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run every distinct analyst SQL statement query-only and report its result size."""
     t = Tables(spark, base_dir)
     stmts = C.message_items(t.chat_messages).filter(F.col("kind") == "sql")
-    # A session of its own keeps the caller's views out of reach, and as they are.
-    session = spark.newSession()
+    session = C.query_session(spark)
     Tables(session, base_dir).fact_nation_orders.createOrReplaceTempView("fact_nation_orders")
     return C.run_sql(stmts, session, work_location(spark, "run_sql"))
 
@@ -94,7 +93,7 @@ def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     Each distinct statement runs once, in a session of its own. ``answer`` is one row of
     the result as JSON; a result without rows leaves it NULL.
     """
-    session = spark.newSession()
+    session = C.query_session(spark)
     Tables(session, base_dir).fact_nation_orders.createOrReplaceTempView("fact_nation_orders")
     location = work_location(spark, "answer_questions")
     questions = write_and_read_back(natural_language_to_sql(spark, base_dir), f"{location}/questions")

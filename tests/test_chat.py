@@ -66,6 +66,28 @@ def test_statement_guard(spark, sf0001):
     assert spark.table("fact_nation_orders").count() == n
 
 
+def test_commands_have_no_effect(spark, scratch):
+    session = C.query_session(spark)
+    numbers = spark.range(5).cache()
+    assert numbers.count() == 5
+    session.range(3).createOrReplaceTempView("t")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    database = session.catalog.currentDatabase()
+    java = ["SELECT reflect('java.lang.System', 'setProperty', 'touched', 'yes')",
+            "SELECT `Try_Reflect`('java.lang.System', 'setProperty', 'touched', 'yes')",
+            "SELECT * FROM t WHERE java_method('java.lang.System', 'setProperty', 'touched', 'yes') = ''"]
+    commands = ["CLEAR CACHE", "USE other", "RESET", "SHOW TABLES", "UNCACHE TABLE t", "DROP VIEW t;"]
+    queries = ["SELECT 'reflect' AS word", "SELECT 1 AS reflect, 'CLEAR CACHE' AS java_method"]
+    table = spark.createDataFrame([(s,) for s in java + commands + queries], "value string")
+    got = {r["statement"]: r["status"] for r in C.run_sql(table, session, scratch + "/r").collect()}
+    assert got == {s: "rejected" for s in java + commands} | {s: "ok" for s in queries}
+    assert numbers.storageLevel.useMemory and "InMemory" in numbers.select(
+        "id")._jdf.queryExecution().executedPlan().toString()
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert session.catalog.currentDatabase() == database and session.table("t").count() == 3
+    assert spark._jvm.System.getProperty("touched") is None
+
+
 def test_run_sql_reports_every_distinct_statement(spark, sf001):
     res = {r["statement"]: r for r in P.run_sql(spark, sf001).collect()}
     items = P.message_items(spark, sf001).filter("kind = 'sql' AND value IS NOT NULL")
@@ -100,6 +122,12 @@ def test_translations_answer_the_question(spark, sf001):
         "average revenue per year between 2019 and 2021":
             "year(orderdate), AVG(revenue) FROM fact_nation_orders "
             "WHERE year(orderdate) >= 2019 AND year(orderdate) <= 2021 GROUP BY 1",
+        "average daily revenue": "AVG(r) FROM (SELECT SUM(revenue) r FROM fact_nation_orders GROUP BY orderdate)",
+        "mean monthly sales per nation in 2021":
+            f"n, AVG(r) FROM (SELECT {named} n, SUM(revenue) r FROM fact_nation_orders WHERE year(orderdate) "
+            "= 2021 GROUP BY 1, month(orderdate)) GROUP BY 1",
+        "revenue between 2021 and 2019": "SUM(revenue) FROM fact_nation_orders "
+                                         "WHERE year(orderdate) IN (2019, 2020, 2021)",
         "income 2019-2021": "SUM(revenue) FROM fact_nation_orders "
                             "WHERE year(orderdate) IN (2019, 2020, 2021)",
         "Revenue since 2023": "SUM(revenue) FROM fact_nation_orders WHERE year(orderdate) > 2022",
@@ -131,7 +159,7 @@ def test_only_single_queries_are_accepted(spark):
     accepted = ["-- c\nSELECT 1", "/* c */ SELECT 1", "SELECT* FROM range(3)", "(select(1))", "VALUES (1);"]
     refused = ["SELECT 1 AS a) x, (SELECT 2 AS b", "DROP TABLE t", "SELECT 1; SELECT 2", "",
                "FROM range(1) INSERT INTO t SELECT *", "SET a = 1", "CACHE TABLE t",
-               "SELECT reflect('java.lang.System', 'getProperty', 'a')", "SELECT `try_reflect`('a', 'b')"]
+               "CLEAR CACHE", "USE other", "RESET", "SHOW TABLES", "REFRESH t", "CALL p(a)"]
     assert [C.query_text(spark, s) is not None for s in accepted + refused] == \
         [True] * len(accepted) + [False] * len(refused)
 
