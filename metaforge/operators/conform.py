@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metaforge.sources.json_records import json_mark, with_marks, without_marks
+
 _ENTRIES = "__entries"
 
 
 def _entries(record: Column) -> Column:
-    # A map parse keeps keys in document order, repeated ones included; as text, a value
-    # is the JSON text of numbers and booleans, the text of strings, NULL for null.
+    # A map parse keeps keys in document order, repeated ones included. A value becomes the
+    # text of a string, the JSON text of anything else, and NULL for null.
+    mark = json_mark(record)
     return F.transform(
-        F.map_entries(F.from_json(record, "map<string,variant>")),
-        lambda e: F.struct(e["key"].alias("key"), F.when(
-            F.schema_of_variant(e["value"]) != "VOID", F.coalesce(
-                e["value"].try_cast("string"), F.to_json(e["value"]))).alias("value")))
+        F.map_entries(F.from_json(with_marks(record, mark), "map<string,string>")),
+        lambda e: F.struct(without_marks(e["key"], mark).alias("key"),
+                           without_marks(e["value"], mark).alias("value")))
 
 
 def _last_value(key_upper: str) -> Column:

@@ -132,6 +132,29 @@ def test_conforming_keeps_types_and_numbers(spark):
     assert [tuple(r) for r in rows] == [("12345678901234567890.5", "007", None)]
 
 
+def test_numbers_keep_their_digits_beside_repeated_keys(spark):
+    # Bodies made up for the test: long decimals, repeated keys, quotes and slashes in strings.
+    bodies = [r'[{"a": 12345678901234567890.5, "b": 1, "B": 2.10, "b": "x: 3, \"4\" \\"}, -0.0, "5", 1E+400]',
+              r' [[1, {"k": [0.12345678901234567890123456789]}], "\\\"", "-7,[8]", {"\"9": null, "": -1e5}, true]',
+              "[\"\\u0031 \\\\\", \"{\", null, [], {}]"]
+    df = spark.createDataFrame(list(enumerate(bodies)), "batch_id long, body string")
+    rows = split_json_records(df, keep=("batch_id",)).orderBy("batch_id", "record_pos").collect()
+
+    class Number(str):
+        pass
+
+    def parse(text):
+        return json.loads(text, object_pairs_hook=tuple, parse_int=Number, parse_float=Number)
+
+    want = [x for body in bodies for x in parse(body)]
+    got = [parse(r["record"]) for r in rows]
+    assert got == want and list(map(type, got)) == list(map(type, want))
+    assert [r["is_object"] for r in rows] == [isinstance(x, tuple) for x in want]
+    records = df.sparkSession.createDataFrame([(rows[0]["record"],)], "record string")
+    assert tuple(conform_records(records, ["A", "B", "C"]).first()) == (
+        "12345678901234567890.5", 'x: 3, "4" \\', None)
+
+
 def test_conform_golden(spark):
     # Records made up for the test.
     rows = [(1, '[{"a": "1"}]'), (2, '[{"a": "1", "A": "2"}]'), (3, '[{"b": "1", "x": "9"}]'),
