@@ -655,7 +655,95 @@ SELECT 'vault_config', table_name, count(*) FROM cfg GROUP BY table_name"""
 STREAM_DAILY_NATION_REVENUE = """
 SELECT orderdate, nation, sum(revenue) AS revenue FROM fact_nation_orders GROUP BY 1, 2"""
 
+# Warehouse columns over time -------------------------------------------------------
+
+COLUMN_TYPE_PERIODS = """
+WITH numbered AS (
+  SELECT attribute_id, upper(data_type) AS data_type, published_at,
+         row_number() OVER (PARTITION BY attribute_id ORDER BY published_at)
+         - row_number() OVER (PARTITION BY attribute_id, upper(data_type) ORDER BY published_at) AS island
+  FROM (SELECT DISTINCT attribute_id, data_type, published_at FROM published_columns)),
+islands AS (SELECT attribute_id, data_type, min(published_at) AS valid_from
+            FROM numbered GROUP BY attribute_id, data_type, island)
+SELECT i.*, (SELECT min(j.valid_from) FROM islands j WHERE j.attribute_id = i.attribute_id
+             AND j.valid_from > i.valid_from) AS valid_to
+FROM islands i"""
+OUTDATED_CONFIG_EXPORTS = f"""
+WITH cols AS (
+  SELECT a.id, c.label AS stage_schema
+  FROM catalog_assets a
+  JOIN catalog_assets t ON t.id = a.parent_id AND t.asset_type = 'UmlClass'
+  JOIN catalog_assets c ON c.id = t.in_collection AND c.asset_type = 'Collection'
+  WHERE a.asset_type = 'UmlAttribute' AND c.in_scheme = {_SCHEME.format(label='Source Systems')}),
+states AS (
+  SELECT e.batch_id, p.attribute_id, upper(arg_max(p.data_type, p.published_at)) AS present,
+         upper(arg_max(p.data_type, p.published_at) FILTER (p.published_at <= e.exported_at)) AS past
+  FROM config_exports e JOIN cols ON cols.stage_schema = e.stage_schema
+  JOIN published_columns p ON p.attribute_id = cols.id
+  GROUP BY e.batch_id, p.attribute_id),
+counts AS (SELECT batch_id, count(past) AS known, count(*) FILTER (past <> present) AS changed,
+                  count(*) FILTER (past IS NULL) AS new FROM states GROUP BY batch_id)
+SELECT e.batch_id, e.target_table, e.stage_schema, e.exported_at, coalesce(known, 0) AS known_columns,
+       coalesce(changed, 0) AS changed_columns, coalesce(new, 0) AS new_columns,
+       coalesce(changed + new, 0) > 0 AS outdated
+FROM config_exports e LEFT JOIN counts USING (batch_id)"""
+CARRY_RENAMED_COLUMNS = f"""
+WITH tables AS (
+  SELECT DISTINCT table_schema, table_name, 'schemes/' || {_SCHEME.format(label='Source Systems')}
+         || '/collections/' || {_esc('table_schema')} || '/classifiers/' || {_esc('table_name')} AS path
+  FROM info_columns),
+present AS (
+  SELECT c.table_schema, c.table_name, c.column_name, c.ordinal_position,
+         t.path || '/attributes/' || {_esc('c.column_name')} AS path,
+         coalesce((SELECT min(id) FROM catalog_assets k WHERE k.path = t.path), sha256(t.path)) AS parent
+  FROM (SELECT DISTINCT table_schema, table_name, column_name, ordinal_position FROM info_columns) c
+  JOIN tables t USING (table_schema, table_name)),
+stage AS (
+  SELECT a.id, a.path AS old, p.path AS new, p.column_name, p.parent, p.ordinal_position
+  FROM catalog_assets a LEFT JOIN column_tags g ON g.attribute_id = a.id
+  LEFT JOIN present p USING (table_schema, table_name, column_name)
+  WHERE a.asset_type = 'UmlAttribute' AND a.model_id = {_SCHEME.format(label='Source Systems')}),
+judged AS (
+  SELECT s.*, CASE
+    WHEN new <> old AND new NOT IN (SELECT path FROM catalog_assets)
+         AND count(*) OVER (PARTITION BY new) = 1 THEN 'renamed'
+    WHEN new <> old THEN 'conflict'
+    WHEN new IS NULL AND old NOT IN (SELECT path FROM present) THEN 'dropped'
+    ELSE 'kept' END AS result
+  FROM stage s)
+SELECT a.id, a.asset_type, CASE WHEN result = 'renamed' THEN new ELSE a.path END AS path,
+       CASE WHEN result = 'renamed' THEN column_name ELSE a.label END AS label, a.description, a.status,
+       a.in_scheme, a.in_collection, CASE WHEN result = 'renamed' THEN parent ELSE a.parent_id END AS parent_id,
+       a.model_id, a.identifying,
+       CASE WHEN result = 'renamed' THEN ordinal_position ELSE a.sort_order END AS sort_order,
+       a.public_state, a.tenant_id, coalesce(result, 'kept') AS outcome
+FROM catalog_assets a LEFT JOIN judged j ON j.id = a.id"""
+
+LOAD_DATA_VAULT = """
+WITH loads AS (
+  SELECT order_key, loaded_at, revenue, orderdate FROM fact_nation_orders
+  QUALIFY row_number() OVER (PARTITION BY order_key, loaded_at
+                             ORDER BY revenue DESC NULLS LAST, orderdate DESC NULLS LAST) = 1),
+history AS (
+  SELECT *, row_number() OVER w AS n, lag(revenue) OVER w AS old_revenue, lag(orderdate) OVER w AS old_date
+  FROM loads WINDOW w AS (PARTITION BY order_key ORDER BY loaded_at))
+SELECT 'H_ORDER' AS table_name, order_key, NULL AS nation, CAST(NULL AS DATE) AS orderdate,
+       NULL AS revenue, min(loaded_at) AS load_date FROM fact_nation_orders GROUP BY order_key
+UNION ALL
+SELECT 'H_NATION', NULL, nation, NULL, NULL, min(loaded_at) FROM fact_nation_orders
+WHERE nation IS NOT NULL GROUP BY nation
+UNION ALL
+SELECT 'L_ORDER_NATION_SOLD_IN', order_key, nation, NULL, NULL, min(loaded_at) FROM fact_nation_orders
+WHERE nation IS NOT NULL GROUP BY order_key, nation
+UNION ALL
+SELECT 'H_ORDER_S_ORDER', order_key, NULL, orderdate, revenue, loaded_at FROM history
+WHERE n = 1 OR revenue IS DISTINCT FROM old_revenue OR orderdate IS DISTINCT FROM old_date"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "load_data_vault": LOAD_DATA_VAULT,
+    "column_type_periods": COLUMN_TYPE_PERIODS,
+    "outdated_config_exports": OUTDATED_CONFIG_EXPORTS,
+    "carry_renamed_columns": CARRY_RENAMED_COLUMNS,
     "scan_info_tables": SCAN_INFO_TABLES,
     "scan_info_columns": SCAN_INFO_COLUMNS,
     "stage_schemas": STAGE_SCHEMAS,

@@ -72,6 +72,9 @@ def diff_results(spark_df, duck_sql: str, con) -> tuple[bool, str]:
         return False, f"columns missing from the Spark result: {missing}"
     got = spark_df.select([lower[c.lower()] for c in cols]).toPandas()
     got.columns = cols
+    for c, (_, kind) in zip(cols, spark_df.select([lower[c.lower()] for c in cols]).dtypes):
+        if kind in ("bigint", "int"):  # pandas turns integers beside NULLs into floats
+            got[c], expected[c] = (df[c].astype("Int64") for df in (got, expected))
     a = sorted(rows_of(got, cols), key=_key)
     b = sorted(rows_of(expected, cols), key=_key)
     if a == b:
