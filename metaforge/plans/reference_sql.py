@@ -739,7 +739,45 @@ UNION ALL
 SELECT 'H_ORDER_S_ORDER', order_key, NULL, orderdate, revenue, loaded_at FROM history
 WHERE n = 1 OR revenue IS DISTINCT FROM old_revenue OR orderdate IS DISTINCT FROM old_date"""
 
+REVENUE_RESTATEMENTS = """
+WITH loads AS (
+  SELECT order_key, loaded_at, revenue, nation, orderdate FROM fact_nation_orders
+  QUALIFY row_number() OVER (PARTITION BY order_key, loaded_at ORDER BY revenue DESC NULLS LAST,
+                             nation DESC NULLS LAST, orderdate DESC NULLS LAST) = 1),
+months AS (SELECT DISTINCT CAST(date_trunc('month', orderdate) AS DATE) AS month FROM fact_nation_orders),
+reported AS (
+  SELECT m.month, l.order_key, l.nation, l.revenue FROM months m
+  JOIN loads l ON l.loaded_at < m.month + INTERVAL 1 MONTH AND l.orderdate >= m.month
+       AND l.orderdate < m.month + INTERVAL 1 MONTH
+  WHERE NOT EXISTS (SELECT 1 FROM loads k WHERE k.order_key = l.order_key AND k.loaded_at > l.loaded_at
+                    AND k.loaded_at < m.month + INTERVAL 1 MONTH)),
+latest AS (
+  SELECT CAST(date_trunc('month', orderdate) AS DATE) AS month, order_key, nation, revenue,
+         (SELECT min(loaded_at) FROM loads k WHERE k.order_key = l.order_key)
+         >= date_trunc('month', orderdate) + INTERVAL 1 MONTH AS late
+  FROM loads l QUALIFY row_number() OVER (PARTITION BY order_key ORDER BY loaded_at DESC) = 1)
+SELECT month, nation, sum(reported) AS reported_revenue, sum(present) AS current_revenue,
+       count(*) FILTER (late) AS late_orders
+FROM (SELECT month, nation, revenue AS reported, NULL AS present, false AS late FROM reported
+      UNION ALL SELECT month, nation, NULL, revenue, late FROM latest WHERE month IS NOT NULL)
+GROUP BY month, nation"""
+DRILL_ACROSS_FACTS = """
+WITH placed AS (
+  SELECT o_orderkey, r_name AS region, year(o_orderdate) AS year, o_totalprice
+  FROM orders LEFT JOIN customer ON c_custkey = o_custkey
+  LEFT JOIN nation ON n_nationkey = c_nationkey LEFT JOIN region ON r_regionkey = n_regionkey),
+measures AS (
+  SELECT region, year, 1 AS one_order, 0 AS one_item, CAST(o_totalprice AS DECIMAL(18,2)) AS revenue,
+         NULL AS quantity FROM placed
+  UNION ALL
+  SELECT region, year, 0, 1, NULL, CAST(l_quantity AS DECIMAL(18,2))
+  FROM lineitem LEFT JOIN placed ON o_orderkey = l_orderkey)
+SELECT region, year, sum(one_order) AS orders, sum(one_item) AS items, sum(revenue) AS revenue,
+       sum(quantity) AS quantity FROM measures GROUP BY region, year"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "revenue_restatements": REVENUE_RESTATEMENTS,
+    "drill_across_facts": DRILL_ACROSS_FACTS,
     "load_data_vault": LOAD_DATA_VAULT,
     "column_type_periods": COLUMN_TYPE_PERIODS,
     "outdated_config_exports": OUTDATED_CONFIG_EXPORTS,
