@@ -49,6 +49,26 @@ def test_licences(spark, documents):
         (-1, "mit"), (-5, "apache"), (-5, "cc-by-nc")}
 
 
+def test_usual_notices(spark, documents):
+    """Notices that the model has not learned from, and sentences that only look like one."""
+    notices = {
+        "# it under the terms of the GNU General Public License as published by\n# anyone": {"gpl"},
+        "GPLv3": {"gpl"}, "GPL-3.0-or-later": {"gpl"}, "SPDX-License-Identifier: LGPL-2.1": {"lgpl"},
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and "
+        "associated documentation files": {"mit"},
+        "You may choose between the MIT License or the Apache License, Version 2.0.": {"mit", "apache"},
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": {"bsd"},
+        "The data are published under CC BY-SA 4.0.": {"cc-by-sa"}, "Photos: CC-BY 4.0 license": {"cc-by"},
+        "She was granted permission to use the harbour, free of charge.": set(),
+        "The Apache helicopter landed beside the public library.": set(),
+        "The general public is welcome; a license is needed for the boat.": set()}
+    own = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(notices)], "doc_id long, text string")
+    found = find_licences(own.unionByName(documents.select("doc_id", "text"))).filter("doc_id < 0").collect()
+    assert [{r["family"] for r in found if r["doc_id"] == -1 - i} for i in range(len(notices))] == \
+        list(notices.values())
+    assert find_licences(own.limit(0)).isEmpty()
+
+
 def test_quoted_messages(spark):
     first = "Shall we meet on Monday? The old office is still free. Bring the plans along."
     second = "Monday suits me well. I have no key for the office."
