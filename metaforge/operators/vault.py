@@ -25,6 +25,10 @@ from metaforge.schemas import HUB_LOAD_COLUMNS, LINK_LOAD_COLUMNS, SATELLITE_LOA
 from metaforge.sources.tables import CatalogGraph
 
 VAULT_SCHEMA = "DATA_VAULT"
+#: Optional column of hub and satellite loads: the distinct stage columns behind their list.
+SOURCE_COLUMNS = "source_columns"
+
+
 def _null():
     return F.lit(None).cast("string")
 
@@ -106,21 +110,27 @@ def _key_attribute_loads(attrs: DataFrame, lineage: DataFrame, is_key: bool) ->
                   .groupBy("stage_schema", "stage_table",
                            F.upper("object_label").alias("obj"), "stage_column")
                   .agg(F.count(F.lit(1)).alias("_c")))
-    return per_column.groupBy(keys).agg(counted_list("stage_column", "_c").alias("columns"))
+    return per_column.groupBy(keys).agg(
+        counted_list("stage_column", "_c").alias("columns"),
+        F.array_sort(F.collect_list("stage_column")).alias(SOURCE_COLUMNS))
 
 
-def hub_loads_from_keys(attrs: DataFrame, lineage: DataFrame) -> DataFrame:
-    """One hub load per stage table and object whose business key the table feeds."""
+def hub_loads_from_keys(attrs: DataFrame, lineage: DataFrame, *extra: str) -> DataFrame:
+    """One hub load per stage table and object whose business key the table feeds.
+
+    ``extra`` may name ``SOURCE_COLUMNS``, the array of distinct columns behind the list.
+    """
     hub = F.concat(F.lit("H_"), F.col("obj"))
     return _key_attribute_loads(attrs, lineage, True).select(
         F.col("stage_schema").alias("STAGE_SCHEMA"), F.col("stage_table").alias("STAGE_TABLE"),
         F.lit(VAULT_SCHEMA).alias("HUB_SCHEMA"), hub.alias("HUB_NAME"), hub.alias("HUB_ALIAS"),
         _null().alias("H_COLUMN_NAME"), _null().alias("BK_COLUMN_NAME"),
-        F.col("columns").alias("BK_SOURCE_COLUMN_LIST"), _null().alias("SLICE_SRC_COLUMN_LIST"))
+        F.col("columns").alias("BK_SOURCE_COLUMN_LIST"), _null().alias("SLICE_SRC_COLUMN_LIST"),
+        *extra)
 
 
-def hub_loads_from_relationships(g: CatalogGraph, rels: DataFrame,
-                                 lineage: DataFrame) -> DataFrame:
+def hub_loads_from_relationships(g: CatalogGraph, rels: DataFrame, lineage: DataFrame,
+                                 *extra: str) -> DataFrame:
     """Hub loads for the range object of each relationship.
 
     Every key attribute of the range object (any scheme) multiplies the
@@ -128,7 +138,7 @@ def hub_loads_from_relationships(g: CatalogGraph, rels: DataFrame,
     the row count decides aliasing and all stage columns, repeats included,
     form the list. The rows are first counted per stage column (combined in
     each task before the shuffle); count and list are then built once per group and
-    joined to its columns.
+    joined to its columns. ``extra`` may name ``SOURCE_COLUMNS``.
     """
     keys = g.attribute.filter(F.col("identifying") == F.lit(True)).select(
         F.col("parent_id").alias("range_id"))
@@ -139,7 +149,8 @@ def hub_loads_from_relationships(g: CatalogGraph, rels: DataFrame,
     repeated = F.array_repeat(F.col("stage_column"), F.col("_c").cast("int"))
     lists = per_column.groupBy(*part).agg(
         F.sum("_c").alias("_total"),
-        F.array_join(F.array_sort(F.flatten(F.collect_list(repeated))), ",").alias("_columns"))
+        F.array_join(F.array_sort(F.flatten(F.collect_list(repeated))), ",").alias("_columns"),
+        F.array_sort(F.collect_list("stage_column")).alias(SOURCE_COLUMNS))
     hub = F.concat(F.lit("H_"), _u("range_label"))
     alias = F.when(F.col("_total") > 1,
                    F.concat(hub, F.lit("_"), _u("stage_table"), F.lit("_"), _u("stage_column"))
@@ -149,16 +160,16 @@ def hub_loads_from_relationships(g: CatalogGraph, rels: DataFrame,
         F.lit(VAULT_SCHEMA).alias("HUB_SCHEMA"), hub.alias("HUB_NAME"), alias.alias("HUB_ALIAS"),
         _null().alias("H_COLUMN_NAME"), _null().alias("BK_COLUMN_NAME"),
         F.col("_columns").alias("BK_SOURCE_COLUMN_LIST"),
-        _null().alias("SLICE_SRC_COLUMN_LIST")).distinct()
+        _null().alias("SLICE_SRC_COLUMN_LIST"), *extra).distinct()
 
 
-def hub_loads(from_keys: DataFrame, from_relationships: DataFrame) -> DataFrame:
+def hub_loads(from_keys: DataFrame, from_relationships: DataFrame, *extra: str) -> DataFrame:
     """Set union of both hub load kinds (NULLs compare equal)."""
-    return from_keys.select(HUB_LOAD_COLUMNS).union(
-        from_relationships.select(HUB_LOAD_COLUMNS)).distinct()
+    return from_keys.select(*HUB_LOAD_COLUMNS, *extra).union(
+        from_relationships.select(*HUB_LOAD_COLUMNS, *extra)).distinct()
 
 
-def satellite_loads(attrs: DataFrame, lineage: DataFrame) -> DataFrame:
+def satellite_loads(attrs: DataFrame, lineage: DataFrame, *extra: str) -> DataFrame:
     """One satellite load per stage table and object, over its non-key attributes."""
     hub = F.concat(F.lit("H_"), F.col("obj"))
     return _key_attribute_loads(attrs, lineage, False).select(
@@ -166,7 +177,7 @@ def satellite_loads(attrs: DataFrame, lineage: DataFrame) -> DataFrame:
         F.lit(VAULT_SCHEMA).alias("SAT_SCHEMA"),
         F.concat(hub, F.lit("_S_"), F.col("obj")).alias("SAT_NAME"),
         hub.alias("REFERENCED_OBJECT_NAME"), _null().alias("REFERENCED_HASH_COLUMN"),
-        F.col("columns").alias("DELTA_HASH_SRC_COLUMN_LIST"))
+        F.col("columns").alias("DELTA_HASH_SRC_COLUMN_LIST"), *extra)
 
 
 def link_loads(rels: DataFrame, lineage: DataFrame) -> DataFrame:
@@ -229,17 +240,18 @@ class VaultDerivation:
         self.lineage = lineage
         return self
 
-    def hubs_from_keys(self) -> DataFrame:
-        return hub_loads_from_keys(self.attributes, self.lineage)
+    def hubs_from_keys(self, *extra: str) -> DataFrame:
+        return hub_loads_from_keys(self.attributes, self.lineage, *extra)
 
-    def hubs_from_relationships(self) -> DataFrame:
-        return hub_loads_from_relationships(self.g, self.relationships, self.lineage)
+    def hubs_from_relationships(self, *extra: str) -> DataFrame:
+        return hub_loads_from_relationships(self.g, self.relationships, self.lineage, *extra)
 
-    def hubs(self) -> DataFrame:
-        return hub_loads(self.hubs_from_keys(), self.hubs_from_relationships())
+    def hubs(self, *extra: str) -> DataFrame:
+        return hub_loads(self.hubs_from_keys(*extra), self.hubs_from_relationships(*extra), *extra)
 
-    def satellites(self) -> DataFrame:
-        return satellite_loads(self.attributes, self.lineage).select(SATELLITE_LOAD_COLUMNS)
+    def satellites(self, *extra: str) -> DataFrame:
+        return satellite_loads(self.attributes, self.lineage, *extra).select(
+            *SATELLITE_LOAD_COLUMNS, *extra)
 
     def links(self) -> DataFrame:
         return link_loads(self.relationships, self.lineage).select(LINK_LOAD_COLUMNS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metaforge.operators import answers as A
 from metaforge.operators import chat as C
 from metaforge.operators import semantic as S
 from metaforge.operators.text_to_sql import translate_questions
@@ -72,6 +73,21 @@ def run_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.run_sql(stmts, session, work_location(spark, "run_sql"))
 
 
+def propose_verified_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Questions without a verified query, with the working statement that answers them most often.
+
+    Only the statements that answered such questions run, query-only.
+    """
+    messages = C.unique_messages(_messages(spark, base_dir))
+    location = work_location(spark, "propose_verified_queries")
+    answered = write_and_read_back(
+        A.answering_statements(messages, C.verified_queries_frame(spark)), f"{location}/answered")
+    session = C.query_session(spark)
+    Tables(session, base_dir).fact_nation_orders.createOrReplaceTempView("fact_nation_orders")
+    reports = C.run_sql(answered.select(F.col("sql").alias("value")), session, f"{location}/reports")
+    return A.propose_verified_queries(answered, reports.filter("status = 'ok'"))
+
+
 def chart_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The synonym request's result reshaped for charting."""
     v = S.semantic_view(Tables(spark, base_dir).fact_nation_orders)

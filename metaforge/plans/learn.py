@@ -1,4 +1,4 @@
-"""Jobs that learn from curated catalog content."""
+"""Jobs that learn from curated catalog content and from the source tables' values."""
 
 from __future__ import annotations
 
@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaforge.operators import learn as L
+from metaforge.operators import references as R
 from metaforge.operators import vault as V
 from metaforge.plans.vault import derivation
-from metaforge.sources.tables import SOURCE_SYSTEMS, Tables, scheme_id
+from metaforge.session import work_location
+from metaforge.sources.sinks import write_and_read_back
+from metaforge.sources.tables import SOURCE_SYSTEMS, Tables, scheme_id, table_path
+
+SOURCE_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "nation", "region")
 
 
 def predict_business_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,3 +32,11 @@ def suggest_column_mappings(spark: SparkSession, base_dir: str) -> DataFrame:
                             F.col("target_id") == F.col("attribute_id")).select(
         "stage_column", "attribute_id")
     return L.suggest_column_mappings(unmapped, mapped, d.attributes)
+
+
+def discover_key_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns of the source tables that refer to another table's key, judged by their values."""
+    tables = {name: spark.read.parquet(table_path(base_dir, name)) for name in SOURCE_TABLES}
+    values = write_and_read_back(R.column_values(tables),
+                                 work_location(spark, "discover_key_references") + "/values")
+    return R.key_references(tables, values)

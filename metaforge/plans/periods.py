@@ -1,12 +1,14 @@
-"""Revenue of calendar periods: from daily summaries, restated, and beside other facts."""
+"""Revenue of calendar periods: from daily summaries, restated, forecast, and beside other facts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metaforge.functions.columns import trim_ws
 from metaforge.operators import restatements as R
 from metaforge.operators import summaries as S
+from metaforge.operators.forecasts import forecast_months
 from metaforge.session import work_location
 from metaforge.sources.sinks import overwrite_table
 from metaforge.sources.tables import Tables
@@ -41,6 +43,14 @@ def revenue_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.revenue_restatements(Tables(spark, base_dir).fact_nation_orders)
 
 
+def forecast_nation_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each nation's monthly revenue for the coming year, and a backtest over the last one."""
+    fact = Tables(spark, base_dir).fact_nation_orders
+    named = fact.select(F.upper(trim_ws("nation")).alias("nation"), "orderdate", "revenue").filter(
+        "nation != ''")
+    return forecast_months(named, "nation", "orderdate", "revenue")
+
+
 def _amount(value: str) -> Column:
     """An exact amount with two decimals; NULL for what is no number."""
     number = F.col(value).cast("double")

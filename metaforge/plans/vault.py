@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metaforge.operators import graph as G
 from metaforge.operators import vault as V
 from metaforge.operators.conform import conform_records as _conform
+from metaforge.operators.vault_checks import config_problems
 from metaforge.plans.exports import exported_records
 from metaforge.schemas import CONFIG_TABLES, HUB_LOAD_COLUMNS, all_string_schema
 from metaforge.session import ensure_checkpoint_dir, work_location
@@ -86,6 +87,15 @@ def dangling_link_references(spark: SparkSession, base_dir: str) -> DataFrame:
     return resolved_derivation(spark, base_dir).dangling()
 
 
+def validate_vault_config(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the warehouse lacks to serve the derived hub, satellite and link loads."""
+    d = resolved_derivation(spark, base_dir)
+    hubs, links = d.hubs(V.SOURCE_COLUMNS), d.links()
+    return config_problems(hubs, d.satellites(V.SOURCE_COLUMNS), links,
+                           V.dangling_link_references(links, hubs),
+                           Tables(spark, base_dir).info_columns)
+
+
 def objects_without_business_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Business objects without a key, which get links but no hub load."""
     d = derivation(spark, base_dir)

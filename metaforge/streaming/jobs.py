@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metaforge.operators import assets as A
-from metaforge.operators.chat import flatten_messages
+from metaforge.operators.answers import question_outcomes
+from metaforge.operators.chat import flatten_messages, unique_messages
 from metaforge.operators.semantic import latest_load_order
 from metaforge.plans.publish import source_system_assets
 from metaforge.schemas import ASSET_COLUMNS, INPUT_SCHEMAS
@@ -139,6 +140,63 @@ def stream_message_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_message_stream(src, f"{out}/items", f"{out}/checkpoint")
 
 
+# Question outcomes -------------------------------------------------------------------
+
+OUTCOME_SCHEMA = T.StructType([
+    T.StructField("conv_id", T.LongType()), T.StructField("turn", T.LongType()),
+    T.StructField("item_pos", T.IntegerType()), T.StructField("question", T.StringType()),
+    T.StructField("outcome", T.StringType()), T.StructField("wait_seconds", T.DoubleType()),
+    T.StructField("from_suggestion", T.BooleanType())])
+#: Stored messages are spread over this many folders by conversation.
+MESSAGE_FOLDERS = 32
+
+
+def keep_question_outcomes(messages: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Keep the outcome of every user question while messages arrive in any order.
+
+    Each batch stores its messages, then derives the questions of the conversations it
+    touched anew from all their messages so far: a late answer, suggestion or repeated message
+    thus corrects earlier rows. A replay of a batch writes its own folders again.
+    """
+    spark = messages.sparkSession
+    stored_schema = T.StructType([*messages.schema.fields, T.StructField("batch", T.LongType()),
+                                  T.StructField("folder", T.IntegerType())])
+    spark.createDataFrame([], OUTCOME_SCHEMA).write.mode("overwrite").parquet(
+        f"{target}/outcomes/batch=-1")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        folder = F.pmod(F.xxhash64("conv_id"), F.lit(MESSAGE_FOLDERS)).cast("int")
+        batch.withColumn("folder", folder).write.mode("overwrite").partitionBy("folder").parquet(
+            f"{target}/messages/batch={batch_id}")
+        stored = spark.read.schema(stored_schema).parquet(f"{target}/messages")
+        arrived = stored.filter(F.col("batch") == batch_id)
+        folders = [r["folder"] for r in arrived.select("folder").distinct().collect()]
+        touched = stored.filter(F.col("folder").isin(folders)).join(
+            arrived.select("conv_id").distinct(), "conv_id", "left_semi")
+        question_outcomes(unique_messages(touched)).write.mode("overwrite").parquet(
+            f"{target}/outcomes/batch={batch_id}")
+
+    _run(messages.writeStream.foreachBatch(merge), checkpoint)
+    return current_question_outcomes(spark, target)
+
+
+def current_question_outcomes(spark: SparkSession, target: str) -> DataFrame:
+    """The newest row of each question in a table of ``keep_question_outcomes``."""
+    rows = spark.read.schema(T.StructType([*OUTCOME_SCHEMA.fields, T.StructField("batch", T.LongType())])
+                             ).parquet(f"{target}/outcomes")
+    key = ["conv_id", "turn", "item_pos"]
+    rest = [f.name for f in OUTCOME_SCHEMA.fields if f.name not in key]
+    newest = rows.groupBy(*key).agg(F.max(F.struct("batch", *rest)).alias("newest"))
+    return newest.select(*key, *[f"newest.{c}" for c in rest])
+
+
+def stream_question_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each user question was answered, from the chat log read as a stream."""
+    out = work_location(spark, "stream_question_outcomes")
+    src = read_stream(spark, stream_source(base_dir, "chat_messages"), "chat_messages")
+    return keep_question_outcomes(src, f"{out}/table", f"{out}/checkpoint")
+
+
 # Publishing stage columns --------------------------------------------------------------
 
 def publish_column_stream(t: Tables, columns: DataFrame, target: str,
