@@ -78,8 +78,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "do
     ``shard`` or ``slot`` are replaced. An empty table stays empty.
     """
     spark = docs.sparkSession
-    docs = docs.drop("shard", "slot")
-    key = F.col(id_col).cast("string")
+    # Rows travel as one column, so that theirs cannot clash with the working columns.
+    docs = docs.drop("shard", "slot").select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    key = F.col("id").cast("string")
     rows = docs.count()
     partitions = min(MAX_PARTITIONS, max(8, math.ceil(rows / ROWS_PER_BLOCK)))
     blocks = max(1, math.ceil(rows / min(partitions, shards) / ROWS_PER_BLOCK))
@@ -93,7 +94,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "do
         draw = F.xxhash64(F.lit(seed + turn), key)
         cut = F.floor((draw / F.lit(2.0 ** 64) + 0.5) * blocks)
         return with_position(df.withColumn("_draw", draw).withColumn("_cut", cut),
-                             group, "_cut", [F.col("_draw"), F.col(id_col)], name
+                             group, "_cut", [F.col("_draw"), F.col("id")], name
                              ).drop("_draw", "_cut")
 
     lines = spark.range(1).select(
@@ -103,7 +104,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "do
     dealt = (local.join(lines, F.col("_partition") == F.col("_line"))
              .withColumn("shard", F.size(F.filter("_ends", lambda end: end <= F.col("_rank"))))
              .drop("_partition", "_line", "_ends", "_rank"))
-    return permuted(dealt, "shard", 2, "slot")
+    return permuted(dealt, "shard", 2, "slot").select("row.*", "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:

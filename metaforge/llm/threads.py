@@ -3,9 +3,10 @@
 Mails and forum posts carry what they answer as quoted lines, marked by ``>`` once per
 level. A message's lines are parsed into levels; level 0 is its own text. Quoted text is
 cut into sentences, which are normalised and hashed, so that neither wrapped lines nor
-shortened quotes matter, and matched with the latest and the first earlier message that
-wrote them itself. The message most of whose sentences are quoted on the lowest level is
-the one that is answered. A message quoted as a whole comes before those that share
+shortened quotes matter. Sentences, and runs of two and four of them, are matched with the
+latest and the first earlier message that wrote them itself. A run counts more than all
+shorter runs within it, so that common sentences are told apart by their neighbours. The
+message with the most votes on the lowest level is the one that is answered. A message quoted as a whole comes before those that share
 sentences with it, and of several with the same text, the one that itself quotes what is
 quoted a level deeper. Messages linked by answers form a conversation, in which every answer comes
 after what it answers and nothing is said twice.
@@ -13,7 +14,7 @@ after what it answers and nothing is said twice.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from metaforge.llm.ranking import with_position
 from metaforge.llm.storage import stored
 
+#: Votes for runs of two and of four sentences; a single sentence has one.
+PAIR, FOUR = 4, 16
 #: Votes of a quote for a message with the same whole text, and the same text and quote.
 WHOLE, WHOLE_WITH_QUOTE = 2 ** 20, 2 ** 40
 MESSAGES_PER_BLOCK = 10_000
@@ -48,36 +51,56 @@ def _plain(text: Column) -> Column:
     return F.when(plain != "", plain).otherwise(F.regexp_replace(text, r"\s+", ""))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is worked out once however often it is used."""
+    return F.transform(F.array(value), lambda once: use(once))[0]
+
+
+def _doubled(runs: Column, length: int) -> Column:
+    """Hashes of runs of twice the length, from those of all runs of ``length`` sentences."""
+    return F.zip_with(F.slice(runs, 1, F.greatest(F.size(runs) - length, F.lit(0))),
+                      F.slice(runs, length + 1, F.size(runs)), lambda a, b: F.xxhash64(a, b))
+
+
 def _passages(lines: Column) -> Column:
-    """Hashes of what each level says, with their votes: sentences, the whole, and with its quote."""
+    """Hashes of what each level says, with their votes.
+
+    These are sentences, runs of two and four sentences, the whole, and the whole with its quote.
+    """
     said = F.filter(lines, lambda line: ~line["content"].rlike(INTRODUCTION))
 
     def content(level: Column) -> Column:
         return F.array_join(F.transform(F.filter(said, lambda line: line["level"] == level),
                                         lambda line: line["content"]), " ")
 
-    def passage(hashed: Column, votes: int) -> Column:
-        return F.struct(hashed.alias("passage"), F.lit(votes).cast("long").alias("votes"))
+    def passages(hashes: Column, votes: int) -> Column:
+        return F.transform(hashes, lambda hashed: F.struct(
+            hashed.alias("passage"), F.lit(votes).cast("long").alias("votes")))
+
+    def runs(text: Column) -> Column:
+        sentences = F.filter(F.transform(F.split(text, r"(?<=[.!?])\s+"), _plain),
+                             lambda sentence: sentence != "")
+        return _let(F.transform(sentences, lambda s: F.xxhash64(s)), lambda single: _let(
+            _doubled(single, 1), lambda pairs: F.array_distinct(F.concat(
+                passages(single, 1), passages(pairs, PAIR), passages(_doubled(pairs, 2), FOUR)))))
 
-    def of(level: Column) -> Column:
-        sentences = F.array_distinct(F.filter(F.transform(
-            F.split(content(level), r"(?<=[.!?])\s+"), _plain), lambda sentence: sentence != ""))
-        whole, quote = _plain(content(level)), _plain(content(level + 1))
-        return F.when(whole != "", F.concat(
-            F.transform(sentences, lambda sentence: passage(F.xxhash64(sentence), 1)),
-            F.array(passage(F.xxhash64(whole, F.lit("whole")), WHOLE),
-                    passage(F.xxhash64(whole, quote), WHOLE_WITH_QUOTE))))
+    def of(text: Column, quote: Column) -> Column:
+        return _let(_plain(text), lambda whole: F.when(whole != "", F.concat(
+            runs(text), passages(F.array(F.xxhash64(whole, F.lit("whole"))), WHOLE),
+            passages(F.array(F.xxhash64(whole, _plain(quote))), WHOLE_WITH_QUOTE))))
 
     levels = F.array_distinct(F.transform(lines, lambda line: line["level"]))
-    return F.transform(levels, lambda level: F.struct(level.alias("level"),
-                                                      of(level).alias("passages")))
+    return F.transform(levels, lambda level: F.struct(
+        level.alias("level"),
+        _let(content(level), lambda text: of(text, content(level + 1))).alias("passages")))
 
 
 def _answers(messages: DataFrame) -> DataFrame:
     """For each message that quotes an earlier one: the message it answers."""
-    said = (messages.filter("box is not null and at is not null")
-            .select("box", "at", F.inline(_passages(F.col("lines"))))
-            .select("box", "at", "level", F.inline("passages"))
+    passages = (messages.filter("box is not null and at is not null")
+                .select("box", "at", F.inline(_passages(F.col("lines"))))
+                .select("box", "at", "level", F.inline("passages")))
+    said = (stored(passages, "passages")  # texts are parsed once
             .withColumn("part", F.floor(F.col("at") / MESSAGES_PER_BLOCK))
             .withColumn("wrote", F.when(F.col("level") == 0, F.col("at"))))
     # The writers before each quote: those of its own part of the box, then those of earlier
@@ -139,14 +162,15 @@ def build_conversations(messages: DataFrame, box_col: str = "conv_id", order_col
     answers = stored(_answers(parsed), "answered")
     threads = _threads(answers)
     links = answers.join(threads, ["box", "at"]).select(
-        F.col("box").alias("_box"), F.col("at").alias("_at"), "answered",
-        F.col("root").alias("thread"), "depth")
-    placed = (messages.join(links, reduce(Column.__and__, [
-        F.col(box_col) == F.col("_box"), F.col(order_col) == F.col("_at")]), "left")
-        .drop("_box", "_at").withColumn(text_col, own_text(lines))
-        .withColumn("thread", F.coalesce("thread", order_col))
-        .withColumn("depth", F.coalesce("depth", F.lit(0)))
-        .withColumn("_thread", F.struct(box_col, "thread"))
-        .withColumn("_part", F.floor(F.col(order_col) / MESSAGES_PER_BLOCK)))
-    return with_position(placed, "_thread", "_part", [F.col(order_col), F.col(text_col)],
-                         "position").drop("_thread", "_part")
+        "box", "at", "answered", F.col("root").alias("thread"), "depth")
+    # Messages travel as one column, so that theirs cannot clash with the working columns.
+    placed = (messages.withColumn(text_col, own_text(lines))
+              .select(F.struct("*").alias("message"), F.col(box_col).alias("box"),
+                      F.col(order_col).alias("at"), F.col(text_col).alias("own"))
+              .join(links, ["box", "at"], "left")
+              .withColumn("thread", F.coalesce("thread", "at"))
+              .withColumn("depth", F.coalesce("depth", F.lit(0)))
+              .withColumn("group", F.struct("box", "thread"))
+              .withColumn("part", F.floor(F.col("at") / MESSAGES_PER_BLOCK)))
+    return with_position(placed, "group", "part", [F.col("at"), F.col("own")], "position").select(
+        "message.*", *new)

@@ -133,3 +133,10 @@ def test_communication_matrix():
         want = math.comb(5, k) * math.comb(10, 4 - k) / math.comb(15, 4)
         assert drawn[k] / 20_000 == pytest.approx(want, abs=0.015)
     assert abs(draw_hypergeometric(rng, 10 ** 12, 10 ** 12, 10 ** 11) - 5 * 10 ** 10) < 10 ** 7
+
+
+def test_shards_keep_columns_named_like_working_columns(spark):
+    names = ["_group", "_block", "_line", "_cut", "_draw", "_rank", "row", "id", "_partition"]
+    docs = spark.createDataFrame([(i, *names) for i in range(100)], ["doc_id", *names])
+    got = shuffle_into_shards(docs, 7).collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(100)) and all(r[n] == n for r in got for n in names)
