@@ -15,6 +15,7 @@ after what it answers and nothing is said twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,20 +127,25 @@ def _answers(messages: DataFrame) -> DataFrame:
 
 
 def _threads(answers: DataFrame) -> DataFrame:
-    """Follow answers to the first message, twice as far in every round."""
-    paths = stored(answers.select("box", "at", F.col("answered").alias("root"),
-                                  F.lit(1).alias("depth")), "answers")
+    """Follow answers to the first message, twice as far in every round.
+
+    Messages that have arrived there take no part in later rounds.
+    """
+    moving = stored(answers.select("box", "at", F.col("answered").alias("root"), F.lit(1).alias("depth"),
+                                   F.lit(False).alias("arrived")), "answers")
+    arrived = []
     while True:
-        further = paths.select("box", F.col("at").alias("root"), F.col("root").alias("next"),
-                               F.col("depth").alias("more"))
-        joined = paths.join(further, ["box", "root"], "left")
-        step = stored(joined.select(
+        further = reduce(DataFrame.unionByName, [*arrived, moving]).select(
+            "box", F.col("at").alias("root"), F.col("root").alias("next"),
+            F.col("depth").alias("more"), F.col("arrived").alias("last"))
+        step = stored(moving.join(further, ["box", "root"], "left").select(
             "box", "at", F.coalesce("next", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")), "answers")
-        paths = step.drop("moved")
-        if step.filter("moved").isEmpty():
-            return paths
+            F.coalesce("last", F.lit(True)).alias("arrived")), "answers")
+        arrived.append(step.filter("arrived"))
+        moving = step.filter("not arrived")
+        if moving.isEmpty():
+            return reduce(DataFrame.unionByName, arrived).drop("arrived")
 
 
 def build_conversations(messages: DataFrame, box_col: str = "conv_id", order_col: str = "turn",

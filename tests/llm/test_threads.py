@@ -70,3 +70,12 @@ def test_columns_named_like_working_columns(spark):
     got = build_conversations(rows).orderBy("turn").collect()
     assert [r["answered"] for r in got] == [None, 0] and [r["text"] for r in got] == ["Hello there.", "Hi."]
     assert all(r[n] == n for r in got for n in names)
+
+
+def test_long_and_short_threads(spark):
+    """Every message answers the one before it in its box."""
+    rows = [(box, turn, (f"> Message {turn - 1}.\n" if turn else "") + f"Message {turn}.")
+            for box, length in ((1, 75), (2, 1), (3, 2), (4, 5)) for turn in range(length)]
+    got = build_conversations(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    assert len(got) == len(rows)
+    assert all((r["thread"], r["depth"], r["position"]) == (0, r["turn"], r["turn"]) for r in got)
