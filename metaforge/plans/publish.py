@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from metaforge.operators import assets as A
 from metaforge.operators import metadata as md
 from metaforge.schemas import ASSET_COLUMNS
-from metaforge.sources.sinks import overwrite_table, read_back
+from metaforge.sources.sinks import overwrite_table, read_back, write_and_read_back
 from metaforge.sources.tables import REPORTING, SOURCE_SYSTEMS, Tables, scheme_id
-from metaforge.session import ensure_checkpoint_dir, work_location
+from metaforge.session import work_location
 
 
 @dataclass
 class IncomingAssets:
+    """The assets of one publish, and the start of all their paths."""
+
+    root: str
     collections: DataFrame
     classifiers: DataFrame
     attributes: DataFrame
@@ -32,11 +35,20 @@ class IncomingAssets:
         return A.union_assets(self.collections, self.classifiers, self.attributes)
 
 
-def source_system_assets(t: Tables, catalog: DataFrame,
-                         tenant: str = A.DEFAULT_TENANT) -> IncomingAssets:
-    """Collections, classifiers and attributes of the stage tree, ids resolved against ``catalog``."""
+def _parents(catalog: DataFrame) -> DataFrame:
+    """The assets that others can lie below: names in a path are escaped, so its parts are plain."""
+    return catalog.filter(~F.col("path").contains("/attributes/"))
+
+
+def source_system_assets(t: Tables, catalog: DataFrame, tenant: str = A.DEFAULT_TENANT,
+                         to_merge: bool = False) -> IncomingAssets:
+    """Collections, classifiers and attributes of the stage tree, ids resolved against ``catalog``.
+
+    With ``to_merge`` the ids of attributes are left to the merge with ``catalog``, which joins
+    them by path anyway.
+    """
     scheme = scheme_id(t.catalog_schemes, SOURCE_SYSTEMS)
-    ids = A.existing_ids(catalog)
+    ids = A.existing_ids(_parents(catalog))
     lc = t.load_config
     names = lc.groupBy(F.col("stage_schema").alias("schema")).agg(
         F.max(F.concat(F.lit("Loading type: "), F.col("load_type"))).alias("description"))
@@ -48,15 +60,19 @@ def source_system_assets(t: Tables, catalog: DataFrame,
     cols = md.stage_columns(t.info_columns, tables).select(
         F.col("table_schema").alias("schema"), F.col("table_name").alias("table"),
         F.col("column_name").alias("column"), "order")
-    att = A.attributes(cols, cls, scheme, ids, tenant)
-    return IncomingAssets(coll, cls, att)
+    att = A.attributes(cols, cls, scheme, None if to_merge else A.existing_ids(catalog), tenant)
+    return IncomingAssets(_root(scheme), coll, cls, att)
+
+
+def _root(scheme: str | None) -> str:
+    return f"schemes/{scheme}/" if scheme else ""
 
 
 def business_rule_assets(t: Tables, catalog: DataFrame,
                          tenant: str = A.DEFAULT_TENANT) -> IncomingAssets:
-    """The reporting tree: rule schemas, access-layer rules and their columns."""
+    """The reporting tree: rule schemas, access-layer rules and their columns, to be merged."""
     scheme = scheme_id(t.catalog_schemes, REPORTING)
-    ids = A.existing_ids(catalog)
+    ids = A.existing_ids(_parents(catalog))
     rules = t.business_rules
     names = md.rule_schemas(rules).select(F.col("business_rule_schema").alias("schema"),
                                           "description")
@@ -68,23 +84,21 @@ def business_rule_assets(t: Tables, catalog: DataFrame,
     cols = md.rule_columns(t.info_columns, rules).select(
         F.col("table_schema").alias("schema"), F.col("table_name").alias("table"),
         F.col("column_name").alias("column"), "order")
-    att = A.attributes(cols, cls, scheme, ids, tenant)
-    return IncomingAssets(coll, cls, att)
+    att = A.attributes(cols, cls, scheme, None, tenant)
+    return IncomingAssets(_root(scheme), coll, cls, att)
 
 
 def publish(catalog: DataFrame, incoming: IncomingAssets, out_dir: str) -> DataFrame:
     """Merge ``incoming`` into ``catalog``, write catalog and outcomes below ``out_dir``.
 
-    The catalog goes to ``out_dir/catalog`` (a new location, never the input's)
-    and the outcomes to ``out_dir/outcomes``. Rerunning with the same inputs and
+    The catalog goes to ``out_dir/catalog`` (a new location, never the input's), with what
+    happened to each asset beside it, and the outcomes to ``out_dir/outcomes``. Rerunning with the same inputs and
     ``out_dir`` overwrites both with the same rows. Returns the catalog as stored.
     """
-    spark = catalog.sparkSession
-    ensure_checkpoint_dir(spark)
-    merged, outcomes = A.merge_and_report(catalog, incoming.all())
+    merged, outcomes = A.merge_and_report(
+        catalog, incoming.all(), lambda rows: write_and_read_back(rows, f"{out_dir}/catalog"), incoming.root)
     overwrite_table(outcomes, f"{out_dir}/outcomes")
-    overwrite_table(merged, f"{out_dir}/catalog")
-    return read_back(spark, f"{out_dir}/catalog", merged.schema)
+    return merged
 
 
 def outcomes_of(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -135,7 +149,7 @@ def publish_source_systems(spark: SparkSession, base_dir: str, out_dir: str) ->
     """Publish the stage tree of ``base_dir`` into its catalog, writing below ``out_dir``."""
     t = Tables(spark, base_dir)
     cat = t.catalog_assets
-    return publish(cat, source_system_assets(t, cat), out_dir)
+    return publish(cat, source_system_assets(t, cat, to_merge=True), out_dir)
 
 
 def publish_business_rules(spark: SparkSession, base_dir: str, out_dir: str,

@@ -1,5 +1,7 @@
 """Laws of the merge and of the jobs, on generated inputs."""
 
+import hashlib
+
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -88,3 +90,21 @@ def test_single_join_publish_equals_separate_merge_and_outcomes(spark, sf001):
 
     assert rows(merged) == rows(upsert_assets(t.catalog_assets, incoming).select(ASSET_COLUMNS))
     assert rows(outcomes) == rows(upsert_outcomes(t.catalog_assets, incoming))
+
+
+def test_merge_finds_ids_and_outcomes_by_path(spark):
+    # A catalog made up for the test: one path is stored twice, one lies outside the publish.
+    existing = spark.createDataFrame(
+        [("1", "r/a", "A"), ("2", "r/b", "old"), ("3", "r/b", "B"), ("4", "x/c", "C")],
+        "id string, path string, label string")
+    incoming = spark.createDataFrame([("r/a", "A"), ("r/b", "B"), ("r/new", "N"), ("r/new", "N")],
+                                     "path string, label string")
+    merged, outcomes = merge_and_report(existing, incoming, lambda rows: rows, "r/")
+    new = hashlib.sha256(b"r/new").hexdigest()
+    assert sorted((r["id"], r["path"], r["label"]) for r in merged.collect()) == sorted(
+        [("1", "r/a", "A"), ("2", "r/b", "B"), ("3", "r/b", "B"), ("4", "x/c", "C"),
+         (new, "r/new", "N"), (new, "r/new", "N")])
+    assert sorted((r["path"], r["outcome"], r["changed_fields"]) for r in outcomes.collect()) == [
+        ("r/a", "unchanged", 0), ("r/b", "updated", 1), ("r/new", "created", 0)]
+    assert sorted(map(tuple, outcomes.collect()), key=repr) == sorted(
+        map(tuple, upsert_outcomes(existing, incoming).collect()), key=repr)
