@@ -175,7 +175,7 @@ def republish_source_systems(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_location(spark, "republish_source_systems")
     first = publish_source_systems(spark, base_dir, f"{out}/first")
     t = Tables(spark, base_dir)
-    return A.upsert_outcomes(first, source_system_assets(t, first).all())
+    return A.upsert_outcomes(first, source_system_assets(t, first, to_merge=True).all())
 
 
 def orphan_assets(spark: SparkSession, base_dir: str) -> DataFrame:

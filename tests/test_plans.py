@@ -1,5 +1,7 @@
 """Plan shape: no Python UDFs, no cartesian products, filters and columns pushed to scans."""
 
+import re
+
 import pytest
 
 from metaforge.plans import analytics, chat, metadata, publish, vault
@@ -75,3 +77,9 @@ def test_no_single_task_or_pairwise_steps(spark, sf0001, name):
     for bad in ("SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin",
                 "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in p, f"{name} plans {bad}"
+
+
+def test_a_repeated_publish_looks_up_no_attribute_ids(spark, sf0001):
+    lookups = re.findall(r"FileScan parquet \[id#\d+,path#\d+\].*", plan(
+        publish.republish_source_systems(spark, sf0001)))
+    assert lookups and all("/attributes/" in scan for scan in lookups)
