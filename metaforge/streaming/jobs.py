@@ -209,7 +209,7 @@ def publish_column_stream(t: Tables, columns: DataFrame, target: str,
     """
     spark = columns.sparkSession
     static_t = _StreamingColumns(t, columns)
-    incoming = source_system_assets(static_t, t.catalog_assets).attributes
+    incoming = source_system_assets(static_t, t.catalog_assets, to_merge=True).attributes
     _run(A.as_assets(incoming).writeStream.format("parquet").option("path", target)
          .outputMode("append"), checkpoint)
     arrived = spark.read.schema(A.as_assets(incoming).schema).parquet(target)

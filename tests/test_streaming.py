@@ -99,3 +99,11 @@ def test_column_publish_stream_equals_batch_merge(spark, sf001, scratch):
     got = J.publish_column_stream(t, J.read_stream(spark, src, "info_columns", 1),
                                   f"{scratch}/incoming", f"{scratch}/ck")
     assert rows(got) == rows(P.upsert_assets(spark, sf001))
+
+
+def test_streamed_columns_get_their_ids_from_the_merge_alone(spark, sf0001, scratch):
+    source = J.read_stream(spark, J.stream_source(sf0001, "info_columns"), "info_columns")
+    merged = J.publish_column_stream(Tables(spark, sf0001), source, f"{scratch}/t", f"{scratch}/c")
+    arrived = spark.read.parquet(f"{scratch}/t")
+    assert arrived.count() and not arrived.filter("id is not null").count()
+    assert not merged.join(arrived.select("path"), "path", "left_semi").filter("id is null").count()
