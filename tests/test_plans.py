@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from metaforge.plans import analytics, chat, metadata, publish, vault
+from metaforge.plans import analytics, chat, drift, metadata, publish, vault
 
 CORE = [
     (metadata.stage_tables, "stage_tables"), (metadata.stage_columns, "stage_columns"),
@@ -83,3 +83,26 @@ def test_a_repeated_publish_looks_up_no_attribute_ids(spark, sf0001):
     lookups = re.findall(r"FileScan parquet \[id#\d+,path#\d+\].*", plan(
         publish.republish_source_systems(spark, sf0001)))
     assert lookups and all("/attributes/" in scan for scan in lookups)
+
+
+def broadcast_parts(df) -> str:
+    """The parts of the plan whose rows are sent whole to every executor."""
+    parts, depth = [], None
+    for line in plan(df).splitlines():
+        at = len(line) - len(line.lstrip(" :+-"))
+        depth = None if depth is not None and at <= depth else depth
+        if depth is None and "BroadcastExchange" in line:
+            depth = at
+        if depth is not None:
+            parts.append(line)
+    return "\n".join(parts)
+
+
+def unwritten(df, path):
+    return df
+
+
+def test_renamed_columns_are_never_broadcast(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(drift, "write_and_read_back", unwritten)
+    sent = broadcast_parts(drift.carry_renamed_columns(spark, sf0001))
+    assert "column_name" not in sent and "UmlAttribute" not in sent
