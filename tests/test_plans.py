@@ -106,3 +106,9 @@ def test_renamed_columns_are_never_broadcast(spark, sf0001, monkeypatch):
     monkeypatch.setattr(drift, "write_and_read_back", unwritten)
     sent = broadcast_parts(drift.carry_renamed_columns(spark, sf0001))
     assert "column_name" not in sent and "UmlAttribute" not in sent
+
+
+def test_missing_columns_are_never_broadcast(spark, sf0001):
+    sent = broadcast_parts(drift.missing_column_impact(spark, sf0001))
+    assert "info_columns" not in sent and "catalog_assets.parquet" not in "".join(
+        line for line in sent.splitlines() if "UmlAttribute" in line)
