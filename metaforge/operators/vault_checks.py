@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metaforge.functions.columns import never_broadcast
 from metaforge.operators.vault import SOURCE_COLUMNS
 
 _LOAD = ["load_table", "STAGE_SCHEMA", "STAGE_TABLE", "load_name"]
@@ -30,12 +31,12 @@ def config_problems(hubs: DataFrame, satellites: DataFrame, links: DataFrame, da
         link, allowMissingColumns=True)
 
     place = [F.col("table_schema").alias("STAGE_SCHEMA"), F.col("table_name").alias("STAGE_TABLE")]
-    tables = info_columns.select(*place).distinct()
+    tables = never_broadcast(info_columns.select(*place).distinct())
     missing_tables = loads.join(tables, ["STAGE_SCHEMA", "STAGE_TABLE"], "left_anti").select(
         *_LOAD, F.lit("missing_table").alias("problem"), F.lit(None).cast("string").alias("item"))
 
-    columns = info_columns.select(*place, F.col("column_name").alias("item"),
-                                  F.upper("data_type").alias("type")).distinct()
+    columns = never_broadcast(info_columns.select(
+        *place, F.col("column_name").alias("item"), F.upper("data_type").alias("type")).distinct())
     sources = (loads.join(tables, ["STAGE_SCHEMA", "STAGE_TABLE"], "left_semi")
                .select(*_LOAD, "HUB_NAME", (F.size(SOURCE_COLUMNS) == 1).alias("single"),
                        F.explode(SOURCE_COLUMNS).alias("item"))

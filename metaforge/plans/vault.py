@@ -90,8 +90,11 @@ def dangling_link_references(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_vault_config(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the warehouse lacks to serve the derived hub, satellite and link loads."""
     d = resolved_derivation(spark, base_dir)
-    hubs, links = d.hubs(V.SOURCE_COLUMNS), d.links()
-    return config_problems(hubs, d.satellites(V.SOURCE_COLUMNS), links,
+    out = work_location(spark, "validate_vault_config")
+    hubs = write_and_read_back(d.hubs(V.SOURCE_COLUMNS), f"{out}/hubs")
+    satellites = write_and_read_back(d.satellites(V.SOURCE_COLUMNS), f"{out}/satellites")
+    links = write_and_read_back(d.links(), f"{out}/links")
+    return config_problems(hubs, satellites, links,
                            V.dangling_link_references(links, hubs),
                            Tables(spark, base_dir).info_columns)
 

@@ -112,3 +112,9 @@ def test_missing_columns_are_never_broadcast(spark, sf0001):
     sent = broadcast_parts(drift.missing_column_impact(spark, sf0001))
     assert "info_columns" not in sent and "catalog_assets.parquet" not in "".join(
         line for line in sent.splitlines() if "UmlAttribute" in line)
+
+
+def test_checked_columns_are_never_broadcast(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(vault, "write_and_read_back", unwritten)
+    sent = broadcast_parts(vault.validate_vault_config(spark, sf0001))
+    assert "data_type" not in sent
