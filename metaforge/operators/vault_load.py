@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from metaforge.functions.columns import never_broadcast
 from metaforge.operators.history import changes
 
 
@@ -23,6 +24,10 @@ def key_hash(columns: list[str]) -> Column:
     return F.sha2(F.concat(*[F.concat(F.length(t), F.lit(":"), t) for t in texts]), 256)
 
 
+def _hashed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.select(key_hash(keys).alias("hash_key"), *rows.columns)
+
+
 class VaultLoader:
     """Loads one stage table into the vault tables below ``target``, one Parquet table each.
 
@@ -42,19 +47,25 @@ class VaultLoader:
         return [*dict.fromkeys(self.hubs.values()), *[link["LINK_NAME"] for link in self.links],
                 *[s["SAT_NAME"] for s in self.satellites]]
 
-    def _append(self, table: str, rows: DataFrame, key: list[str]) -> None:
-        """Add the rows whose ``key`` the table does not hold."""
+    def _stored(self, table: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        """The table's rows, without their hash; an empty table is made where there is none."""
         path = f"{self.target}/{table}"
-        rows.limit(0).write.mode("ignore").parquet(path)
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-        rows.join(stored.select(key), key, "left_anti").write.mode("append").parquet(path)
+        _hashed(rows, keys).limit(0).write.mode("ignore").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def _append(self, table: str, rows: DataFrame, keys: list[str], *at: str) -> None:
+        """Add the rows whose ``keys``, and time ``at``, the table does not hold.
+
+        Rows are compared by the keys themselves, which are much shorter than their hash.
+        """
+        new = rows.join(self._stored(table, rows, keys).select(*keys, *at), [*keys, *at], "left_anti")
+        _hashed(new, keys).write.mode("append").parquet(f"{self.target}/{table}")
 
     def _load_keys(self, table: str, stage: DataFrame, columns: list[str]) -> None:
         """One row for each combination of filled keys, with the time it was first loaded."""
         rows = (stage.dropna(subset=columns).groupBy(*columns)
-                .agg(F.min(self.loaded_at).alias("load_date"))
-                .select(key_hash(columns).alias("hash_key"), *columns, "load_date"))
-        self._append(table, rows, ["hash_key"])
+                .agg(F.min(self.loaded_at).alias("load_date")))
+        self._append(table, rows, columns)
 
     def _load_satellite(self, config: Row, stage: DataFrame) -> None:
         """One row for the first load of a key and for each that differs from the load before it.
@@ -64,18 +75,15 @@ class VaultLoader:
         """
         keys, values = (self.keys[config["REFERENCED_OBJECT_NAME"]],
                         _columns(config["DELTA_HASH_SRC_COLUMN_LIST"]))
-        path = f"{self.target}/{config['SAT_NAME']}"
         loads = (stage.dropna(subset=[*keys, self.loaded_at]).groupBy(*keys, self.loaded_at)
                  .agg(F.max(F.struct(*values)).alias("row"))
-                 .select(key_hash(keys).alias("hash_key"), *keys, "row.*",
-                         F.col(self.loaded_at).alias("load_date")))
-        loads.limit(0).write.mode("ignore").parquet(path)
-        stored = stage.sparkSession.read.schema(loads.schema).parquet(path)
+                 .select(*keys, "row.*", F.col(self.loaded_at).alias("load_date")))
+        stored = self._stored(config["SAT_NAME"], loads, keys)
         # What is stored of these keys takes part in the comparison, but is not added again.
-        at = ["hash_key", "load_date"]
-        known = stored.join(loads.select("hash_key").distinct(), "hash_key", "left_semi")
+        at = [*keys, "load_date"]
+        known = stored.join(never_broadcast(loads.select(keys).distinct()), keys, "left_semi")
         timeline = known.unionByName(loads.join(stored.select(at), at, "left_anti"))
-        self._append(config["SAT_NAME"], changes(timeline, ["hash_key"], "load_date", values), at)
+        self._append(config["SAT_NAME"], changes(timeline, keys, "load_date", values), keys, "load_date")
 
     def load(self, stage: DataFrame) -> None:
         """Add a batch of stage rows. Batches must come in the order of their load times."""

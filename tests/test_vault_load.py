@@ -7,6 +7,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from metaforge.operators import vault_load
+from metaforge.operators.history import changes
 from metaforge.plans.vault_load import load_orders_into
 
 
@@ -38,3 +40,12 @@ def test_history_of_an_order(spark, scratch):
     got = load_orders_into(spark, fact, scratch + "/v").filter("table_name = 'H_ORDER_S_ORDER'")
     assert sorted((r["order_key"], str(r["load_date"])[5:7], r["revenue"] and int(r["revenue"]))
                   for r in got.collect()) == [(1, "01", 5), (1, "02", 7), (1, "04", 5), (2, "01", None)]
+
+
+def test_loads_are_compared_by_their_short_keys(spark, sf0001, scratch, monkeypatch):
+    compared = []
+    monkeypatch.setattr(vault_load, "changes", lambda rows, by, *rest: compared.append((by, rows.columns))
+                        or changes(rows, by, *rest))
+    fact = spark.read.parquet(os.path.join(sf0001, "fact_nation_orders.parquet"))
+    load_orders_into(spark, fact, f"{scratch}/v")
+    assert compared == [(["order_key"], ["order_key", "revenue", "orderdate", "load_date"])]
