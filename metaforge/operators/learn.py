@@ -98,3 +98,21 @@ def suggest_column_mappings(unmapped: DataFrame, mapped: DataFrame, attrs: DataF
             .select("stage_attribute_id", "stage_schema", "stage_table", "stage_column",
                     F.col("attribute_id").alias("suggested_attribute_id"),
                     "attribute_label", "object_label", "support", "confidence"))
+
+
+def suggest_mappings_by_name(unmapped: DataFrame, mapped: DataFrame, attrs: DataFrame) -> DataFrame:
+    """The suggestions of all unmapped columns, stored once for all columns of one name.
+
+    A name that many tables use is also mapped to many attributes, so that one row per column
+    and attribute would grow with the square of the warehouse. Here every column that has
+    suggestions gives one row without ``suggested_attribute_id``, and one column of each
+    ``name_key`` gives a further row for each attribute suggested to all columns of that key.
+    """
+    columns = ["stage_attribute_id", "stage_schema", "stage_table", "stage_column"]
+    keyed = unmapped.select(column_name_key("stage_column").alias("name_key"), *columns)
+    examples = keyed.groupBy("name_key").agg(F.min(F.struct(*columns)).alias("example"))
+    suggested = suggest_column_mappings(examples.select("example.*"), mapped, attrs).withColumn(
+        "name_key", column_name_key("stage_column"))
+    known = mapping_scores(mapped).join(attrs.select("attribute_id"), "attribute_id", "left_semi")
+    members = keyed.join(known.select("name_key").distinct(), "name_key", "left_semi")
+    return members.unionByName(suggested, allowMissingColumns=True)

@@ -56,3 +56,18 @@ def test_suggestions_match_brute_force(spark):
     for sid, col in [("s1", "Customer_Id"), ("s2", "ORDER_NO_7"), ("s3", "ID")]:
         assert sorted(got[sid]) == sorted(counts[key(col)].items())
     assert "s4" not in got
+
+
+def test_columns_of_one_name_share_their_suggestions(spark):
+    # Columns and mappings made up for the test: 30 tables and 20 attributes use the same name.
+    mapped = spark.createDataFrame([("ID", f"a{i}") for i in range(20)], "stage_column string, attribute_id string")
+    attrs = mapped.select("attribute_id", F.lit("Id").alias("attribute_label"), F.lit("O").alias("object_label"))
+    unmapped = spark.createDataFrame(
+        [(f"s{i}", "S", f"T{i}", "id") for i in range(30)] + [("other", "S", "T", "UNSEEN")],
+        "stage_attribute_id string, stage_schema string, stage_table string, stage_column string")
+    got = L.suggest_mappings_by_name(unmapped, mapped, attrs)
+    assert got.count() == 30 + 20
+    columns = got.filter("suggested_attribute_id is null").select("name_key", *unmapped.columns)
+    whole = columns.join(got.filter("suggested_attribute_id is not null").drop(*unmapped.columns), "name_key")
+    full = L.suggest_column_mappings(unmapped, mapped, attrs)
+    assert sorted(map(tuple, whole.select(full.columns).collect())) == sorted(map(tuple, full.collect()))
