@@ -15,10 +15,13 @@ from metaforge.llm.shingle_join import link_similar_texts
 from metaforge.llm.storage import stored
 from metaforge.llm.text_statistics import with_text_statistics
 from metaforge.llm.tokens import decode_ids, encode_texts
+from metaforge.session import send_small_batches
 
 #: A unique number of each row, by which all stages but the last know it; ``doc_id`` may repeat
 #: or be NULL. A column of this name in the documents is replaced.
 ROW = "pipeline_row"
+#: So many row numbers are small enough for every task.
+BROADCAST_ROWS = 1_000_000
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,6 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     NULL and empty texts do not pass. Texts are read twice, for the estimates and for the
     verdict, so that no copy of them is written and no row is moved.
     """
+    send_small_batches(spark)
     columns = [c for c in docs.columns if c != ROW]
     own = F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("own")
     texts = docs.select(own, "doc_id", "lang", "source", "text")
@@ -41,6 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     One row stays where that id is repeated; NULL ids come last.
     """
+    send_small_batches(spark)
     key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
     groups = link_similar_texts(docs.select(key.alias("key"), "text"), "key")
     return rows_in(docs, groups.filter("key = component_id").select(f"key.{ROW}"), ROW)
@@ -48,6 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without strings that an earlier text has; a document goes if nothing is left of it."""
+    send_small_batches(spark)
     cut = remove_repeated_strings(docs, ROW, whole_characters=True)
     text = F.col("kept").cast("string")
     return (cut.filter("n_removed = 0 or octet_length(kept) > 0")
@@ -56,13 +62,20 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item.
+
+    The documents to drop are known before the join. While they are few, each task gets their
+    numbers, and no text is moved.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return rows_in(docs, find_benchmark_items(docs, benchmark, ROW), ROW, listed=False)
+    leaks = stored(find_benchmark_items(docs, benchmark, ROW).select(ROW).distinct(), "benchmark-leaks")
+    few = leaks.count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(leaks) if few else leaks, docs[ROW] == leaks[ROW], "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document (32-bit little-endian integers), and their decoding."""
+    send_small_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Stored in between, so that no task needs Python workers for both at a time.
     encoded = stored(encode_texts(docs.drop(ROW), path), "token-ids")

@@ -300,7 +300,9 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                             _write_sets(folder, bits))
     counts = open_.select("shingles").mapInArrow(_count_in_sets, "key long, n long")
     shared = write_files(by_shard(counts, "key", bits), _write_shared(folder, bits))
-    files = spark.createDataFrame([tuple(f) for f in set_files], FILE_SCHEMA)
+    # As an Arrow table, the list needs no Python workers of its own kind, which would stay for a while.
+    files = spark.createDataFrame(pa.table(
+        {name: [f[name] for f in set_files] for name in ("first_shard", "last_shard", "file")}), FILE_SCHEMA)
     entries = files.repartition(max(1, len(set_files))).mapInArrow(
         _index_entries(shared, bits), "shingle long, name long, size int, position int")
     links = by_shard(entries, "shingle", bits).mapInArrow(_links(set_files, bits), "a long, b long")

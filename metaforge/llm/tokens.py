@@ -25,6 +25,8 @@ from metaforge.llm.storage import new_location
 
 LOOKUP_BYTES = 1 << 20
 DECODED_ROWS = 1000
+#: A task that has listed so many words starts anew, and may list some again.
+SEEN_WORDS = 1 << 19
 
 
 def load_tokenizer(path: str) -> str:
@@ -37,8 +39,10 @@ def load_tokenizer(path: str) -> str:
 
 def _distinct_words(text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)
         for batch in batches:
-            seen = np.zeros(0, np.uint64)
+            if len(seen) > SEEN_WORDS:
+                seen = seen[:0]
             for block in textscan.text_blocks(batch.column(text_col)):
                 starts, ends, _ = block.words()
                 keys, first = np.unique(block.word_hashes(starts, ends), return_index=True)

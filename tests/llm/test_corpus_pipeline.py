@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES
+import corpus_pipeline
+from corpus_pipeline import ROW, STAGES
 from metaforge.llm.decontamination import find_benchmark_items
 from metaforge.llm.row_filter import rows_in
 from metaforge.llm.storage import stored
+from metaforge.session import BATCH_BYTES, send_small_batches
 
 
 def test_rows_without_ids_and_repeated_rows(spark, sf0001):
@@ -32,3 +35,33 @@ def test_rows_in_a_list(spark):
     assert sorted(r["text"] for r in kept) == sorted(str(i) for i in range(50) if i % 7 in (3, 5))
     assert rows_in(rows, some, "id", listed=False).count() == 50 - len(kept)
     assert rows_in(rows, some.limit(0), "id").isEmpty()
+
+
+@pytest.mark.parametrize("most", [1_000_000, 0])
+def test_leaks_are_dropped_by_a_join(spark, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(corpus_pipeline, "BROADCAST_ROWS", most)
+    # The question and the documents are made up for this test.
+    item = "The baker sells fresh bread and warm rolls at the old market every single morning before work."
+    spark.createDataFrame([("q1", item)], "item_id string, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    texts = [f"Before it. {item} Behind it.", "Nothing of it stands here.", None, item, ""]
+    docs = stored(spark.createDataFrame(list(enumerate(texts)), f"{ROW} long, `a.text` string")
+                  .select(F.lit(7).alias("doc_id"), F.col("`a.text`").alias("text"), "`a.text`", ROW), "docs")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    assert sorted(row[ROW] for row in left.collect()) == [1, 2, 4]
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Python" not in plan and "InArrow" not in plan
+
+
+def test_batches_of_long_texts_are_small(spark):
+    key, size = BATCH_BYTES
+    session = spark.newSession()
+    send_small_batches(session)
+    assert session.conf.get(key) == size
+    texts = session.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    rows = texts.mapInArrow(lambda batches: (b.slice(0, 1) for b in batches), "text string").count()
+    assert 10 <= rows <= 30
+    session.conf.set(key, "5000000")
+    send_small_batches(session)
+    assert session.conf.get(key) == "5000000"
