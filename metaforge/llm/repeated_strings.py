@@ -28,7 +28,7 @@ from metaforge.llm.hash_table import (
     HashTable, by_shard, columns_of, find, save_arrays, shard_bits, write_files)
 from metaforge.llm.passages import sliding_minimum
 from metaforge.llm.storage import new_location
-from metaforge.llm.suffix_array import common_prefixes, suffix_array
+from metaforge.llm.suffix_array import common_prefixes, eight_bytes, suffix_array
 from metaforge.llm.tokens import ragged
 
 STRING_BYTES = 100
@@ -38,10 +38,62 @@ ARRAY_BYTES = 1 << 20
 #: Strings around seeds with more places than this are dealt by their whole content.
 FREQUENT_SEED = 100_000
 _LAST = np.iinfo(np.int64).max
-_PLACE_BITS = 28
+_PLACE_BITS = 15
+#: Strings whose seeds are chosen at once, so few that their hashes stay in the processor's cache.
+_AT_ONCE = (1 << _PLACE_BITS) - STRING_BYTES
 _SNIPPET = "key long, row long, id long, start long, strings int, content long, snippet binary"
 _ENDING = 4
 _GRAMS = STRING_BYTES - GRAM_BYTES + 1
+_PLACES = np.arange(1 << _PLACE_BITS, dtype=np.uint32)
+_ORDER = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
+_FACTOR = np.uint32(0x9E3779B1)
+_KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _order_hashes(data: np.ndarray) -> np.ndarray:
+    """A 32-bit number for each gram; the smallest one near a string chooses its seed."""
+    hashes, reach = _ORDER[data], 1
+    while reach < GRAM_BYTES:
+        ahead = hashes[reach:]
+        hashes = hashes[:-reach] * _FACTOR
+        hashes += ahead
+        hashes ^= hashes >> np.uint32(15)
+        reach *= 2
+    hashes *= _FACTOR
+    return hashes
+
+
+def _gram_keys(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the grams at ``places``."""
+    words, keys = eight_bytes(data), np.zeros(len(places), np.uint64)
+    for shift in range(0, GRAM_BYTES, 8):
+        keys = textscan.mixed(keys + words[places + shift]) * _KEY_FACTOR
+    return textscan.mixed(keys)
+
+
+def _seed_places(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where strings begin whose seed lies elsewhere than that of the string before, and the seeds.
+
+    Strings marked in ``first`` are always among them.
+    """
+    begins, places = [], []
+    low = np.uint32(_PLACE_BITS)
+    for start in range(0, len(data) - STRING_BYTES + 1, _AT_ONCE):
+        # The leading bits order the grams, the trailing ones say where a gram lies.
+        placed = _order_hashes(data[start:start + _AT_ONCE + STRING_BYTES - 1])
+        placed >>= low
+        placed <<= low
+        placed |= _PLACES[:len(placed)]
+        smallest = sliding_minimum(placed, _GRAMS)
+        new = first[start:start + len(smallest)].copy()
+        new[0] = True
+        new[1:] |= smallest[1:] != smallest[:-1]
+        new = np.flatnonzero(new)
+        begins.append(new + start)
+        places.append((smallest[new] & _PLACES[-1]).astype(np.int64) + start)
+    begins, places = np.concatenate(begins), np.concatenate(places)
+    new = first[begins] | _changes(places)
+    return begins[new], places[new]
 
 
 class _Strings:
@@ -51,38 +103,31 @@ class _Strings:
     """
 
     def __init__(self, block: textscan.Block):
-        self.block = block
         self.begins = self.strings = self.texts = np.zeros(0, np.int64)
         self.seeds = np.zeros(0, np.uint64)
-        counts = np.maximum(np.diff(block.offsets) - STRING_BYTES + 1, 0)
-        if not counts.any():
+        ends = block.offsets[1:] - STRING_BYTES + 1
+        if not (ends > block.offsets[:-1]).any():
             return
-        self.values = textscan.byte_values(block.data)
-        grams = textscan.gram_hashes(self.values, GRAM_BYTES)
-        # The leading bits order the grams, the trailing ones say where a gram lies.
-        low = np.uint64(_PLACE_BITS)
-        placed = (grams >> low << low) | np.arange(len(grams), dtype=np.uint64)
-        place = (sliding_minimum(placed, _GRAMS) & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
-        begins = ragged(block.offsets[:-1], counts)
-        text = np.repeat(np.arange(block.rows), counts)
-        place = place[begins]
-        new = np.flatnonzero(np.concatenate(
-            [[True], (place[1:] != place[:-1]) | (text[1:] != text[:-1])]))
-        self.begins, self.texts = begins[new], text[new]
-        # Smallest hashes are small numbers; mixed again, they spread over all shards.
-        self.seeds = textscan.mixed(~grams[place[new]])
-        self.strings = np.diff(np.append(new, len(begins)))
-
-    def cut(self, chosen: np.ndarray, single: np.ndarray) -> None:
+        first = np.zeros(len(block.data) + 1, bool)
+        first[block.offsets] = True
+        begins, places = _seed_places(block.data, first)
+        texts = np.searchsorted(block.offsets, begins, side="right") - 1
+        # Strings that would reach into the next text are none.
+        strings = np.minimum(np.append(begins[1:], len(block.data)), ends[texts]) - begins
+        inside = np.flatnonzero(strings > 0)
+        self.begins, self.texts, self.strings = begins[inside], texts[inside], strings[inside]
+        self.seeds = _gram_keys(block.data, places[inside])
+
+    def cut(self, chosen: np.ndarray, single: np.ndarray, hashes: textscan.RunHashes) -> None:
         """Keep the chosen snippets, those in ``single`` as one snippet per string."""
-        strings = np.where(single, 1, self.strings)[chosen]
-        copies = np.where(single, self.strings, 1)[chosen]
+        single = single[chosen]
+        strings, copies = self.strings[chosen], np.where(single, self.strings[chosen], 1)
         self.begins = ragged(self.begins[chosen], copies)
         self.texts = np.repeat(self.texts[chosen], copies)
-        self.strings = np.repeat(strings, copies)
-        own = textscan.run_hashes(self.values, self.begins, self.begins + STRING_BYTES)
-        self.seeds = np.where(np.repeat(single[chosen], copies), own,
-                              np.repeat(self.seeds[chosen], copies))
+        self.strings = np.repeat(np.where(single, 1, strings), copies)
+        self.seeds = np.repeat(self.seeds[chosen], copies)
+        own = np.flatnonzero(np.repeat(single, copies))
+        self.seeds[own] = hashes(self.begins[own], self.begins[own] + STRING_BYTES)
 
 
 def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,10 +153,9 @@ def _write_repeated_seeds(folder: str, bits: int):
     return write
 
 
-def _row_keys(block: textscan.Block, ids: np.ndarray) -> np.ndarray:
+def _row_keys(block: textscan.Block, ids: np.ndarray, hashes: textscan.RunHashes) -> np.ndarray:
     """A key per text from its id and its content."""
-    content = textscan.run_hashes(textscan.byte_values(block.data),
-                                  block.offsets[:-1], block.offsets[1:])
+    content = hashes(block.offsets[:-1], block.offsets[1:])
     return textscan.mixed(content + textscan.mixed(ids.view(np.uint64)))
 
 
@@ -154,19 +198,22 @@ def _snippet_rows(seed_files: list, bits: int):
                 at, known = find(arrays["keys"], keys[part])
                 state[part][known] = 1 + arrays["frequent"][at[known]]
             state = state[place]
-            found.cut(np.flatnonzero(state), state == 2)
-            if not len(found.begins):
+            if not state.any():
                 continue
+            hashes = textscan.RunHashes(textscan.byte_values(block.data))
+            found.cut(np.flatnonzero(state), state == 2, hashes)
             ends = found.begins + found.strings + STRING_BYTES - 1
-            content = textscan.run_hashes(found.values, found.begins, ends)
+            content = hashes(found.begins, ends)
             start, owner = found.begins - block.offsets[found.texts], ids[found.texts]
             later = _later((content,), owner, start)
             data = block.data.tobytes()
             snippets = [None if known else data[a:b]
                         for known, a, b in zip(later.tolist(), found.begins.tolist(), ends.tolist())]
+            row = _row_keys(block, ids, hashes)[found.texts]
+            # Only snippets with bytes must meet; many copies would crowd the shard of their seed.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.seeds.view(np.int64)),
-                 pa.array(_row_keys(block, ids)[found.texts].view(np.int64)), pa.array(owner),
+                [pa.array(np.where(later, row, found.seeds).view(np.int64)),
+                 pa.array(row.view(np.int64)), pa.array(owner),
                  pa.array(start), pa.array(found.strings.astype(np.int32)),
                  pa.array(content.view(np.int64)), pa.array(snippets, pa.binary())],
                 ["key", "row", "id", "start", "strings", "content", "snippet"])
@@ -306,7 +353,8 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
         table = HashTable(range_files, bits)
         for block, rows in textscan.text_batches(batches, text_col):
             ids = rows.column(id_col).cast(pa.int64()).fill_null(_LAST).to_numpy()
-            removed = _removed_bytes(block, _row_keys(block, ids), table)
+            hashes = textscan.RunHashes(textscan.byte_values(block.data))
+            removed = _removed_bytes(block, _row_keys(block, ids, hashes), table)
             if whole_characters:
                 character = np.cumsum((block.data & 0xC0) != 0x80) - 1
                 removed = (np.bincount(character, removed) > 0)[character]
@@ -327,16 +375,23 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
 
 def _removed_bytes(block: textscan.Block, keys: np.ndarray, table: HashTable) -> np.ndarray:
+    """Which bytes lie in one of the ranges that ``table`` has for the texts."""
     order = np.argsort(keys)
-    size = len(block.data) + 1
-    change = np.zeros(size, np.int64)
+    starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for part, arrays in table.shards(keys[order]):
         texts = order[part]
         low, high = (np.searchsorted(arrays["keys"], keys[texts], side) for side in ("left", "right"))
         at, shift = ragged(low, high - low), np.repeat(block.offsets[texts], high - low)
-        change += np.bincount(arrays["start"][at] + shift, minlength=size)
-        change -= np.bincount(arrays["end"][at] + shift, minlength=size)
-    return np.cumsum(change)[:-1] > 0
+        starts.append(arrays["start"][at] + shift)
+        ends.append(arrays["end"][at] + shift)
+    # The ranges of all files are laid over the block together: its bytes are passed once.
+    starts, ends = np.concatenate(starts), np.concatenate(ends)
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(np.append(True, starts[1:] > ends[:-1])[:len(starts)])
+    edges = np.stack([starts[new], np.append(ends[new[1:] - 1], ends[-1:])], 1).ravel()
+    lengths = np.diff(edges, prepend=0, append=len(block.data))
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
 
 def deduplicate_strings(spark: SparkSession, base_dir: str) -> DataFrame:

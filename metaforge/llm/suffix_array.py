@@ -17,7 +17,7 @@ def smaller_suffixes(text: np.ndarray) -> np.ndarray:
     return np.repeat(after, np.diff(np.concatenate([[-1], change])))
 
 
-def _words(data: np.ndarray) -> np.ndarray:
+def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on, as one number (zeros follow the end)."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.lib.stride_tricks.as_strided(
@@ -114,7 +114,7 @@ def _substring_ranks(data: np.ndarray, left: np.ndarray, order: np.ndarray) -> n
     length = np.diff(np.append(left, len(data))) + 1
     length[-2:] = [-1, -2][-len(length):]  # these two reach the end, as no other does
     same = length[at[1:]] == length[at[:-1]]
-    pairs, words, step = np.flatnonzero(same), _words(data), 0
+    pairs, words, step = np.flatnonzero(same), eight_bytes(data), 0
     while len(pairs):
         rest = np.minimum(length[at[pairs]] - step, 8)
         equal = _equal_bytes(words[order[pairs] + step], words[order[pairs + 1] + step]) >= rest
@@ -168,7 +168,7 @@ def common_prefixes(data: np.ndarray, suffixes: np.ndarray, breaks: np.ndarray,
     compare[breaks] = True
     compare[suffixes[0]] = True
     at = np.flatnonzero(compare)
-    words = _words(data)
+    words = eight_bytes(data)
     other, shared = before[at], np.zeros(len(at), np.int32)
     active = np.flatnonzero(other >= 0)
     while len(active):

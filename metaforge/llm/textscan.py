@@ -71,12 +71,21 @@ def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return mixed(grams)
 
 
+class RunHashes:
+    """64-bit hashes of runs ``values[start:end]``; equal runs have equal hashes."""
+
+    def __init__(self, values: np.ndarray):
+        self.sums = _sums(values)
+        self.back = _power("down", _INVERSE, len(values) + 1)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts]
+                     + (ends - starts).astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the runs ``values[start:end]``; equal runs have equal hashes."""
-    sums = _sums(values)
-    back = _power("down", _INVERSE, len(values) + 1)
-    return mixed((sums[ends] - sums[starts]) * back[starts]
-                 + (ends - starts).astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
+    """The hashes of ``RunHashes`` for runs that are asked for once."""
+    return RunHashes(values)(starts, ends)
 
 
 def byte_values(data: np.ndarray) -> np.ndarray:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import re
 import string
+import time
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from metaforge.llm import textscan
+from metaforge.llm.hash_table import HashTable, save_arrays
 from metaforge.llm.passages import remove_shared_passages
-from metaforge.llm.repeated_strings import remove_repeated_strings
+from metaforge.llm.repeated_strings import _removed_bytes, remove_repeated_strings
 from metaforge.llm.shingle_join import link_similar_texts
 from metaforge.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.conftest import pairs
@@ -64,6 +67,37 @@ def test_cuts_between_characters(spark):
     assert [bytes(r["kept"]).decode() for r in kept] == ["é" * 50, "xy", "è" + "a" * 99, ""]
 
 
+def test_repeated_strings_of_long_texts(spark):
+    random = np.random.default_rng(3)
+    long, other = ("".join(map(chr, random.integers(97, 123, size))) for size in (150_000, 40_000))
+    docs = spark.createDataFrame([(1, long), (2, "x" * 99 + long[7:] + "y"), (3, other + long[-40_100:])],
+                                 "doc_id long, text string")
+    kept = remove_repeated_strings(docs).orderBy("doc_id").collect()
+    assert [bytes(r["kept"]).decode() for r in kept] == [long, "x" * 99 + "y", other]
+
+
+def test_ranges_from_many_files_pass_a_block_once(tmp_path):
+    texts, length = 512, 1000
+    block = textscan.Block(0, np.zeros(texts * length, np.uint8), np.arange(texts + 1) * length)
+    keys = np.arange(texts, dtype=np.uint64) << np.uint64(64 - 9)
+    start = np.arange(texts) % 500
+    want = np.zeros((texts, length), bool)
+    for row, begin in zip(want, start.tolist()):
+        row[begin:begin + 300] = True
+
+    files = [{"first_shard": k, "last_shard": k, "file": save_arrays(tmp_path.as_uri(), {
+        "keys": keys[k:k + 1], "start": start[k:k + 1], "end": start[k:k + 1] + 300})}
+             for k in range(texts)]
+    table, seconds = HashTable(files, 9), []
+    for _ in range(4):
+        begin = time.process_time()
+        removed = _removed_bytes(block, keys, table)
+        seconds.append(time.process_time() - begin)
+        assert (removed == want.ravel()).all()
+    # Each file costs a lookup, not another pass over all bytes (which takes 0.5 s in all).
+    assert min(seconds) < 0.1
+
+
 def test_similar_texts(texts):
     sets = {}
     for i, text in pairs(texts):
